@@ -74,16 +74,10 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def publish(self, frames: Mapping[str, DataFrame], sort_within: Mapping[str, list[str]] | None = None,
-                partition_by: Mapping[str, list[str]] | None = None) -> dict[str, str]:
-        """Write every frame to a new folder, then switch all names at once.
-
-        Any write failure raises before the manifest changes. Tables not named in ``frames``
-        keep their current folder in the new version.
-        """
+    def stage(self, frames: Mapping[str, DataFrame], sort_within: Mapping[str, list[str]] | None = None,
+              partition_by: Mapping[str, list[str]] | None = None) -> dict[str, str]:
+        """Write every frame to a new folder without publishing it; returns name -> folder."""
         run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        current = self.tables()
-        version = self.version() + 1
         written: dict[str, str] = {}
         for name, df in frames.items():
             path = f"{self.root}/data/{name}/{run}"
@@ -95,8 +89,26 @@ class Warehouse:
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(path)
             written[name] = path
+        return written
+
+    def commit(self, staged: Mapping[str, str]) -> int:
+        """Point the staged names at their folders in one new manifest version; returns it.
+
+        Tables not named keep their current folder.
+        """
+        version = self.version() + 1
+        entries = {**self.tables(), **staged}
         now = dt.datetime.now(dt.timezone.utc)
-        entries = {**current, **written}
         rows = [(version, n, p, now) for n, p in sorted(entries.items())]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return written
+        return version
+
+    def publish(self, frames: Mapping[str, DataFrame], sort_within: Mapping[str, list[str]] | None = None,
+                partition_by: Mapping[str, list[str]] | None = None) -> dict[str, str]:
+        """Write every frame to a new folder, then switch all names at once.
+
+        Any write failure raises before the manifest changes.
+        """
+        staged = self.stage(frames, sort_within, partition_by)
+        self.commit(staged)
+        return staged
