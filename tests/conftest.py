@@ -28,7 +28,7 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": scratch,
               "spark.driver.memory": "4g"},
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
