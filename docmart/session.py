@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -36,8 +37,10 @@ def build_session(master: str | None = None, app_name: str = "docmart", conf: di
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the session clock to UTC; all stored times are UTC instants."""
+    """Pin the session clock to UTC (all stored times are UTC instants) and let JSON objects with a
+    repeated key keep its last value, as a JSON column of a relational store does."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
