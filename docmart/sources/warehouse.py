@@ -47,21 +47,32 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
-
-    def _manifest_rows(self) -> list:
-        if not path_exists(self.spark, self.manifest_path):
-            return []
-        m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        latest = m.agg(F.max("version").alias("v"))
-        return m.join(latest, m.version == latest.v).select("version", "table_name", "path").collect()
+        self._current: tuple[int, dict[str, str]] | None = None
+
+    def _load_manifest(self) -> tuple[int, dict[str, str]]:
+        """The latest version and its table folders, read once and then kept up to date by this
+        object's own commits (one writer at a time)."""
+        if self._current is None:
+            if not path_exists(self.spark, self.manifest_path):
+                self._current = (0, {})
+            else:
+                m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+                latest = m.agg(F.max("version").alias("v"))
+                rows = m.join(latest, m.version == latest.v).select("version", "table_name", "path").collect()
+                version = int(rows[0]["version"]) if rows else 0
+                self._current = (version, {r["table_name"]: r["path"] for r in rows})
+        return self._current
+
+    def refresh(self) -> None:
+        """Forget the cached manifest, e.g. after another writer published."""
+        self._current = None
 
     def version(self) -> int:
-        rows = self._manifest_rows()
-        return int(rows[0]["version"]) if rows else 0
+        return self._load_manifest()[0]
 
     def tables(self) -> dict[str, str]:
         """Current table name -> folder."""
-        return {r["table_name"]: r["path"] for r in self._manifest_rows()}
+        return dict(self._load_manifest()[1])
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The current version of ``table``; an empty typed frame if it was never published and a
@@ -101,6 +112,7 @@ class Warehouse:
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(version, n, p, now) for n, p in sorted(entries.items())]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._current = (version, entries)
         return version
 
     def publish(self, frames: Mapping[str, DataFrame], sort_within: Mapping[str, list[str]] | None = None,
