@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmart.operators.minhash import candidate_pairs
+from docmart.operators.minhash import jaccard as set_jaccard
 from docmart.operators.scans import prefix_max
 from docmart.operators.versions import with_next_time, with_previous
 from docmart.plans.load import open_warehouse
@@ -141,3 +143,24 @@ def recommendation_as_of_review(spark: SparkSession, source_dir: str) -> DataFra
         F.lit(None).cast("boolean").alias("product_recommended"),
     )
     return answered.unionByName(unmatched)
+
+
+def similar_users_minhash(spark: SparkSession, source_dir: str, threshold: float = 0.5, bands: int = 20,
+                          rows: int = 4, min_items: int = 3) -> DataFrame:
+    """Pairs of users whose current recommendation sets have Jaccard similarity >= ``threshold``.
+
+    Candidates come from MinHash banding (20 bands of 4 rows catch a pair at Jaccard 0.7 with
+    probability 0.996 and one at 0.3 with 0.15); each candidate is then scored exactly on its two
+    sets, so no pair is returned below the threshold and no all-pairs comparison is made.
+    """
+    r = merged_recommendations(spark, source_dir)
+    sets = r.select("user_id", product_set(F.col("recommended_products")).alias("items")).where(
+        F.size("items") >= min_items)
+    pairs = candidate_pairs(sets, "user_id", "items", bands, rows)
+    a = sets.select(F.col("user_id").alias("a"), F.col("items").alias("items_a"))
+    b = sets.select(F.col("user_id").alias("b"), F.col("items").alias("items_b"))
+    scored = pairs.join(a, "a").join(b, "b").select(
+        F.col("a").alias("user_a"), F.col("b").alias("user_b"),
+        set_jaccard(F.col("items_a"), F.col("items_b")).alias("est_jaccard"),
+    )
+    return scored.where(F.col("est_jaccard") >= threshold)

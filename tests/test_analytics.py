@@ -64,3 +64,21 @@ def test_review_sample_is_reproducible_and_near_one_percent(spark, sf_medium):
     assert abs(len(a) - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 1
     other = {r["review_id"] for r in reviews.review_sample(spark, sf_medium, seed=8).collect()}
     assert other != a
+
+
+def test_similar_users_minhash_against_all_pairs(spark, sf_medium):
+    sets = {r["user_id"]: set(r["items"]) for r in recommendations.merged_recommendations(spark, sf_medium).select(
+        "user_id", recommendations.product_set(recommendations.F.col("recommended_products")).alias("items")).collect()
+        if len(r["items"]) >= 3}
+    users = sorted(sets)
+    truth = {}
+    for i, a in enumerate(users):
+        for b in users[i + 1:]:
+            truth[(a, b)] = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    got = [(r["user_a"], r["user_b"], r["est_jaccard"]) for r in recommendations.similar_users_minhash(spark, sf_medium).collect()]
+    assert len(got) == len({(a, b) for a, b, _ in got})
+    for a, b, est in got:
+        assert a < b and truth[(a, b)] >= 0.3 and abs(est - truth[(a, b)]) <= 0.15 and est >= 0.5
+    strong = {p for p, j in truth.items() if j >= 0.7}
+    found = {(a, b) for a, b, _ in got}
+    assert not strong or len(strong & found) >= 0.9 * len(strong)
