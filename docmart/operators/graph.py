@@ -23,6 +23,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     """
     spark = edges.sparkSession
     scratch_root(spark)
+    edges = edges.checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = (edges.join(out_weight, "src")
              .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))).checkpoint()

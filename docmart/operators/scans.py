@@ -14,13 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docmart.session import materialize
+
 
 def prefix_max(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, chunk: Column,
                out: str, include_current: bool = True) -> DataFrame:
     """Add ``out``: max of ``value`` over rows of the same ``by`` group that come earlier in
     ``order`` (and the row itself if ``include_current``). ``chunk`` must not decrease along
     ``order`` within a group. NULL values are ignored; no earlier value gives NULL."""
-    rows = df.withColumn("_chunk", chunk).withColumn("_value", value)
+    rows = materialize(df.withColumn("_chunk", chunk).withColumn("_value", value))
     totals = rows.groupBy(*by, "_chunk").agg(F.max("_value").alias("_chunk_max"))
     before = totals.select(
         *by, "_chunk",
@@ -46,7 +48,7 @@ def prefix_sums_by_time(events: DataFrame, time_col: str, value_cols: Sequence[s
     ``chunk`` must be a coarsening of ``time_col`` (for example the minute). The per-chunk totals
     table is as long as the time span in chunks and is scanned by one small window.
     """
-    rows = events.withColumn("_chunk", chunk)
+    rows = materialize(events.withColumn("_chunk", chunk))
     totals = rows.groupBy("_chunk").agg(*[F.sum(v).alias(f"_{v}_chunk") for v in value_cols])
     w_before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(

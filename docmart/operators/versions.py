@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.operators.scans import prefix_max
+from docmart.session import materialize
 
 SEQ = "_seq"
 EXTRACTED_AT = "_extracted_at"
@@ -25,6 +26,7 @@ def with_previous(deliveries: DataFrame, key: str, columns: Sequence[str], prefi
     ``deliveries`` must hold one row per ``_seq`` and a non-NULL key. The first delivery of a key
     gets NULLs.
     """
+    deliveries = materialize(deliveries)
     chunk = F.date_trunc("hour", EXTRACTED_AT)
     positioned = prefix_max(deliveries, [key], [SEQ], F.col(SEQ), chunk, "prev_seq", include_current=False)
     previous = deliveries.select(
@@ -38,6 +40,7 @@ def with_previous(deliveries: DataFrame, key: str, columns: Sequence[str], prefi
 
 def with_next_time(deliveries: DataFrame, key: str, out: str = "next_extracted_at") -> DataFrame:
     """Add ``out``: the ``_extracted_at`` of the key's next delivery by ``_seq`` (NULL for the last)."""
+    deliveries = materialize(deliveries)
     pairs = with_previous(deliveries.select(key, SEQ, EXTRACTED_AT), key, [])
     nexts = pairs.where(F.col("prev_seq").isNotNull()).select(
         F.col(key).alias("_nkey"), F.col("prev_seq").alias("_nseq"), F.col(EXTRACTED_AT).alias(out)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docmart.plans.load import open_warehouse
 from docmart.schemas import TRANSFORM_LOG_SCHEMA
+from docmart.session import materialize
 from docmart.sources.documents import distinct_deliveries, read_documents
 from docmart.sources.warehouse import Warehouse
 
@@ -28,7 +29,10 @@ def empty_text_list():
 
 
 def drop_stale(rows: DataFrame, key: str, ts: str) -> DataFrame:
-    """Keep rows whose key is NULL, whose ``ts`` is NULL, or whose ``ts`` is the key's latest."""
+    """Keep rows whose key is NULL, whose ``ts`` is NULL, or whose ``ts`` is the key's latest.
+
+    ``rows`` feeds both the per-key maximum and the join, so it is materialized once."""
+    rows = materialize(rows)
     latest = (
         rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
         .groupBy(key).agg(F.max(ts).alias("_latest"))

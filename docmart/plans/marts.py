@@ -25,6 +25,7 @@ from docmart.functions.timeparts import (
 from docmart.plans.load import open_warehouse
 from docmart.plans.tables import merged_sessions, merged_tickets
 from docmart.schemas import SUPPORT_EFFICIENCY_MART_SCHEMA, USER_ACTIVITY_MART_SCHEMA
+from docmart.session import materialize
 
 # Clock value the marts measure ages against unless a run passes its own.
 DEFAULT_AS_OF = dt.datetime(2024, 2, 1, 0, 0, 0)
@@ -90,7 +91,7 @@ def support_efficiency(tickets: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -
 def user_activity_mart(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Rebuild the activity mart from the merged sessions and return the published mart."""
     wh = open_warehouse(spark, warehouse_root)
-    wh.publish({"user_activity_mart": user_activity(merged_sessions(spark, source_dir))})
+    wh.publish({"user_activity_mart": user_activity(materialize(merged_sessions(spark, source_dir)))})
     return wh.read("user_activity_mart", USER_ACTIVITY_MART_SCHEMA)
 
 

@@ -15,6 +15,7 @@ from docmart.operators.scans import prefix_max
 from docmart.operators.versions import with_next_time, with_previous
 from docmart.plans.load import open_warehouse
 from docmart.plans.tables import merged_recommendations, merged_reviews
+from docmart.session import materialize
 from docmart.sources.documents import distinct_deliveries, read_documents
 
 
@@ -117,8 +118,9 @@ def recommendation_as_of_review(spark: SparkSession, source_dir: str) -> DataFra
     Reviews and deliveries go on one timeline per user; a chunked running maximum of delivery
     positions gives each review its match, which an equi-join on (user, position) then resolves.
     """
-    d = recommendation_deliveries(spark, source_dir).select("user_id", "_seq", "_extracted_at", "recommended_products")
-    r = merged_reviews(spark, source_dir).select("review_id", "user_id", "product_id", "submitted_at")
+    d = materialize(recommendation_deliveries(spark, source_dir).select(
+        "user_id", "_seq", "_extracted_at", "recommended_products"))
+    r = materialize(merged_reviews(spark, source_dir).select("review_id", "user_id", "product_id", "submitted_at"))
     timeline = d.select(
         "user_id", F.col("_extracted_at").alias("t"), F.lit(0).alias("kind"), F.col("_seq").alias("seq"),
         F.lit(None).cast("string").alias("review_id"), F.lit(None).cast("string").alias("product_id"),
@@ -154,8 +156,8 @@ def similar_users_minhash(spark: SparkSession, source_dir: str, threshold: float
     sets, so no pair is returned below the threshold and no all-pairs comparison is made.
     """
     r = merged_recommendations(spark, source_dir)
-    sets = r.select("user_id", product_set(F.col("recommended_products")).alias("items")).where(
-        F.size("items") >= min_items)
+    sets = materialize(r.select("user_id", product_set(F.col("recommended_products")).alias("items")).where(
+        F.size("items") >= min_items))
     pairs = candidate_pairs(sets, "user_id", "items", bands, rows)
     a = sets.select(F.col("user_id").alias("a"), F.col("items").alias("items_a"))
     b = sets.select(F.col("user_id").alias("b"), F.col("items").alias("items_b"))

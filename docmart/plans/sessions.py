@@ -17,6 +17,7 @@ from docmart.operators.scans import prefix_max, prefix_sums_by_time
 from docmart.plans.load import open_warehouse
 from docmart.plans.tables import merged_sessions
 from docmart.schemas import TABLE_SCHEMAS
+from docmart.session import materialize
 
 SEARCH_PREFIX = "/search?q="
 
@@ -198,6 +199,7 @@ def peak_concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
                & (F.col("end_time") > F.col("start_time")))
         .select("start_time", "end_time")
     )
+    s = materialize(s)
     starts = s.select(F.col("start_time").alias("t"), F.lit(1).alias("ds"), F.lit(0).alias("de"), F.lit(True).alias("probe"))
     ends = s.select(F.col("end_time").alias("t"), F.lit(0).alias("ds"), F.lit(1).alias("de"), F.lit(False).alias("probe"))
     midnights = (
@@ -219,7 +221,8 @@ def peak_concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def session_duration_outliers(spark: SparkSession, source_dir: str, threshold: float = 3.0) -> DataFrame:
     """Sessions more than ``threshold`` population standard deviations from their user's mean minutes."""
-    s = _timed(merged_sessions(spark, source_dir)).where(F.col("user_id").isNotNull() & F.col("minutes").isNotNull())
+    s = materialize(_timed(merged_sessions(spark, source_dir)).where(
+        F.col("user_id").isNotNull() & F.col("minutes").isNotNull()).select("session_id", "user_id", "minutes"))
     stats = s.groupBy("user_id").agg(F.avg("minutes").alias("user_mean"), F.stddev_pop("minutes").alias("user_std"))
     z = (F.col("minutes") - F.col("user_mean")) / F.col("user_std")
     return (
@@ -231,7 +234,7 @@ def session_duration_outliers(spark: SparkSession, source_dir: str, threshold: f
 
 def heavy_users(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k users with the most sessions, with their share of all merged sessions."""
-    s = merged_sessions(spark, source_dir)
+    s = materialize(merged_sessions(spark, source_dir).select("user_id"))
     total = s.select(F.count(F.lit(1))).scalar()
     top = (
         s.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))

@@ -71,3 +71,11 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def source_path(source_dir: str, table: str) -> str:
     """Location of one input table inside a source folder."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: an eager, reliable checkpoint into the shared
+    checkpoint folder. Used where one shuffled input feeds several branches of a plan, which would
+    otherwise recompute it per branch; a lost executor then rereads files instead of recomputing."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
