@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docmart.functions.timeparts import utc_timestamp
 from docmart.operators.merge import FIRST_SEQ, LAST_SEQ
 from docmart.operators.validate import assert_valid_keys
 from docmart.plans.tables import from_storage, merge_deliveries, storage_columns, to_storage
-from docmart.schemas import ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TABLE_SCHEMAS, TICKETS, Entity
+from docmart.schemas import (
+    ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, SUPPORT_EFFICIENCY_MART_SCHEMA, TABLE_SCHEMAS, TICKETS,
+    TRANSFORM_LOG_SCHEMA, USER_ACTIVITY_MART_SCHEMA, Entity,
+)
 from docmart.session import new_run_dir
-from docmart.sources.documents import read_documents
+from docmart.sources.documents import read_present_documents
 from docmart.sources.warehouse import Warehouse
 
 
@@ -50,15 +54,36 @@ def merge_into_warehouse(wh: Warehouse, batches: dict[str, DataFrame]) -> dict[s
     return frames
 
 
-def load_batches(wh: Warehouse, batches: dict[str, DataFrame]) -> None:
-    """Validate, merge and publish one batch of deliveries per table, all or nothing."""
-    by_table = {e.table: e for e in ENTITIES}
-    assert_valid_keys({t: (df, by_table[t].key) for t, df in batches.items()})
+def load_batches(wh: Warehouse, batches: dict[str, DataFrame], validated: bool = False) -> None:
+    """Validate (unless the caller just did), merge and publish one batch per table, all or nothing."""
+    if not validated:
+        by_table = {e.table: e for e in ENTITIES}
+        assert_valid_keys({t: (df, by_table[t].key) for t, df in batches.items()})
     wh.publish(merge_into_warehouse(wh, batches))
 
 
 def read_exports(spark: SparkSession, source_dir: str, entities: Sequence[Entity] = ENTITIES) -> dict[str, DataFrame]:
-    return {e.table: read_documents(spark, source_dir, e.docs_table) for e in entities}
+    """The exports to load; an absent one is an empty typed frame and leaves its table as it is."""
+    return {e.table: read_present_documents(spark, source_dir, e.docs_table) for e in entities}
+
+
+def create_tables_if_absent(wh: Warehouse, tables: Sequence[str] | None = None) -> list[str]:
+    """Publish an empty, typed table for every warehouse table not yet in the manifest."""
+    spark = wh.spark
+    schemas = {t: stored_schema(t) for t in TABLE_SCHEMAS}
+    schemas.update({"transform_log": TRANSFORM_LOG_SCHEMA, "user_activity_mart": USER_ACTIVITY_MART_SCHEMA,
+                    "support_efficiency_mart": SUPPORT_EFFICIENCY_MART_SCHEMA})
+    present = wh.tables()
+    missing = [t for t in (tables or list(schemas)) if t not in present]
+    if missing:
+        wh.publish({t: spark.createDataFrame([], schemas[t]) for t in missing})
+    return missing
+
+
+def stamp_ingest_time(rows: DataFrame, as_of, column: str = "ingested_at") -> DataFrame:
+    """Add the run's insert time as a column; merged as a first-arrival column it keeps the time a
+    key was first inserted (an insert-only default)."""
+    return rows.withColumn(column, utc_timestamp(as_of))
 
 
 def row_counts(wh: Warehouse, tables: Sequence[str], label: str = "row_count") -> DataFrame:
@@ -73,7 +98,10 @@ def row_counts(wh: Warehouse, tables: Sequence[str], label: str = "row_count") -
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Load all five exports into the warehouse; returns (table_name, row_count) after the load."""
     wh = open_warehouse(spark, warehouse_root)
-    load_batches(wh, read_exports(spark, source_dir))
+    exports = read_exports(spark, source_dir)
+    assert_valid_keys({e.table: (exports[e.table], e.key) for e in ENTITIES})
+    create_tables_if_absent(wh, [e.table for e in ENTITIES])
+    load_batches(wh, exports, validated=True)
     return row_counts(wh, [e.table for e in ENTITIES])
 
 

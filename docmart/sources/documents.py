@@ -10,14 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docmart.schemas import DOC_SCHEMAS, EXPORT_LINES_SCHEMA
 from docmart.session import prepare_session, source_path
+from docmart.sources.warehouse import path_exists
 
 
 def read_documents(spark: SparkSession, source_dir: str, docs_table: str) -> DataFrame:
-    """All rows of one collection export, copies included, with no filter or projection."""
+    """All rows of one collection export, copies included, with no filter or projection.
+
+    Fields missing from the files read as NULL of their declared type."""
     prepare_session(spark)
     return spark.read.schema(DOC_SCHEMAS[docs_table]).parquet(source_path(source_dir, docs_table))
 
 
+def read_present_documents(spark: SparkSession, source_dir: str, docs_table: str) -> DataFrame:
+    """Like ``read_documents``, but an absent export is an empty typed frame, so merging it
+    changes nothing."""
+    if not path_exists(spark, source_path(source_dir, docs_table)):
+        return empty_documents(spark, docs_table)
+    return read_documents(spark, source_dir, docs_table)
+
+
 def read_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged snapshot of raw JSON lines."""
     prepare_session(spark)

@@ -155,3 +155,35 @@ def test_support_mart_example(spark):
     d = decimal.Decimal
     assert got == [(d("1.50"), True, 1), (d("0.01"), True, 0), (d("0.00"), False, 31), (d("-0.01"), False, -1),
                    (None, None, 31)]
+
+
+def test_load_creates_tables_and_skips_absent_exports(spark, sf_small, tmp_path):
+    import shutil
+
+    from docmart.plans import load
+    from docmart.sources.warehouse import Warehouse
+
+    source = tmp_path / "exports"
+    source.mkdir()
+    shutil.copy(f"{sf_small}/session_docs.parquet", source / "session_docs.parquet")
+    root = str(tmp_path / "warehouse")
+    counts = {r["table_name"]: r["row_count"] for r in load.load_warehouse(spark, str(source), root).collect()}
+    assert counts["user_sessions"] > 0
+    assert all(counts[t] == 0 for t in ("event_logs", "support_tickets", "user_recommendations", "moderation_queue"))
+    again = {r["table_name"]: r["row_count"] for r in load.load_warehouse(spark, str(source), root).collect()}
+    assert again == counts
+    assert load.create_tables_if_absent(Warehouse(spark, root)) == ["transform_log", "user_activity_mart",
+                                                                    "support_efficiency_mart"]
+
+
+def test_ingest_time_is_insert_only(spark):
+    from docmart.operators.merge import upsert
+    from docmart.plans.load import stamp_ingest_time
+
+    first = stamp_ingest_time(spark.createDataFrame([("k1", "a", 1)], "key string, v string, _seq long"),
+                              dt.datetime(2024, 1, 1, 1))
+    stored = upsert(None, first, "key", ["ingested_at"], ["v"])
+    second = stamp_ingest_time(spark.createDataFrame([("k1", "b", 2), ("k2", "c", 3)], "key string, v string, _seq long"),
+                               dt.datetime(2024, 1, 1, 2))
+    got = {r["key"]: (r["ingested_at"], r["v"]) for r in upsert(stored, second, "key", ["ingested_at"], ["v"]).collect()}
+    assert got == {"k1": (dt.datetime(2024, 1, 1, 1), "b"), "k2": (dt.datetime(2024, 1, 1, 2), "c")}
