@@ -20,8 +20,6 @@ from docmart.schemas import ENTITIES
 from docmart.session import prepare_session, source_path
 from docmart.sources.documents import distinct_deliveries, read_documents
 
-RULES = ("null_key", "long_key", "long_value")
-
 # Business time of a delivery, per export: when the fact it reports happened (first non-NULL).
 BUSINESS_TIME = {
     "session_docs": ("end_time", "start_time"),

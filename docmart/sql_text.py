@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs it describes.
+"""SQL statements of job results, kept beside the jobs they describe.
 
 Some jobs carry a plain SQL statement of what they return, written for a DuckDB session in which
 each input table is a view under its own name. Tests run it and compare it with the Spark job.

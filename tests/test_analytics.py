@@ -1,4 +1,4 @@
-"""Ticket, review, recommendation, event and user analytics against reference SQL (sf0.01)."""
+"""Ticket, review, recommendation, event and user analytics against plain SQL statements (sf0.01)."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf_medium, module, name):
+def test_matches_sql(spark, sf_medium, module, name):
     job = getattr(module, name)
     n = assert_same(job(spark, sf_medium), load_sql("docmart.plans", name), sf_medium)
     # Every user with tickets or reviews has sessions in these tables; orphans are tested below.

@@ -1,4 +1,4 @@
-"""Cleaning jobs: reference SQL at sf0.01, plus hand-built edge cases for ties and NULLs."""
+"""Cleaning jobs: SQL statements at sf0.01, plus hand-built edge cases for ties and NULLs."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tests.oracle import assert_same
 
 @pytest.mark.parametrize("name,job", [("clean_sessions", clean.clean_sessions),
                                       ("dedup_recommendations", clean.dedup_recommendations)])
-def test_cleaning_matches_reference_sql(spark, sf_medium, name, job):
+def test_cleaning_matches_sql(spark, sf_medium, name, job):
     assert assert_same(job(spark, sf_medium), load_sql("docmart.plans", name), sf_medium) > 0
 
 

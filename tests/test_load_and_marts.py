@@ -1,4 +1,4 @@
-"""The five merges and the two marts against their reference SQL, on the sf0.01 tables."""
+"""The five merges and the two marts against plain SQL statements of their results, on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -20,6 +20,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,json_cols", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf_medium, name, job, json_cols):
+def test_job_matches_sql(spark, sf_medium, name, job, json_cols):
     n = assert_same(job(spark, sf_medium), load_sql("docmart.plans", name), sf_medium, json_cols)
     assert n > 0

@@ -1,4 +1,4 @@
-"""Quality reports and staged JSON: reference SQL, brute force over the files, and round trips."""
+"""Quality reports and staged JSON: SQL statements, brute force over the files, and round trips."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ SQL_CASES = ["check_constraints", "duplicate_key_check", "ingest_summary", "hour
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
-def test_quality_matches_reference_sql(spark, sf_medium, name):
+def test_quality_matches_sql(spark, sf_medium, name):
     n = assert_same(getattr(quality, name)(spark, sf_medium), load_sql("docmart.plans", name), sf_medium)
     assert n > 0
 
@@ -28,7 +28,7 @@ def test_check_constraints_has_fifteen_rows(spark, sf_small):
     assert len(rows) == 15 and {r["rule"] for r in rows} == {"null_key", "long_key", "long_value"}
 
 
-def test_parse_export_lines_matches_reference_sql(spark, sf_medium):
+def test_parse_export_lines_matches_sql(spark, sf_medium):
     out = staged.parse_export_lines(spark, sf_medium)
     assert assert_same(out, load_sql("docmart.sources", "parse_export_lines"), sf_medium) > 0
     reasons = {r["reason"] for r in out.collect()}

@@ -1,4 +1,4 @@
-"""Session analytics against reference SQL (sf0.01), and the approximate ones against their bounds."""
+"""Session analytics against plain SQL statements (sf0.01), and the approximate ones against their bounds."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_reference_sql(spark, sf_medium, name):
+def test_matches_sql(spark, sf_medium, name):
     job = getattr(sessions, name)
     assert assert_same(job(spark, sf_medium), load_sql("docmart.plans", name), sf_medium) > 0
 
