@@ -1,8 +1,9 @@
 """Structured Streaming forms of the load and of live counters over the document exports.
 
-Input: a landing folder per export into which the extractor drops one Parquet file per hourly
-extract, in extract order. Each stream reads it with the export's schema and a fixed number of
-files (whole extract hours) per micro-batch, so batches follow ``_extracted_at``.
+Input: a landing folder per export into which the extractor drops Parquet files, each holding
+whole extract hours (one hour, or a day of hours), in extract order. Each stream reads it with the
+export's schema and a fixed number of files per micro-batch, so every batch is made of whole
+extract hours and batches follow ``_extracted_at``.
 
 Merging streams use ``foreachBatch`` with the same keyed merge as the batch load. The merge is
 idempotent and order-insensitive over ``_seq``, so the at-least-once replay of a batch after a
@@ -30,12 +31,12 @@ from docmart.sources.warehouse import Warehouse
 EVENT_COLUMNS = ["_id", "_seq", "_extracted_at", "event_id", "timestamp", "event_type", "details"]
 
 
-def read_extract_stream(spark: SparkSession, landing_dir: str, docs_table: str, hours_per_batch: int = 1) -> DataFrame:
-    """Stream the hourly extract files of one export, ``hours_per_batch`` files per micro-batch."""
+def read_extract_stream(spark: SparkSession, landing_dir: str, docs_table: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the landed extract files of one export, ``files_per_batch`` files per micro-batch."""
     prepare_session(spark)
     return (
         spark.readStream.schema(DOC_SCHEMAS[docs_table])
-        .option("maxFilesPerTrigger", hours_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
@@ -71,18 +72,18 @@ def _streaming_root(spark: SparkSession, root: str | None, purpose: str) -> str:
 
 
 def merge_stream(spark: SparkSession, landing_dir: str, docs_table: str, wh: Warehouse, checkpoint: str,
-                 hours_per_batch: int) -> None:
+                 files_per_batch: int) -> None:
     """Merge every landed batch of one export into its warehouse table."""
     entity = ENTITY_BY_DOCS[docs_table]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         load_batches(wh, {entity.table: batch})
 
-    run_until_caught_up(read_extract_stream(spark, landing_dir, docs_table, hours_per_batch), checkpoint, merge_batch)
+    run_until_caught_up(read_extract_stream(spark, landing_dir, docs_table, files_per_batch), checkpoint, merge_batch)
 
 
 def incremental_load(spark: SparkSession, landing: Mapping[str, str], root: str | None = None,
-                     hours_per_batch: int = 24) -> DataFrame:
+                     files_per_batch: int = 1) -> DataFrame:
     """Streaming hourly load of all five exports; returns (table_name, row_count).
 
     ``landing`` maps export name (``session_docs`` ...) to its landing folder. ``root`` holds the
@@ -94,16 +95,16 @@ def incremental_load(spark: SparkSession, landing: Mapping[str, str], root: str
     for e in ENTITIES:
         if e.docs_table in landing:
             merge_stream(spark, landing[e.docs_table], e.docs_table, wh, f"{root}/checkpoints/{e.table}",
-                         hours_per_batch)
+                         files_per_batch)
     return row_counts(wh, [e.table for e in ENTITIES if e.table in wh.tables()])
 
 
 def streaming_session_merge(spark: SparkSession, landing_dir: str, root: str | None = None,
-                            hours_per_batch: int = 24) -> DataFrame:
+                            files_per_batch: int = 1) -> DataFrame:
     """Merge landed session batches into user_sessions; returns the table after the last batch."""
     root = _streaming_root(spark, root, "session-stream")
     wh = open_warehouse(spark, f"{root}/warehouse")
-    merge_stream(spark, landing_dir, SESSIONS.docs_table, wh, f"{root}/checkpoints/user_sessions", hours_per_batch)
+    merge_stream(spark, landing_dir, SESSIONS.docs_table, wh, f"{root}/checkpoints/user_sessions", files_per_batch)
     return wh.read(SESSIONS.table).drop(FIRST_SEQ, LAST_SEQ)
 
 
@@ -115,7 +116,7 @@ def open_ticket_counts(tickets: DataFrame) -> DataFrame:
 
 
 def streaming_open_tickets(spark: SparkSession, landing_dir: str, root: str | None = None,
-                           hours_per_batch: int = 24) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Keep the merged ticket table and its open-ticket counts per issue type current, batch by batch."""
     root = _streaming_root(spark, root, "ticket-stream")
     wh = open_warehouse(spark, f"{root}/warehouse")
@@ -127,13 +128,13 @@ def streaming_open_tickets(spark: SparkSession, landing_dir: str, root: str | No
         staged.update(wh.stage({"open_tickets_by_issue": open_ticket_counts(spark.read.parquet(staged[TICKETS.table]))}))
         wh.commit(staged)
 
-    run_until_caught_up(read_extract_stream(spark, landing_dir, TICKETS.docs_table, hours_per_batch),
+    run_until_caught_up(read_extract_stream(spark, landing_dir, TICKETS.docs_table, files_per_batch),
                         f"{root}/checkpoints/support_tickets", merge_batch)
     return wh.read("open_tickets_by_issue")
 
 
 def streaming_event_dedup(spark: SparkSession, landing_dir: str, root: str | None = None,
-                          hours_per_batch: int = 24) -> DataFrame:
+                          files_per_batch: int = 1) -> DataFrame:
     """Pass each event delivery on once, appending to an output table (exactly-once file sink).
 
     Copies of a delivery share ``_extracted_at``, so the dedup state is keyed by (``_seq``,
@@ -142,7 +143,7 @@ def streaming_event_dedup(spark: SparkSession, landing_dir: str, root: str | Non
     """
     root = _streaming_root(spark, root, "event-dedup")
     out = f"{root}/events_once"
-    stream = (read_extract_stream(spark, landing_dir, "event_docs", hours_per_batch)
+    stream = (read_extract_stream(spark, landing_dir, "event_docs", files_per_batch)
               .withWatermark("_extracted_at", "2 hours")
               .dropDuplicates(["_seq", "_extracted_at"]))
     run_until_caught_up(stream, f"{root}/checkpoints/events_once", sink={"format": "parquet", "path": out})
@@ -150,7 +151,7 @@ def streaming_event_dedup(spark: SparkSession, landing_dir: str, root: str | Non
 
 
 def streaming_flagged_reviews(spark: SparkSession, landing_dir: str, root: str | None = None,
-                              hours_per_batch: int = 24) -> DataFrame:
+                              files_per_batch: int = 1) -> DataFrame:
     """Reviews flagged for the first time, per extract hour.
 
     Each batch's flagged deliveries are merged into a keyed table of first flags (the smallest
@@ -168,7 +169,7 @@ def streaming_flagged_reviews(spark: SparkSession, landing_dir: str, root: str |
                         ["_extracted_at"], [], columns)
         wh.publish({"first_flags": merged})
 
-    run_until_caught_up(read_extract_stream(spark, landing_dir, "review_docs", hours_per_batch),
+    run_until_caught_up(read_extract_stream(spark, landing_dir, "review_docs", files_per_batch),
                         f"{root}/checkpoints/first_flags", merge_batch)
     flags = wh.read("first_flags")
     if flags is None:
@@ -189,13 +190,14 @@ def hourly_watermarks(hour_max: list[tuple], carried, delay) -> list[tuple]:
 
 
 def streaming_hourly_event_counts(spark: SparkSession, landing_dir: str, root: str | None = None,
-                                  watermark_hours: int = 2, hours_per_batch: int = 24) -> DataFrame:
+                                  watermark_hours: int = 2, files_per_batch: int = 1) -> DataFrame:
     """Event counts per one-hour window and event type, dropping events later than a watermark.
 
     The watermark is kept per extract hour: before an hour it is the largest event time of all
     earlier hours minus ``watermark_hours``; an event whose window ends at or before it is dropped.
     Micro-batches may hold several whole hours; each hour still gets its own watermark, from the
-    carried maximum and the per-hour maxima of the batch (one row per hour, broadcast). Copies of
+    carried maximum and the per-hour maxima of the batch (one row per hour, broadcast), so the
+    result does not depend on how many hours a batch holds. Copies of
     a delivery land in the same hour and are removed within the batch.
 
     Each batch publishes the updated window counts, the carried maximum and its batch id in one
@@ -232,6 +234,6 @@ def streaming_hourly_event_counts(spark: SparkSession, landing_dir: str, root: s
         wh.commit(staged)
         rows.unpersist()
 
-    run_until_caught_up(read_extract_stream(spark, landing_dir, "event_docs", hours_per_batch),
+    run_until_caught_up(read_extract_stream(spark, landing_dir, "event_docs", files_per_batch),
                         f"{root}/checkpoints/window_counts", count_batch)
     return wh.read("event_window_counts", T.StructType.fromDDL(counts_schema))
