@@ -21,6 +21,14 @@ def event_path(details: Column) -> Column:
     )
 
 
+def event_referrer(details: Column) -> Column:
+    """The page an event was reached from: the string member 'ref' of a JSON object; otherwise NULL."""
+    v = F.try_parse_json(details)
+    member = F.try_variant_get(v, "$.ref", "variant")
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & (F.schema_of_variant(member) == "STRING"),
+                  F.try_variant_get(member, "$", "string"))
+
+
 def event_type_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events per UTC hour and event type, types taken as stored."""
     e = merged_events(spark, source_dir).where(F.col("timestamp").isNotNull())
@@ -36,3 +44,24 @@ def top_event_paths(spark: SparkSession, source_dir: str, k: int = 20) -> DataFr
     top = counts.orderBy(F.desc("events"), F.asc("path")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("events"), F.asc("path"))))
     return ranked.select(F.col("rank").cast("int"), "path", "events")
+
+
+def referrer_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic each referring page sends: events reached from it, the distinct pages they landed
+    on, and the most common landing page (ties by path text) with its event count.
+
+    Two aggregations, both with partial counts before their shuffle, so a referrer holding a large
+    share of the events is summed map-side rather than gathered into one task."""
+    e = merged_events(spark, source_dir).select(
+        event_referrer(F.col("details")).alias("referrer"), event_path(F.col("details")).alias("path"))
+    pairs = e.where(F.col("referrer").isNotNull()).groupBy("referrer", "path").agg(F.count(F.lit(1)).alias("n"))
+    landed = F.when(F.col("path").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("path").alias("p")))
+    per_ref = pairs.groupBy("referrer").agg(
+        F.sum("n").alias("events"),
+        F.count("path").alias("landing_pages"),
+        F.min(landed).alias("top"),
+    )
+    return per_ref.select(
+        "referrer", "events", "landing_pages",
+        F.col("top.p").alias("top_landing_page"), (-F.col("top.neg_n")).alias("top_landing_events"),
+    )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from docmart.plans import events, recommendations, reviews, tickets, users
+from docmart.schemas import DOC_SCHEMAS
 from docmart.sql_text import load_sql
 from tests.oracle import assert_same
 
@@ -16,7 +19,7 @@ CASES = [
     (recommendations, "recommendation_popularity"), (recommendations, "recommendation_churn"),
     (recommendations, "recommendation_history"), (recommendations, "stale_recommendation_overwrites"),
     (recommendations, "recommended_then_reviewed"), (recommendations, "recommendation_as_of_review"),
-    (events, "event_type_hourly_counts"), (events, "top_event_paths"),
+    (events, "event_type_hourly_counts"), (events, "top_event_paths"), (events, "referrer_traffic"),
     (users, "user_overview"), (users, "orphan_users"),
 ]
 
@@ -82,3 +85,25 @@ def test_similar_users_minhash_against_all_pairs(spark, sf_medium):
     strong = {p for p, j in truth.items() if j >= 0.7}
     found = {(a, b) for a, b, _ in got}
     assert not strong or len(strong & found) >= 0.9 * len(strong)
+
+
+def test_referrer_traffic_by_hand(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 5, 12)
+    # Made-up events: a re-delivered event, an exact copy, and details without a usable referrer.
+    rows = [
+        ("a", 1, t0, "e1", t0, "click", '{"path": "/a", "ref": "/home"}'),
+        ("b", 5, t0, "e1", t0, "click", '{"path": "/b", "ref": "/home"}'),
+        ("c", 2, t0, "e2", t0, "view", '{"path": "/b", "ref": "/home", "ms": 10}'),
+        ("d", 3, t0, "e3", t0, "view", '{"ref": "/home", "path": "/a"}'),
+        ("e", 4, t0, "e4", t0, "view", '{"ref": "/home"}'),
+        ("f", 6, t0, "e5", t0, "view", '{"path": "/a", "ref": 5}'),
+        ("g", 7, t0, "e6", t0, "view", '"/home"'),
+        ("h", 8, t0, "e7", t0, "view", None),
+        ("i", 9, t0, "e8", t0, "scroll", '{"path": "/c", "ref": "/cart"}'),
+        ("i", 9, t0, "e8", t0, "scroll", '{"path": "/c", "ref": "/cart"}'),
+    ]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(rows, DOC_SCHEMAS["event_docs"]).write.parquet(f"{source}/event_docs.parquet")
+    got = {tuple(r) for r in events.referrer_traffic(spark, source).collect()}
+    assert got == {("/home", 4, 2, "/b", 2), ("/cart", 1, 1, "/c", 1)}
+    assert_same(events.referrer_traffic(spark, source), load_sql("docmart.plans", "referrer_traffic"), source)
