@@ -48,13 +48,16 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
-    Read from ``spark.checkpoint.dir``; if unset, a new local folder is made and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint()`` works too.
+    Read from ``spark.checkpoint.dir``. If it is unset on a local master, a new local folder is
+    made and registered as the checkpoint folder, so ``DataFrame.checkpoint()`` works too; on any
+    other master a folder on one machine would not be shared, so an unset setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext._jsc.sc().conf().get("spark.checkpoint.dir", "") or None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
         root = tempfile.mkdtemp(prefix="docmart-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

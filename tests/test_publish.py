@@ -45,3 +45,9 @@ def test_failed_write_keeps_the_previous_version(spark, tmp_path):
     fresh = Warehouse(spark, wh.root)
     assert fresh.version() == version and fresh.tables() == tables
     assert fresh.read("a").count() == 3 and fresh.read("b").count() == 2
+
+
+def test_scratch_root_is_read_from_the_session(spark):
+    from docmart.session import scratch_root
+
+    assert scratch_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
