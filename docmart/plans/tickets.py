@@ -107,3 +107,33 @@ def ticket_backlog_daily(spark: SparkSession, source_dir: str, first_day: dt.dat
     daily = calendar.join(steps, "day", "left").select("day", F.coalesce("step", F.lit(0)).alias("step"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("day", F.sum("step").over(running).cast("long").alias("open_tickets"))
+
+
+def _has_sender(sender: str) -> Column:
+    """True when some message of the ticket was sent by exactly ``sender``; NULL lists and
+    NULL messages count as no message."""
+    return F.coalesce(F.exists("messages", lambda m: m["sender"] == sender), F.lit(False))
+
+
+def bot_deflection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per issue type (as stored): how many merged tickets the bot answered, how many a support
+    agent answered, how many only the bot answered, and how many of those ended resolved or
+    closed; deflection_rate is that last count over all tickets of the type.
+
+    Each ticket's own message list is tested with higher-order functions (no explode); the one
+    shuffle is the grouping by issue type, with partial counts before it."""
+    t = merged_tickets(spark, source_dir).select(
+        "issue_type",
+        _has_sender("bot").alias("bot"),
+        _has_sender("support").alias("support"),
+        F.col("status").isin("resolved", "closed").alias("done"),
+    )
+    bot_only = F.col("bot") & ~F.col("support")
+    counts = t.groupBy("issue_type").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if("bot").alias("bot_replied"),
+        F.count_if("support").alias("support_replied"),
+        F.count_if(bot_only).alias("bot_only"),
+        F.count_if(bot_only & F.coalesce(F.col("done"), F.lit(False))).alias("bot_only_closed"),
+    )
+    return counts.withColumn("deflection_rate", F.col("bot_only_closed") / F.col("tickets"))

@@ -13,7 +13,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (tickets, "ticket_messages_flat"), (tickets, "ticket_first_response"), (tickets, "support_daily_summary"),
-    (tickets, "ticket_status_history"), (tickets, "ticket_backlog_daily"),
+    (tickets, "ticket_status_history"), (tickets, "ticket_backlog_daily"), (tickets, "bot_deflection"),
     (reviews, "product_rating_summary"), (reviews, "moderation_backlog"), (reviews, "flag_frequency"),
     (reviews, "review_text_stats"), (reviews, "moderation_turnaround"),
     (recommendations, "recommendation_popularity"), (recommendations, "recommendation_churn"),
@@ -107,3 +107,27 @@ def test_referrer_traffic_by_hand(spark, tmp_path):
     got = {tuple(r) for r in events.referrer_traffic(spark, source).collect()}
     assert got == {("/home", 4, 2, "/b", 2), ("/cart", 1, 1, "/c", 1)}
     assert_same(events.referrer_traffic(spark, source), load_sql("docmart.plans", "referrer_traffic"), source)
+
+
+def test_bot_deflection_by_hand(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 5, 12)
+    bot, agent, user = ("bot", "hi", None), ("support", "ok", None), ("user", "help", None)
+    # Made-up tickets: bot-only, bot then agent, agent only, no messages, NULL list, NULL message and
+    # sender, an odd status spelling, and a later version that adds an agent reply.
+    rows = [
+        ("a", 1, t0, "t1", "u1", "closed", "payment", [user, bot], t0, t0),
+        ("b", 2, t0, "t2", "u1", "resolved", "payment", [user, bot, agent], t0, t0),
+        ("c", 3, t0, "t3", "u2", "open", "payment", [user, agent], t0, t0),
+        ("d", 4, t0, "t4", "u2", "open", "payment", [], t0, t0),
+        ("e", 5, t0, "t5", "u3", "closed", "payment", None, t0, t0),
+        ("f", 6, t0, "t6", "u3", "resolved", "payment", [None, (None, "x", None), bot], t0, t0),
+        ("g", 7, t0, "t7", "u4", "CLOSED", "payment", [bot], t0, t0),
+        ("h", 8, t0, "t8", "u4", "closed", None, [bot], t0, t0),
+        ("i", 9, t0, "t9", "u5", "pending", "shipping", [bot], t0, t0),
+        ("j", 10, t0, "t9", "u5", "closed", "shipping", [bot, agent], t0, t0),
+    ]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(rows, DOC_SCHEMAS["ticket_docs"]).write.parquet(f"{source}/ticket_docs.parquet")
+    got = {r["issue_type"]: tuple(r)[1:] for r in tickets.bot_deflection(spark, source).collect()}
+    assert got == {"payment": (7, 4, 2, 3, 2, 2 / 7), None: (1, 1, 0, 1, 1, 1.0), "shipping": (1, 1, 1, 0, 0, 0.0)}
+    assert_same(tickets.bot_deflection(spark, source), load_sql("docmart.plans", "bot_deflection"), source)

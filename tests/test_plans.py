@@ -28,6 +28,7 @@ BUILDERS = [
     ("recommendation_popularity", recommendations.recommendation_popularity),
     ("recommended_then_reviewed", recommendations.recommended_then_reviewed),
     ("top_event_paths", events.top_event_paths),
+    ("bot_deflection", tickets.bot_deflection),
     ("referrer_traffic", events.referrer_traffic),
     ("user_overview", users.user_overview),
     ("check_constraints", quality.check_constraints),
