@@ -65,3 +65,30 @@ def referrer_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
         "referrer", "events", "landing_pages",
         F.col("top.p").alias("top_landing_page"), (-F.col("top.neg_n")).alias("top_landing_events"),
     )
+
+
+def event_dwell_ms(details: Column) -> Column:
+    """Milliseconds spent on the page: the 'ms' member of a JSON object when it is a whole number
+    that fits a bigint; otherwise NULL."""
+    v = F.try_parse_json(details)
+    member = F.try_variant_get(v, "$.ms", "variant")
+    whole = F.schema_of_variant(member).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, F.try_variant_get(member, "$", "bigint"))
+
+
+def page_dwell_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page path that merged events mention: events, those carrying a dwell time, and the
+    mean, smallest, largest and total dwell milliseconds (NULL when none carries one).
+
+    One grouping by path with partial aggregates before the shuffle, so a page holding a large
+    share of the events is summed map-side."""
+    details = F.col("details")
+    e = merged_events(spark, source_dir).select(event_path(details).alias("path"), event_dwell_ms(details).alias("ms"))
+    return e.where(F.col("path").isNotNull()).groupBy("path").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("ms").alias("timed_events"),
+        F.avg("ms").alias("avg_ms"),
+        F.min("ms").alias("min_ms"),
+        F.max("ms").alias("max_ms"),
+        F.sum("ms").alias("total_ms"),
+    )

@@ -19,7 +19,7 @@ CASES = [
     (recommendations, "recommendation_popularity"), (recommendations, "recommendation_churn"),
     (recommendations, "recommendation_history"), (recommendations, "stale_recommendation_overwrites"),
     (recommendations, "recommended_then_reviewed"), (recommendations, "recommendation_as_of_review"),
-    (events, "event_type_hourly_counts"), (events, "top_event_paths"), (events, "referrer_traffic"),
+    (events, "event_type_hourly_counts"), (events, "top_event_paths"), (events, "referrer_traffic"), (events, "page_dwell_time"),
     (users, "user_overview"), (users, "orphan_users"),
 ]
 
@@ -131,3 +131,17 @@ def test_bot_deflection_by_hand(spark, tmp_path):
     got = {r["issue_type"]: tuple(r)[1:] for r in tickets.bot_deflection(spark, source).collect()}
     assert got == {"payment": (7, 4, 2, 3, 2, 2 / 7), None: (1, 1, 0, 1, 1, 1.0), "shipping": (1, 1, 1, 0, 0, 0.0)}
     assert_same(tickets.bot_deflection(spark, source), load_sql("docmart.plans", "bot_deflection"), source)
+
+
+def test_page_dwell_time_by_hand(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 5, 12)
+    # Made-up events: whole, negative, decimal, text and boolean dwell times, and a plain path string.
+    details = ['{"path": "/a", "ms": 5}', '{"path": "/a", "ms": -3}', '{"path": "/a", "ms": 2.5}',
+               '{"path": "/a", "ms": "7"}', '{"path": "/a", "ms": true}', '{"path": "/a"}', '"/a"',
+               '{"path": "/b", "ms": 10}', '{"ms": 99}', None]
+    rows = [(f"x{i}", i + 1, t0, f"e{i}", t0, "view", d) for i, d in enumerate(details)]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(rows, DOC_SCHEMAS["event_docs"]).write.parquet(f"{source}/event_docs.parquet")
+    got = {tuple(r) for r in events.page_dwell_time(spark, source).collect()}
+    assert got == {("/a", 7, 2, 1.0, -3, 5, 2), ("/b", 1, 1, 10.0, 10, 10, 10)}
+    assert_same(events.page_dwell_time(spark, source), load_sql("docmart.plans", "page_dwell_time"), source)

@@ -30,6 +30,7 @@ BUILDERS = [
     ("top_event_paths", events.top_event_paths),
     ("bot_deflection", tickets.bot_deflection),
     ("referrer_traffic", events.referrer_traffic),
+    ("page_dwell_time", events.page_dwell_time),
     ("user_overview", users.user_overview),
     ("check_constraints", quality.check_constraints),
     ("hourly_load_volume", quality.hourly_load_volume),
