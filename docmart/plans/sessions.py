@@ -255,3 +255,21 @@ def clustered_write(spark: SparkSession, source_dir: str, warehouse_root: str |
     schema = T.StructType(TABLE_SCHEMAS["user_sessions"].fields + [T.StructField("start_date", T.DateType())])
     return wh.read("user_sessions_by_date", schema)
 
+
+
+def session_start_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions by UTC weekday of start (1 = Monday ... 7 = Sunday) and hour of day: sessions,
+    distinct users, sessions with a duration and their mean minutes.
+
+    At most 168 groups; the distinct users are counted by one extra grouping on (cell, user) with
+    partial aggregation, so a heavy user is deduplicated map-side."""
+    s = _timed(merged_sessions(spark, source_dir)).where(F.col("start_time").isNotNull())
+    return s.groupBy(
+        (F.weekday("start_time") + 1).cast("int").alias("weekday"),
+        F.hour("start_time").cast("int").alias("hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        F.count("minutes").alias("timed_sessions"),
+        F.avg("minutes").alias("avg_minutes"),
+    )

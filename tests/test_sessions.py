@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
 from docmart.plans import sessions
+from docmart.schemas import DOC_SCHEMAS
 from docmart.sql_text import load_sql
 from tests.oracle import assert_same, sql_rows
 
@@ -14,7 +16,7 @@ EXACT = [
     "daily_active_users", "session_duration_by_device", "funnel_conversion", "cart_abandonment",
     "page_frequency", "approx_top_pages", "page_transitions", "search_terms", "weekly_retention",
     "merge_overlapping_sessions", "peak_concurrent_sessions", "session_duration_outliers",
-    "heavy_users", "clustered_write",
+    "heavy_users", "clustered_write", "session_start_heatmap",
 ]
 
 
@@ -46,3 +48,22 @@ def test_approx_quantiles_within_rank_bound(spark, sf_medium):
             lo = min(max(math.floor(q * n - 0.01 * n), 1), n)
             hi = min(max(math.ceil(q * n + 0.01 * n), 1), n)
             assert vals[lo - 1] <= got[dev][col] <= vals[hi - 1]
+
+
+def test_session_start_heatmap_by_hand(spark, tmp_path):
+    mon = dt.datetime(2024, 1, 1, 10, 15)  # a Monday
+    sun = dt.datetime(2024, 1, 7, 23, 0)
+    m = dt.timedelta(minutes=1)
+    # Made-up sessions: an open one, one ending before it starts, an exact copy, a NULL start.
+    rows = [
+        ("a", 1, mon, "s1", "u1", mon, mon + 10 * m, ["/home"], "mobile", ["login"]),
+        ("b", 2, mon, "s2", "u1", mon + 35 * m, None, None, "desktop", None),
+        ("c", 3, mon, "s3", "u2", mon + 44 * m, mon + 39 * m, [], None, []),
+        ("c", 3, mon, "s3", "u2", mon + 44 * m, mon + 39 * m, [], None, []),
+        ("d", 4, sun, "s4", "u3", sun, sun + 60 * m, ["/cart"], "tablet", ["purchase"]),
+        ("e", 5, sun, "s5", "u4", None, sun, None, "mobile", None),
+    ]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(rows, DOC_SCHEMAS["session_docs"]).write.parquet(f"{source}/session_docs.parquet")
+    got = {tuple(r) for r in sessions.session_start_heatmap(spark, source).collect()}
+    assert got == {(1, 10, 3, 2, 2, 2.5), (7, 23, 1, 1, 1, 60.0)}
