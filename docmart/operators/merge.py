@@ -37,19 +37,14 @@ def as_merge_rows(deliveries: DataFrame, key: str, first_wins: Sequence[str], la
 
 def keyed_merge(rows: DataFrame, key: str, first_wins: Sequence[str], last_wins: Sequence[str]) -> DataFrame:
     """Collapse merge rows to one row per key by the first/last arrival rules."""
-    aggs = []
-    if first_wins:
-        aggs.append(F.min_by(F.struct(*first_wins), F.col(FIRST_SEQ)).alias("_first"))
-    if last_wins:
-        aggs.append(F.max_by(F.struct(*last_wins), F.col(LAST_SEQ)).alias("_last"))
+    # One aggregate per column rather than one per rule over a struct: positions are unique per key
+    # (rows equal in position are copies), so every column comes from the same row either way, and
+    # a job that needs only some columns lets the optimizer drop the others from the scan and the
+    # shuffle (a struct's unused fields would travel along).
+    aggs = [F.min_by(c, F.col(FIRST_SEQ)).alias(c) for c in first_wins]
+    aggs += [F.max_by(c, F.col(LAST_SEQ)).alias(c) for c in last_wins]
     aggs += [F.min(FIRST_SEQ).alias(FIRST_SEQ), F.max(LAST_SEQ).alias(LAST_SEQ)]
-    merged = rows.groupBy(key).agg(*aggs)
-    return merged.select(
-        key,
-        *[F.col(f"_first.{c}").alias(c) for c in first_wins],
-        *[F.col(f"_last.{c}").alias(c) for c in last_wins],
-        FIRST_SEQ, LAST_SEQ,
-    )
+    return rows.groupBy(key).agg(*aggs)
 
 
 def upsert(stored: DataFrame | None, deliveries: DataFrame, key: str, first_wins: Sequence[str],
