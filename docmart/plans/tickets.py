@@ -137,3 +137,18 @@ def bot_deflection(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(bot_only & F.coalesce(F.col("done"), F.lit(False))).alias("bot_only_closed"),
     )
     return counts.withColumn("deflection_rate", F.col("bot_only_closed") / F.col("tickets"))
+
+
+def message_volume_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support workload per UTC day of sending and sender (as stored): messages of merged tickets,
+    the distinct tickets they belong to, and their mean length in characters (NULL texts left out
+    of the mean). Messages without a readable send time are not counted.
+
+    The messages are flattened per ticket without a shuffle; the grouping aggregates partially
+    first, so a busy day or sender is summed map-side."""
+    m = ticket_messages_flat(spark, source_dir).where(F.col("sent_at").isNotNull())
+    return m.groupBy(F.to_date("sent_at").alias("day"), "sender").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("ticket_id").alias("tickets"),
+        F.avg(F.char_length("message")).alias("avg_chars"),
+    )

@@ -13,7 +13,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (tickets, "ticket_messages_flat"), (tickets, "ticket_first_response"), (tickets, "support_daily_summary"),
-    (tickets, "ticket_status_history"), (tickets, "ticket_backlog_daily"), (tickets, "bot_deflection"),
+    (tickets, "ticket_status_history"), (tickets, "ticket_backlog_daily"), (tickets, "bot_deflection"), (tickets, "message_volume_daily"),
     (reviews, "product_rating_summary"), (reviews, "moderation_backlog"), (reviews, "flag_frequency"),
     (reviews, "review_text_stats"), (reviews, "moderation_turnaround"),
     (recommendations, "recommendation_popularity"), (recommendations, "recommendation_churn"),
@@ -145,3 +145,21 @@ def test_page_dwell_time_by_hand(spark, tmp_path):
     got = {tuple(r) for r in events.page_dwell_time(spark, source).collect()}
     assert got == {("/a", 7, 2, 1.0, -3, 5, 2), ("/b", 1, 1, 10.0, 10, 10, 10)}
     assert_same(events.page_dwell_time(spark, source), load_sql("docmart.plans", "page_dwell_time"), source)
+
+
+def test_message_volume_daily_by_hand(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 5, 12)
+    # Made-up messages: emoji and a decomposed accent (code points count), a NULL text, a NULL
+    # sender, an unreadable send time, a NULL message, and a fractional-second time.
+    msgs1 = [("user", "ok \U0001F44D", "2024-01-05 10:00:00"), ("support", "é", "2024-01-05 11:00:00.5"),
+             ("support", None, "2024-01-05 12:00:00"), None, ("bot", "hi", "05/01/2024")]
+    msgs2 = [("user", "help", "2024-01-06 00:00:01"), (None, "x", "2024-01-05 23:59:59"), ("user", "more", None)]
+    rows = [("a", 1, t0, "t1", "u1", "open", "payment", msgs1, t0, t0),
+            ("b", 2, t0, "t2", "u2", "open", "payment", msgs2, t0, t0)]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(rows, DOC_SCHEMAS["ticket_docs"]).write.parquet(f"{source}/ticket_docs.parquet")
+    got = {tuple(r) for r in tickets.message_volume_daily(spark, source).collect()}
+    d5, d6 = dt.date(2024, 1, 5), dt.date(2024, 1, 6)
+    assert got == {(d5, "user", 1, 1, 4.0), (d5, "support", 2, 1, 2.0), (d5, None, 1, 1, 1.0),
+                   (d6, "user", 1, 1, 4.0)}
+    assert_same(tickets.message_volume_daily(spark, source), load_sql("docmart.plans", "message_volume_daily"), source)

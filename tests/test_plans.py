@@ -29,6 +29,7 @@ BUILDERS = [
     ("recommended_then_reviewed", recommendations.recommended_then_reviewed),
     ("top_event_paths", events.top_event_paths),
     ("bot_deflection", tickets.bot_deflection),
+    ("message_volume_daily", tickets.message_volume_daily),
     ("referrer_traffic", events.referrer_traffic),
     ("page_dwell_time", events.page_dwell_time),
     ("user_overview", users.user_overview),
