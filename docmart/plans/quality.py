@@ -159,3 +159,38 @@ def session_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         "session_id", "_seq", F.explode(names).alias("column_name"),
     )
 
+
+
+# List-valued fields of the exports, per export.
+LIST_FIELDS = {
+    "session_docs": ("pages_visited", "actions"),
+    "recommendation_docs": ("recommended_products",),
+    "review_docs": ("flags",),
+}
+
+
+def list_counts(docs: DataFrame, column: str) -> DataFrame:
+    """One row for one list column: deliveries, NULL lists, empty lists, lists holding a NULL,
+    lists repeating a non-NULL value, and the mean length of the non-NULL lists."""
+    a = F.col(column)
+    present = F.array_compact(a)
+    return docs.agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(a.isNull()).alias("null_lists"),
+        F.count_if(F.size(a) == 0).alias("empty_lists"),
+        F.count_if(F.exists(a, lambda x: x.isNull())).alias("with_null_elements"),
+        F.count_if(F.size(F.array_distinct(present)) < F.size(present)).alias("with_repeats"),
+        F.avg(F.when(a.isNotNull(), F.size(a))).alias("avg_length"),
+    ).select(F.lit(column).alias("column_name"), "*")
+
+
+def list_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shape of every list field per export, counted once per delivery: NULL, empty, holding
+    NULLs, repeating values. These cases are distinct in the stored tables (a NULL list is not an
+    empty one), so a change in their mix is worth watching before a load."""
+    parts = []
+    for table, columns in LIST_FIELDS.items():
+        d = distinct_deliveries(read_documents(spark, source_dir, table).select("_seq", *columns))
+        for c in columns:
+            parts.append(list_counts(d, c).select(F.lit(table).alias("table_name"), "*"))
+    return _union(parts)

@@ -35,6 +35,7 @@ BUILDERS = [
     ("user_overview", users.user_overview),
     ("check_constraints", quality.check_constraints),
     ("hourly_load_volume", quality.hourly_load_volume),
+    ("list_column_profile", quality.list_column_profile),
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -9,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from docmart.plans import quality
+from docmart.schemas import DOC_SCHEMAS
 from docmart.sources import staged
 from docmart.sql_text import load_sql
 from tests.oracle import assert_same
 
 SQL_CASES = ["check_constraints", "duplicate_key_check", "ingest_summary", "hourly_load_volume",
-             "late_arrival_report", "session_changes"]
+             "late_arrival_report", "session_changes", "list_column_profile"]
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
@@ -92,3 +94,24 @@ def test_stage_snapshot_round_trip(spark, sf_small, tmp_path):
 def test_missing_snapshot_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         staged.read_snapshot(spark, str(tmp_path / "nothing"), "UserSessions")
+
+
+def test_list_column_profile_by_hand(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 5, 12)
+    # Made-up sessions: NULL, empty, NULL-holding and repeating lists, and an exact copy.
+    pages = [None, [], [None], ["/a", "/a"], ["/a", None, "/b"], ["/a", None, "/b"]]
+    actions = [["login"], [], None, ["login", "logout"], ["login"], ["login"]]
+    seqs = [1, 2, 3, 4, 5, 5]
+    rows = [(f"x{s}", s, t0, f"s{s}", "u1", t0, t0, p, "mobile", a) for s, p, a in zip(seqs, pages, actions)]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(rows, DOC_SCHEMAS["session_docs"]).write.parquet(f"{source}/session_docs.parquet")
+    for t in ("recommendation_docs", "review_docs"):
+        spark.createDataFrame([], DOC_SCHEMAS[t]).write.parquet(f"{source}/{t}.parquet")
+    got = {tuple(r) for r in quality.list_column_profile(spark, source).collect()}
+    assert got == {
+        ("session_docs", "pages_visited", 5, 1, 1, 2, 1, 1.5),
+        ("session_docs", "actions", 5, 1, 1, 0, 0, 1.0),
+        ("recommendation_docs", "recommended_products", 0, 0, 0, 0, 0, None),
+        ("review_docs", "flags", 0, 0, 0, 0, 0, None),
+    }
+    assert_same(quality.list_column_profile(spark, source), load_sql("docmart.plans", "list_column_profile"), source)
