@@ -273,3 +273,18 @@ def session_start_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("minutes").alias("timed_sessions"),
         F.avg("minutes").alias("avg_minutes"),
     )
+
+
+def cross_device_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many device labels users switch between: per number of distinct labels a user's
+    merged sessions carry (1 to 4), the users and their sessions. Sessions without a user are
+    left out.
+
+    Three groupings, each with partial aggregates before its shuffle, so a user holding a large
+    share of the sessions is collapsed to one row per label on the map side."""
+    s = merged_sessions(spark, source_dir).where(F.col("user_id").isNotNull())
+    per_label = s.groupBy("user_id", device_label_of_row().alias("device")).agg(F.count(F.lit(1)).alias("n"))
+    per_user = per_label.groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("int").alias("devices_used"), F.sum("n").alias("sessions"))
+    return per_user.groupBy("devices_used").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("sessions").alias("sessions"))

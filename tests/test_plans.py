@@ -32,6 +32,8 @@ BUILDERS = [
     ("message_volume_daily", tickets.message_volume_daily),
     ("referrer_traffic", events.referrer_traffic),
     ("page_dwell_time", events.page_dwell_time),
+    ("session_start_heatmap", sessions.session_start_heatmap),
+    ("cross_device_users", sessions.cross_device_users),
     ("user_overview", users.user_overview),
     ("check_constraints", quality.check_constraints),
     ("hourly_load_volume", quality.hourly_load_volume),

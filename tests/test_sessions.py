@@ -16,7 +16,7 @@ EXACT = [
     "daily_active_users", "session_duration_by_device", "funnel_conversion", "cart_abandonment",
     "page_frequency", "approx_top_pages", "page_transitions", "search_terms", "weekly_retention",
     "merge_overlapping_sessions", "peak_concurrent_sessions", "session_duration_outliers",
-    "heavy_users", "clustered_write", "session_start_heatmap",
+    "heavy_users", "clustered_write", "session_start_heatmap", "cross_device_users",
 ]
 
 
@@ -67,3 +67,23 @@ def test_session_start_heatmap_by_hand(spark, tmp_path):
     spark.createDataFrame(rows, DOC_SCHEMAS["session_docs"]).write.parquet(f"{source}/session_docs.parquet")
     got = {tuple(r) for r in sessions.session_start_heatmap(spark, source).collect()}
     assert got == {(1, 10, 3, 2, 2, 2.5), (7, 23, 1, 1, 1, 60.0)}
+
+
+def test_cross_device_users_by_hand(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 5, 12)
+    # Made-up sessions: u1 on mobile twice and a NULL device (label 'other'), u2 on one unknown
+    # device, a session without a user, and a later delivery moving u3's session to a new user
+    # while its first-arrival device stays.
+    rows = [
+        ("a", 1, t0, "s1", "u1", t0, t0, None, "mobile", None),
+        ("b", 2, t0, "s2", "u1", t0, t0, None, "mobile", None),
+        ("c", 3, t0, "s3", "u1", t0, t0, None, None, None),
+        ("d", 4, t0, "s4", "u2", t0, t0, None, "Mobile", None),
+        ("e", 5, t0, "s5", None, t0, t0, None, "tablet", None),
+        ("f", 6, t0, "s6", "u3", t0, t0, None, "desktop", None),
+        ("g", 7, t0, "s6", "u2", t0, t0, None, "tablet", None),
+    ]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(rows, DOC_SCHEMAS["session_docs"]).write.parquet(f"{source}/session_docs.parquet")
+    got = {tuple(r) for r in sessions.cross_device_users(spark, source).collect()}
+    assert got == {(2, 2, 5)}
