@@ -58,3 +58,17 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     scan = df._jdf.queryExecution().executedPlan().toString()
     read = scan[scan.index("ReadSchema"):].split("\n")[0]
     assert "pages_visited" not in read and "actions" not in read and "device" not in read
+
+
+def _read_schema(df) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.index("ReadSchema"):].split("\n")[0]
+
+
+def test_merged_columns_prune_one_by_one(spark, sf_small):
+    # The heatmap needs user and times; the merge must not drag the list columns along with them.
+    read = _read_schema(sessions.session_start_heatmap(spark, sf_small))
+    assert "user_id" in read and "end_time" in read
+    assert "pages_visited" not in read and "actions" not in read and "device" not in read
+    read = _read_schema(events.referrer_traffic(spark, sf_small))
+    assert "details" in read and "timestamp" not in read and "event_type" not in read
