@@ -4,9 +4,9 @@ Affinities: every (user, product) pair a delivered list contains counts once per
 review adds its rating (1 to 5; other ratings add 1). Implicit-feedback ALS (Spark ML) learns user
 and product factors from those strengths.
 
-Scoring avoids an all-pairs join: the product factors are bounded by the catalogue (checked
-against ``max_broadcast_items``) and broadcast once, and each task scores its batch of users with
-one matrix product. Each user gets as many candidates as it has known products plus ``k``, known
+Scoring avoids an all-pairs join: the product factors are bounded by the catalogue (their size,
+items x rank x 8 bytes, is checked against ``MAX_BROADCAST_BYTES``) and broadcast once, and each
+task scores its batch of users with one matrix product. Each user gets as many candidates as it has known products plus ``k``, known
 pairs are removed with an anti-join, and the best ``k`` remain: exactly the top ``k`` unseen
 products. Above the size bound the model's own blocked scoring is used instead.
 """
@@ -25,7 +25,8 @@ from docmart.plans.tables import merged_reviews
 from docmart.session import materialize, new_run_dir
 from docmart.sources.documents import distinct_deliveries, read_documents
 
-MAX_BROADCAST_ITEMS = 2_000_000
+# Largest product-factor matrix shipped to every task (each Python worker holds one copy).
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def affinities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def product_recommender(spark: SparkSession, source_dir: str, k: int = 10, rank:
     want = model.userFactors.withColumnRenamed("id", "uid").join(known, "uid").select(
         "uid", "features", (F.col("known") + F.lit(k)).alias("want"))
     n_items = model.itemFactors.count()
-    if n_items <= MAX_BROADCAST_ITEMS:
+    if n_items * rank * 8 <= MAX_BROADCAST_BYTES:
         items = model.itemFactors.orderBy("id").collect()
         item_ids = np.array([r["id"] for r in items], dtype=np.int64)
         item_matrix = np.array([r["features"] for r in items], dtype=np.float64)
