@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from docmart.plans import recommender, topics
@@ -33,7 +34,11 @@ def _planted_affinities(rng, groups=2, users_per_group=40, products_per_group=30
     return products, known, held_out, group_of
 
 
-def test_recommendations_recover_held_out_products(spark, tmp_path):
+@pytest.mark.parametrize("scoring", ["broadcast", "blocked"])
+def test_recommendations_recover_held_out_products(spark, tmp_path, monkeypatch, scoring):
+    if scoring == "blocked":
+        # No factor matrix fits the bound: the model's own blocked scoring must give the same quality.
+        monkeypatch.setattr(recommender, "MAX_BROADCAST_BYTES", 0)
     rng = random.Random(11)
     products, known, held_out, group_of = _planted_affinities(rng)
     seq = iter(range(1, 10**6))
