@@ -1,14 +1,15 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
 Merging pair by pair takes quadratic time on long pieces. Instead, the longest vocabulary entry at
-each position is tried first (all matches come from one Aho-Corasick pass over the bytes mapped to
-Latin-1) and shortened, or the previous token taken back, until every two neighbours are
-compatible: merging would not have joined or cut them differently. Such an encoding is unique and
-equals the one by merges.
+a position is tried first (found in a trie of the entries, whose bytes are mapped to Latin-1) and
+shortened, or the previous token taken back, until every two neighbours are compatible: merging
+would not have joined or cut them differently. Such an encoding is unique and equals the one by
+merges. What was learned about neighbours and short words is remembered.
 """
 
 from __future__ import annotations
 
+import array
 import base64
 import functools
 import os
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before a character that isn't white space always begins a piece of SPLIT.
 _CUT = re.compile(r" (?=\S)")
-MEMO_ENTRIES = 300_000
+_WIDE = re.compile(r" (?:\s|$)")
+MEMO_ENTRIES = 600_000
 MEMO_LENGTH = 40
+_MARKS = ".,;:!?"
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -43,7 +46,11 @@ class _Memo(dict):
         self.encode, self.lead = encode, lead
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encode(self.lead + chunk), dtype=np.int32).tobytes()
+        word = chunk.rstrip(_MARKS)
+        if word.isalpha() and word != chunk:
+            ids = self[word] + self.encode(chunk[len(word):])
+        else:
+            ids = self.encode(self.lead + chunk)
         if len(chunk) <= MEMO_LENGTH:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
@@ -58,17 +65,23 @@ class ByteBpe:
         entries = (line.split() for line in vocabulary.splitlines() if line)
         self.rank = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.token = {rank: token for token, rank in self.rank.items()}
+        tokens = [self.token.get(r, b"") for r in range(max(self.token) + 1)]
+        self.content = np.frombuffer(b"".join(tokens), np.uint8)
+        self.ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
         self.split = regex.compile(split)
         #: The two tokens whose merge makes a token; a single byte has none.
         self.halves: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
-        self.compatible = functools.lru_cache(maxsize=1 << 18)(self._compatible)
         self._find_merges()
-        self.shorter = {r: self._longest_prefix(self.token[r]) for r in self.reachable}
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.shorter = {r: self._longest_prefix(self.token[r][:-1]) for r in self.reachable}
+        self.size = {r: len(self.token[r]) for r in self.reachable}
+        self.most = max(self.size.values())
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for r in self.reachable:
-            self.automaton.add_word(self.token[r].decode("latin-1"), r)
-        self.automaton.make_automaton()
+            self.trie.add_word(self.token[r].decode("latin-1"), r)
+        #: The longest entry that begins a path of the trie, and whether pairs of tokens are compatible.
+        self.longest: dict[str, int] = {}
+        self.known: dict[int, bool] = {}
         self.first, self.later = _Memo(self._encode_chunk, ""), _Memo(self._encode_chunk, " ")
 
     def _find_merges(self) -> None:
@@ -86,7 +99,7 @@ class ByteBpe:
                     break
 
     def _longest_prefix(self, token: bytes) -> int | None:
-        ranks = (self.rank.get(token[:k]) for k in range(len(token) - 1, 0, -1))
+        ranks = (self.rank.get(token[:k]) for k in range(len(token), 0, -1))
         return next((r for r in ranks if r in self.reachable), None)
 
     def _compatible(self, left: int, right: int) -> bool:
@@ -120,38 +133,57 @@ class ByteBpe:
         whole = self.rank.get(piece)
         if whole is not None:
             return [whole]
-        longest = [0] * len(piece)
-        for end, r in self.automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - len(self.token[r])] = r
-        dead = bytearray(len(piece) + 1)
+        text, size, known = piece.decode("latin-1"), self.size, self.known
         out: list[int] = []
-        at, token = 0, longest[0]
-        while at < len(piece):
-            end = at + len(self.token[token])
-            if not dead[end] and (not out or self.compatible(out[-1], token)):
+        dead: set[int] = set()
+        at, token = 0, self._match(text, 0)
+        while True:
+            end = at + size[token]
+            fits = end not in dead
+            if fits and out:
+                pair = out[-1] << 32 | token
+                fits = known.get(pair)
+                if fits is None:
+                    if len(known) >= MEMO_ENTRIES:
+                        known.clear()
+                    fits = known[pair] = self._compatible(out[-1], token)
+            if fits:
                 out.append(token)
-                at = end
-                token = longest[at] if at < len(piece) else token
+                if end == len(text):
+                    return out
+                at, token = end, self._match(text, end)
             elif self.shorter[token] is not None:
                 token = self.shorter[token]
             else:
-                dead[at] = 1
+                dead.add(at)
                 token = out.pop()
-                at -= len(self.token[token])
-        return out
+                at -= size[token]
+
+    def _match(self, text: str, at: int) -> int:
+        """The longest entry that ``text`` has at a position."""
+        rest = text[at:at + self.most]
+        path = rest[:self.trie.longest_prefix(rest)]
+        found = self.longest.get(path)
+        if found is None:
+            found = self.longest[path] = self._longest_prefix(path.encode("latin-1"))
+        return found
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
-        return [i for piece in self.split.findall(chunk) for i in self.encode_piece(piece.encode("utf-8", "replace"))]
+    def _encode_chunk(self, chunk: str) -> bytes:
+        pieces = [chunk] if chunk[1:].isalpha() and chunk[0] == " " else self.split.findall(chunk)
+        return b"".join([array.array("i", self.encode_piece(p.encode("utf-8", "replace"))).tobytes() for p in pieces])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; none for a missing or empty one."""
-        chunks = _CUT.split(text or "")
+        text = text or ""
+        chunks = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
         packed = self.first[chunks[0]] + b"".join(map(self.later.__getitem__, chunks[1:]))
         return np.frombuffer(packed, dtype=np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.token.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the ids stand for: each token's stretch of all tokens' bytes, one after another."""
+        size = self.ends[ids + 1] - self.ends[ids]
+        shift = self.ends[ids] - np.cumsum(size) + size
+        return self.content[np.repeat(shift, size) + np.arange(int(size.sum()))].tobytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -179,6 +211,6 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
         bpe = _bpe(vocabulary)
-        return pa.array([None if x.as_py() is None else bpe.decode(x.values.to_pylist()) for x in lists], pa.binary())
+        return pa.array([None if not x.is_valid else bpe.decode(x.values.to_numpy()) for x in lists], pa.binary())
 
     return text(ids)
