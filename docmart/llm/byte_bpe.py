@@ -27,6 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _CUT = re.compile(r" (?=\S)")
 _WIDE = re.compile(r" (?:\s|$)")
 MEMO_ENTRIES = 600_000
+PAIRS = 1_000_000
 MEMO_LENGTH = 40
 _MARKS = ".,;:!?"
 
@@ -41,16 +42,18 @@ def read_vocabulary(path: str | None = None) -> bytes:
 class _Memo(dict):
     """Encodings of short chunks as packed ids; emptied when full, so memory is bounded."""
 
-    def __init__(self, encode, lead: str):
+    def __init__(self, bpe: ByteBpe, lead: str):
         super().__init__()
-        self.encode, self.lead = encode, lead
+        self.bpe, self.lead = bpe, lead
 
     def __missing__(self, chunk: str) -> bytes:
         word = chunk.rstrip(_MARKS)
-        if word.isalpha() and word != chunk:
-            ids = self[word] + self.encode(chunk[len(word):])
+        if not word.isalpha():
+            ids = self.bpe.encode_chunk(self.lead + chunk)
+        elif word == chunk:
+            ids = self.bpe.encode_word(self.lead + chunk)
         else:
-            ids = self.encode(self.lead + chunk)
+            ids = self[word] + self.bpe.encode_word(chunk[len(word):])
         if len(chunk) <= MEMO_LENGTH:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
@@ -58,6 +61,19 @@ class _Memo(dict):
         return ids
 
 
+class _Followers(dict):
+    """Which tokens may follow one token, found out when first asked."""
+
+    def __init__(self, bpe: ByteBpe, left: int):
+        super().__init__()
+        self.bpe, self.left = bpe, left
+
+    def __missing__(self, right: int) -> bool:
+        self.bpe.note_pair()
+        self[right] = fits = self.bpe.compatible(self.left, right)
+        return fits
+
+
 class ByteBpe:
     """An encoder and decoder for one vocabulary of byte strings and their merge ranks."""
 
@@ -73,16 +89,25 @@ class ByteBpe:
         self.halves: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
         self._find_merges()
-        self.shorter = {r: self._longest_prefix(self.token[r][:-1]) for r in self.reachable}
-        self.size = {r: len(self.token[r]) for r in self.reachable}
-        self.most = max(self.size.values())
+        self.size = list(map(len, tokens))
+        self.shorter = [self._longest_prefix(t[:-1]) for t in tokens]
+        self.most = max(self.size)
         self.trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for r in self.reachable:
             self.trie.add_word(self.token[r].decode("latin-1"), r)
-        #: The longest entry that begins a path of the trie, and whether pairs of tokens are compatible.
+        #: The longest entry that begins a path of the trie.
         self.longest: dict[str, int] = {}
-        self.known: dict[int, bool] = {}
-        self.first, self.later = _Memo(self._encode_chunk, ""), _Memo(self._encode_chunk, " ")
+        self.followers = [_Followers(self, r) for r in range(len(tokens))]
+        self.pairs = 0
+        self.first, self.later = _Memo(self, ""), _Memo(self, " ")
+
+    def note_pair(self) -> None:
+        """Bounds what is remembered about pairs."""
+        self.pairs += 1
+        if self.pairs > PAIRS:
+            self.pairs = 0
+            for f in self.followers:
+                f.clear()
 
     def _find_merges(self) -> None:
         self.reachable: set[int] = set()
@@ -93,7 +118,7 @@ class ByteBpe:
                 continue
             for k in range(1, len(token)):
                 pair = self.rank.get(token[:k], r), self.rank.get(token[k:], r)
-                if max(pair) < r and self.reachable.issuperset(pair) and self._compatible(*pair):
+                if max(pair) < r and self.reachable.issuperset(pair) and self.compatible(*pair):
                     self.merged[pair], self.halves[r] = r, pair
                     self.reachable.add(r)
                     break
@@ -102,7 +127,7 @@ class ByteBpe:
         ranks = (self.rank.get(token[:k]) for k in range(len(token), 0, -1))
         return next((r for r in ranks if r in self.reachable), None)
 
-    def _compatible(self, left: int, right: int) -> bool:
+    def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens side by side: undoes merges at their border,
         the latest first, and looks for an earlier merge across it."""
         limit = 1 << 62
@@ -133,44 +158,39 @@ class ByteBpe:
         whole = self.rank.get(piece)
         if whole is not None:
             return [whole]
-        text, size, known = piece.decode("latin-1"), self.size, self.known
+        text, size, longest, path = piece.decode("latin-1"), self.size, self.longest, self.trie.longest_prefix
         out: list[int] = []
         dead: set[int] = set()
-        at, token = 0, self._match(text, 0)
+        at, token, fits = 0, -1, None
         while True:
+            if token < 0:
+                rest = text[at:at + self.most]
+                rest = rest[:path(rest)]
+                token = longest.get(rest, -1)
+                if token < 0:
+                    token = longest[rest] = self._longest_prefix(rest.encode("latin-1"))
             end = at + size[token]
-            fits = end not in dead
-            if fits and out:
-                pair = out[-1] << 32 | token
-                fits = known.get(pair)
-                if fits is None:
-                    if len(known) >= MEMO_ENTRIES:
-                        known.clear()
-                    fits = known[pair] = self._compatible(out[-1], token)
-            if fits:
+            if (fits is None or fits[token]) and end not in dead:
                 out.append(token)
                 if end == len(text):
                     return out
-                at, token = end, self._match(text, end)
+                fits = self.followers[token]
+                at, token = end, -1
             elif self.shorter[token] is not None:
                 token = self.shorter[token]
             else:
                 dead.add(at)
                 token = out.pop()
                 at -= size[token]
+                fits = self.followers[out[-1]] if out else None
+
+    def encode_word(self, piece: str) -> bytes:
+        """Packed ids of a text that is one piece."""
+        return array.array("i", self.encode_piece(piece.encode("utf-8", "replace"))).tobytes()
 
-    def _match(self, text: str, at: int) -> int:
-        """The longest entry that ``text`` has at a position."""
-        rest = text[at:at + self.most]
-        path = rest[:self.trie.longest_prefix(rest)]
-        found = self.longest.get(path)
-        if found is None:
-            found = self.longest[path] = self._longest_prefix(path.encode("latin-1"))
-        return found
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        pieces = [chunk] if chunk[1:].isalpha() and chunk[0] == " " else self.split.findall(chunk)
-        return b"".join([array.array("i", self.encode_piece(p.encode("utf-8", "replace"))).tobytes() for p in pieces])
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Packed ids of a text of any pieces."""
+        return b"".join(map(self.encode_word, self.split.findall(chunk)))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; none for a missing or empty one."""
