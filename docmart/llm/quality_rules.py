@@ -16,7 +16,7 @@ from docmart.session import materialize
 
 _SPACES = " \t\n\x0b\f\r"
 #: Measures, each with the least distance between its median and its fence.
-MEASURES = {"symbol_share": 0.03, "repeat_share": 0.15, "dup_line_share": 0.2}
+MEASURES = {"symbol_share": 0.03, "repeat_share": 0.3, "dup_line_share": 0.4}
 FENCE = 8.0
 GROUP_ROWS = 200
 
