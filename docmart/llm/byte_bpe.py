@@ -26,8 +26,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space before a character that isn't white space always begins a piece of SPLIT.
 _CUT = re.compile(r" (?=\S)")
 _WIDE = re.compile(r" (?:\s|$)")
-MEMO_ENTRIES = 600_000
-PAIRS = 1_000_000
+MEMO_ENTRIES = 200_000
+PAIRS = 500_000
 MEMO_LENGTH = 40
 _MARKS = ".,;:!?"
 
@@ -40,22 +40,26 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 class _Memo(dict):
-    """Encodings of short chunks as packed ids; emptied when full, so memory is bounded."""
+    """Encodings of short chunks as packed ids. When full, it starts anew and keeps one earlier
+    generation to take from, so memory is bounded and common words stay."""
 
     def __init__(self, bpe: ByteBpe, lead: str):
         super().__init__()
-        self.bpe, self.lead = bpe, lead
+        self.bpe, self.lead, self.earlier = bpe, lead, {}
 
     def __missing__(self, chunk: str) -> bytes:
-        word = chunk.rstrip(_MARKS)
-        if not word.isalpha():
-            ids = self.bpe.encode_chunk(self.lead + chunk)
-        elif word == chunk:
-            ids = self.bpe.encode_word(self.lead + chunk)
-        else:
-            ids = self[word] + self.bpe.encode_word(chunk[len(word):])
+        ids = self.earlier.get(chunk)
+        if ids is None:
+            word = chunk.rstrip(_MARKS)
+            if not word.isalpha():
+                ids = self.bpe.encode_chunk(self.lead + chunk)
+            elif word == chunk:
+                ids = self.bpe.encode_word(self.lead + chunk)
+            else:
+                ids = self[word] + self.bpe.encode_word(chunk[len(word):])
         if len(chunk) <= MEMO_LENGTH:
             if len(self) >= MEMO_ENTRIES:
+                self.earlier = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from docmart.session import source_path
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Texts are long: let them travel to Python workers a thousand at a time, not ten thousand, so
+    that a worker's memory stays small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
+    small_batches(spark)
     return spark.read.parquet(source_path(source_dir, table))
 
 
