@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.llm import byte_bpe, mixing, pseudonyms, quality_classifier, simhash
-from docmart.llm.corpus import read_table
+from docmart.llm.corpus import read_table, small_batches
 from docmart.llm.queries import ACCEPTED_AT, LANGUAGE_TARGETS, pseudonym_key
 from docmart.session import new_run_dir
 
@@ -23,17 +23,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
+    small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Puts pseudonyms in place of personal numbers, dates and addresses."""
+    small_batches(spark)
     clean = pseudonyms.pseudonymized(F.col("text"), pseudonym_key(spark))
     return docs.withColumn("text", clean["text"])
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeats documents so that tokens by language meet their targets; none is lost."""
+    small_batches(spark)
     model = mixing.fit_domains(docs.select("text", F.col("lang").alias("domain")), list(LANGUAGE_TARGETS))
     member = mixing.membership(model, F.col("text"))
     rates = mixing.fit_rates(docs.select(member.alias("m")).select("m.*"), LANGUAGE_TARGETS)
@@ -44,6 +47,7 @@ def balance_languages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document."""
+    small_batches(spark)
     ids = docs.select("doc_id", byte_bpe.encode(F.col("text"), byte_bpe.read_vocabulary()).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
