@@ -22,10 +22,15 @@ def strip_space(text: Column) -> Column:
 
 
 def is_single_json_value(text: Column) -> Column:
-    """True when ``text`` parses as exactly one JSON value (no second value after it)."""
-    return F.try_parse_json(text).isNotNull() & (
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    )
+    """True when ``text`` parses as exactly one JSON value, with nothing after it.
+
+    The parser stops at the end of the first value, so the text is tried inside a list, which must
+    then have one element, and inside an object, whose next member must still be found."""
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"e":1}')))
+    return F.coalesce(
+        F.try_parse_json(text).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.try_variant_get(member, "$.e", "int") == 1), F.lit(False))
 
 
 def normalize_json_value(json_text: Column) -> Column:

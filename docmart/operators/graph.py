@@ -29,6 +29,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
              .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))).checkpoint()
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(max_iter):
         spread = (links.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -41,8 +43,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.checkpoint()
         if change < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} iterations")
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:
@@ -80,5 +82,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         e = e2
         if done:
             break
+    else:
+        raise RuntimeError(f"components are not complete after {max_rounds} rounds")
     return e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component")).withColumnRenamed(
         "src", "node")

@@ -4,7 +4,8 @@ A relational upsert applies rows one at a time: a new key is inserted, an existi
 its listed columns overwritten, so the remaining columns keep the first arrival's value. The same
 result as a set operation: group every row of the stored table and of the incoming deliveries by
 key, take the first-arrival columns from the row with the smallest arrival position and the
-last-arrival columns from the row with the largest.
+last-arrival columns from the row with the largest. Where a stored row and a delivery have the
+same position, the delivery was merged before and the stored row stands, repairs included.
 
 Each stored row remembers the positions of the deliveries its values came from (``_first_seq``
 and ``_last_seq``). That makes the merge order-insensitive: replaying a delivery already merged,
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 FIRST_SEQ = "_first_seq"
 LAST_SEQ = "_last_seq"
+STORED = "_stored"
 
 
 def as_merge_rows(deliveries: DataFrame, key: str, first_wins: Sequence[str], last_wins: Sequence[str],
@@ -41,8 +43,11 @@ def keyed_merge(rows: DataFrame, key: str, first_wins: Sequence[str], last_wins:
     # (rows equal in position are copies), so every column comes from the same row either way, and
     # a job that needs only some columns lets the optimizer drop the others from the scan and the
     # shuffle (a struct's unused fields would travel along).
-    aggs = [F.min_by(c, F.col(FIRST_SEQ)).alias(c) for c in first_wins]
-    aggs += [F.max_by(c, F.col(LAST_SEQ)).alias(c) for c in last_wins]
+    first, last = F.col(FIRST_SEQ), F.col(LAST_SEQ)
+    if STORED in rows.columns:
+        first, last = F.struct(first, ~F.col(STORED)), F.struct(last, F.col(STORED))
+    aggs = [F.min_by(c, first).alias(c) for c in first_wins]
+    aggs += [F.max_by(c, last).alias(c) for c in last_wins]
     aggs += [F.min(FIRST_SEQ).alias(FIRST_SEQ), F.max(LAST_SEQ).alias(LAST_SEQ)]
     return rows.groupBy(key).agg(*aggs)
 
@@ -58,7 +63,8 @@ def upsert(stored: DataFrame | None, deliveries: DataFrame, key: str, first_wins
     incoming = as_merge_rows(deliveries, key, first_wins, last_wins)
     rows = incoming
     if stored is not None:
-        rows = stored.select(key, *first_wins, *last_wins, FIRST_SEQ, LAST_SEQ).unionByName(incoming)
+        rows = stored.select(key, *first_wins, *last_wins, FIRST_SEQ, LAST_SEQ, F.lit(True).alias(STORED)).unionByName(
+            incoming.withColumn(STORED, F.lit(False)))
     merged = keyed_merge(rows, key, first_wins, last_wins)
     ordered = list(columns) if columns else [key, *first_wins, *last_wins]
     return merged.select(*ordered, FIRST_SEQ, LAST_SEQ)

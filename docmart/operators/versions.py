@@ -1,7 +1,6 @@
 """Delivery-history operators: each delivery with the previous (or next) delivery of its key.
 
-Arrival order is ``_seq``, and ``_seq`` grows with ``_extracted_at``, so the extract hour is a
-valid chunk for the prefix scan. The previous position of every delivery is a running maximum of
+Arrival order is ``_seq`` alone, so stretches of it are the chunks of the prefix scan. The previous position of every delivery is a running maximum of
 ``_seq`` (exclusive), and its values are then fetched by an equi-join on (key, position), which
 has no hot key even when one business key holds a large share of the deliveries.
 """
@@ -18,6 +17,7 @@ from docmart.session import materialize
 
 SEQ = "_seq"
 EXTRACTED_AT = "_extracted_at"
+CHUNK = 1_000_000
 
 
 def with_previous(deliveries: DataFrame, key: str, columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
@@ -27,7 +27,7 @@ def with_previous(deliveries: DataFrame, key: str, columns: Sequence[str], prefi
     gets NULLs.
     """
     deliveries = materialize(deliveries)
-    chunk = F.date_trunc("hour", EXTRACTED_AT)
+    chunk = F.floor(F.col(SEQ) / CHUNK)
     positioned = prefix_max(deliveries, [key], [SEQ], F.col(SEQ), chunk, "prev_seq", include_current=False)
     previous = deliveries.select(
         F.col(key).alias("_pkey"), F.col(SEQ).alias("_pseq"), *[F.col(c).alias(f"{prefix}{c}") for c in columns]

@@ -11,11 +11,12 @@ Repairs come after the drop, so an imputed start never decides which rows are st
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.plans.load import open_warehouse
+from docmart.plans.load import open_warehouse, stored_schema
 from docmart.schemas import TRANSFORM_LOG_SCHEMA
 from docmart.session import materialize
 from docmart.sources.documents import distinct_deliveries, read_documents
@@ -84,16 +85,19 @@ def log_rows(spark: SparkSession, previous_log: DataFrame | None, counts: list[t
     return spark.createDataFrame(rows, TRANSFORM_LOG_SCHEMA)
 
 
-def publish_cleaned(wh: Warehouse, cleaned: dict[str, DataFrame], executed_at: dt.datetime | None = None) -> DataFrame:
+def publish_cleaned(wh: Warehouse, cleaned: dict[str, DataFrame], executed_at: dt.datetime | None = None,
+                    stored_as: Mapping[str, str] | None = None) -> DataFrame:
     """Stage cleaned tables, count them, stage the extended log, then publish all at once.
 
-    ``cleaned`` is ordered: its order is the order of the audit rows. Returns the new audit rows.
+    ``cleaned`` is ordered: its order is the order of the audit rows, which carry its names. A name
+    in ``stored_as`` is published under another one. Returns the new audit rows.
     A failure anywhere publishes nothing and logs nothing.
     """
     spark = wh.spark
     executed_at = executed_at or run_time()
-    staged = wh.stage(cleaned)
-    counts = [(name, spark.read.parquet(path).count()) for name, path in staged.items()]
+    names = {name: (stored_as or {}).get(name, name) for name in cleaned}
+    staged = wh.stage({names[name]: rows for name, rows in cleaned.items()})
+    counts = [(name, spark.read.parquet(staged[names[name]]).count()) for name in cleaned]
     previous = wh.read("transform_log", TRANSFORM_LOG_SCHEMA)
     new_rows = log_rows(spark, previous, counts, executed_at)
     staged.update(wh.stage({"transform_log": previous.unionByName(new_rows).coalesce(1)}))
@@ -117,10 +121,23 @@ def dedup_recommendations(spark: SparkSession, source_dir: str, warehouse_root:
 
 
 def clean_tables(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Clean sessions, deduplicate recommendations, append one audit row per table; returns the rows."""
+    """Clean sessions, deduplicate recommendations, append one audit row per table; returns the rows.
+
+    The cleaned deliveries are unmerged, so they get tables of their own and the merged tables stay."""
     wh = open_warehouse(spark, warehouse_root)
     cleaned = {
         "user_sessions": clean_session_rows(read_documents(spark, source_dir, "session_docs")),
         "user_recommendations": dedup_recommendation_rows(read_documents(spark, source_dir, "recommendation_docs")),
     }
-    return publish_cleaned(wh, cleaned)
+    return publish_cleaned(wh, cleaned, stored_as={
+        "user_sessions": "cleaned_sessions", "user_recommendations": "deduplicated_recommendations"})
+
+
+def clean_stored_tables(wh: Warehouse) -> DataFrame:
+    """Repair the merged sessions in place of the stored ones and log both tables; returns the audit
+    rows. Merged tables have unique keys, so there is nothing stale to drop. Merge positions are
+    kept, so loading goes on from the repaired rows."""
+    return publish_cleaned(wh, {
+        "user_sessions": repair_sessions(wh.read("user_sessions", stored_schema("user_sessions"))),
+        "user_recommendations": wh.read("user_recommendations", stored_schema("user_recommendations")),
+    })

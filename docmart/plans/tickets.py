@@ -92,8 +92,12 @@ def ticket_backlog_daily(spark: SparkSession, source_dir: str, first_day: dt.dat
     last_day = first_day + dt.timedelta(days=days - 1)
     # The first report day whose cut-off (day + 1 at 00:00) is at or after the delivery.
     becomes = F.to_date(F.col("_extracted_at") - F.expr("INTERVAL 1 MICROSECOND"))
-    per_day = d.groupBy("ticket_id", becomes.alias("day")).agg(F.max_by("status", "_seq").alias("status"))
+    per_day = d.groupBy("ticket_id", becomes.alias("day")).agg(F.max(F.struct("_seq", "status")).alias("last"))
+    # A version that arrives late keeps its place in the order: the state of a day is that of the
+    # largest position so far.
     w = Window.partitionBy("ticket_id").orderBy("day")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    per_day = per_day.select("ticket_id", "day", F.max("last").over(so_far)["status"].alias("status"))
     spans = per_day.select(
         "ticket_id",
         F.greatest(F.col("day"), F.lit(first_day)).alias("from_day"),

@@ -51,7 +51,7 @@ def export_tables(spark: SparkSession, frames: Mapping[str, DataFrame], url: str
     for name, df in frames.items():
         staging = f"{name}__load_{run}"
         out = df.drop(FIRST_SEQ, LAST_SEQ) if FIRST_SEQ in df.columns else df
-        out.coalesce(num_partitions).write.jdbc(url, staging, mode="errorifexists", properties=props)
+        out.repartition(num_partitions).write.jdbc(url, staging, mode="errorifexists", properties=props)
         counts.append((name, spark.read.jdbc(url, staging, properties=props).count()))
         key = ENTITY_BY_TABLE[name].key if name in ENTITY_BY_TABLE else None
         swaps += [f"DROP TABLE IF EXISTS {name}", f"ALTER TABLE {staging} RENAME TO {name}"]

@@ -23,11 +23,13 @@ from pyspark.sql import types as T
 from docmart.functions.columns import is_open_status
 from docmart.operators.merge import FIRST_SEQ, LAST_SEQ, upsert
 from docmart.operators.validate import assert_valid_keys
-from docmart.plans.load import load_batches, merge_into_warehouse, open_warehouse, row_counts
+from docmart.plans.load import create_tables_if_absent, load_batches, merge_into_warehouse, open_warehouse, row_counts
 from docmart.schemas import DOC_SCHEMAS, ENTITIES, ENTITY_BY_DOCS, SESSIONS, TICKETS
-from docmart.session import new_run_dir, prepare_session
+from docmart.session import materialize, new_run_dir, prepare_session
 from docmart.sources.warehouse import Warehouse
 
+OPEN_TICKETS_SCHEMA = T.StructType([T.StructField("issue_type", T.StringType()),
+                                    T.StructField("open_tickets", T.LongType())])
 EVENT_COLUMNS = ["_id", "_seq", "_extracted_at", "event_id", "timestamp", "event_type", "details"]
 
 
@@ -92,11 +94,12 @@ def incremental_load(spark: SparkSession, landing: Mapping[str, str], root: str
     """
     root = _streaming_root(spark, root, "incremental")
     wh = open_warehouse(spark, f"{root}/warehouse")
+    create_tables_if_absent(wh, [e.table for e in ENTITIES])
     for e in ENTITIES:
         if e.docs_table in landing:
             merge_stream(spark, landing[e.docs_table], e.docs_table, wh, f"{root}/checkpoints/{e.table}",
                          files_per_batch)
-    return row_counts(wh, [e.table for e in ENTITIES if e.table in wh.tables()])
+    return row_counts(wh, [e.table for e in ENTITIES])
 
 
 def streaming_session_merge(spark: SparkSession, landing_dir: str, root: str | None = None,
@@ -104,6 +107,7 @@ def streaming_session_merge(spark: SparkSession, landing_dir: str, root: str | N
     """Merge landed session batches into user_sessions; returns the table after the last batch."""
     root = _streaming_root(spark, root, "session-stream")
     wh = open_warehouse(spark, f"{root}/warehouse")
+    create_tables_if_absent(wh, [SESSIONS.table])
     merge_stream(spark, landing_dir, SESSIONS.docs_table, wh, f"{root}/checkpoints/user_sessions", files_per_batch)
     return wh.read(SESSIONS.table).drop(FIRST_SEQ, LAST_SEQ)
 
@@ -130,24 +134,36 @@ def streaming_open_tickets(spark: SparkSession, landing_dir: str, root: str | No
 
     run_until_caught_up(read_extract_stream(spark, landing_dir, TICKETS.docs_table, files_per_batch),
                         f"{root}/checkpoints/support_tickets", merge_batch)
-    return wh.read("open_tickets_by_issue")
+    return wh.read("open_tickets_by_issue", OPEN_TICKETS_SCHEMA)
 
 
 def streaming_event_dedup(spark: SparkSession, landing_dir: str, root: str | None = None,
                           files_per_batch: int = 1) -> DataFrame:
-    """Pass each event delivery on once, appending to an output table (exactly-once file sink).
+    """Pass each event delivery on once, however late it lands.
 
-    Copies of a delivery share ``_extracted_at``, so the dedup state is keyed by (``_seq``,
-    ``_extracted_at``) and can be dropped two extract hours later; extracts land in order, so the
-    margin never drops a delivery.
+    Copies of a delivery share ``_seq`` and ``_extracted_at``, so a batch is compared only with the
+    earlier output of its own extract hours. Each batch is one published table named for it: a
+    replayed batch takes its own place again.
     """
     root = _streaming_root(spark, root, "event-dedup")
-    out = f"{root}/events_once"
-    stream = (read_extract_stream(spark, landing_dir, "event_docs", files_per_batch)
-              .withWatermark("_extracted_at", "2 hours")
-              .dropDuplicates(["_seq", "_extracted_at"]))
-    run_until_caught_up(stream, f"{root}/checkpoints/events_once", sink={"format": "parquet", "path": out})
-    return spark.read.schema(DOC_SCHEMAS["event_docs"]).parquet(out).select(*EVENT_COLUMNS)
+    wh = Warehouse(spark, f"{root}/events_once")
+    schema = DOC_SCHEMAS["event_docs"]
+
+    def pass_once(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch_{batch_id}"
+        rows = materialize(batch.dropDuplicates(["_seq"]))
+        first, last = rows.agg(F.min("_extracted_at"), F.max("_extracted_at")).first()
+        earlier = [path for table, path in wh.tables().items() if table != name]
+        if earlier and first:
+            seen = spark.read.schema(schema).parquet(*earlier).where(F.col("_extracted_at").between(first, last))
+            rows = rows.join(seen.select("_seq"), "_seq", "left_anti")
+        wh.publish({name: rows})
+
+    run_until_caught_up(read_extract_stream(spark, landing_dir, "event_docs", files_per_batch),
+                        f"{root}/checkpoints/events_once", pass_once)
+    paths = list(wh.tables().values())
+    out = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return out.select(*EVENT_COLUMNS)
 
 
 def streaming_flagged_reviews(spark: SparkSession, landing_dir: str, root: str | None = None,
