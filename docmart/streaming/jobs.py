@@ -1,9 +1,8 @@
 """Structured Streaming forms of the load and of live counters over the document exports.
 
-Input: a landing folder per export into which the extractor drops Parquet files, each holding
-whole extract hours (one hour, or a day of hours), in extract order. Each stream reads it with the
-export's schema and a fixed number of files per micro-batch, so every batch is made of whole
-extract hours and batches follow ``_extracted_at``.
+Input: a landing folder per export into which the extractor drops Parquet files. Each stream reads
+it with the export's schema and a fixed number of files per micro-batch; results don't depend on
+how extract hours are split into files or in which order those land.
 
 Merging streams use ``foreachBatch`` with the same keyed merge as the batch load. The merge is
 idempotent and order-insensitive over ``_seq``, so the at-least-once replay of a batch after a
@@ -13,10 +12,9 @@ batch result. No stream has a lateness cut-off except the one whose purpose is t
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,15 +135,15 @@ def streaming_open_tickets(spark: SparkSession, landing_dir: str, root: str | No
     return wh.read("open_tickets_by_issue", OPEN_TICKETS_SCHEMA)
 
 
-def streaming_event_dedup(spark: SparkSession, landing_dir: str, root: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Pass each event delivery on once, however late it lands.
+def pass_events_once(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int,
+                     derive: Callable[[DataFrame], DataFrame] | None = None) -> Warehouse:
+    """Publish each event delivery once, however late it lands and however its hour is split into files.
 
     Copies of a delivery share ``_seq`` and ``_extracted_at``, so a batch is compared only with the
     earlier output of its own extract hours. Each batch is one published table named for it: a
-    replayed batch takes its own place again.
+    replayed batch takes its own place again. ``derive`` gives a second table for each batch, made
+    from its new rows and published with them.
     """
-    root = _streaming_root(spark, root, "event-dedup")
     wh = Warehouse(spark, f"{root}/events_once")
     schema = DOC_SCHEMAS["event_docs"]
 
@@ -153,17 +151,31 @@ def streaming_event_dedup(spark: SparkSession, landing_dir: str, root: str | Non
         name = f"batch_{batch_id}"
         rows = materialize(batch.dropDuplicates(["_seq"]))
         first, last = rows.agg(F.min("_extracted_at"), F.max("_extracted_at")).first()
-        earlier = [path for table, path in wh.tables().items() if table != name]
+        earlier = _paths(wh, "batch_", skip=name)
         if earlier and first:
             seen = spark.read.schema(schema).parquet(*earlier).where(F.col("_extracted_at").between(first, last))
-            rows = rows.join(seen.select("_seq"), "_seq", "left_anti")
-        wh.publish({name: rows})
+            rows = materialize(rows.join(seen.select("_seq"), "_seq", "left_anti"))
+        wh.publish({name: rows} | ({f"derived_{batch_id}": derive(rows)} if derive else {}))
 
     run_until_caught_up(read_extract_stream(spark, landing_dir, "event_docs", files_per_batch),
                         f"{root}/checkpoints/events_once", pass_once)
-    paths = list(wh.tables().values())
-    out = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return out.select(*EVENT_COLUMNS)
+    return wh
+
+
+def _paths(wh: Warehouse, prefix: str, skip: str = "") -> list[str]:
+    return [path for table, path in wh.tables().items() if table.startswith(prefix) and table != skip]
+
+
+def _read_all(wh: Warehouse, prefix: str, schema: T.StructType) -> DataFrame:
+    paths = _paths(wh, prefix)
+    return wh.spark.read.schema(schema).parquet(*paths) if paths else wh.spark.createDataFrame([], schema)
+
+
+def streaming_event_dedup(spark: SparkSession, landing_dir: str, root: str | None = None,
+                          files_per_batch: int = 1) -> DataFrame:
+    """Every event delivery that has landed, once."""
+    wh = pass_events_once(spark, landing_dir, _streaming_root(spark, root, "event-dedup"), files_per_batch)
+    return _read_all(wh, "batch_", DOC_SCHEMAS["event_docs"]).select(*EVENT_COLUMNS)
 
 
 def streaming_flagged_reviews(spark: SparkSession, landing_dir: str, root: str | None = None,
@@ -193,63 +205,39 @@ def streaming_flagged_reviews(spark: SparkSession, landing_dir: str, root: str |
     return flags.groupBy(F.col("_extracted_at").alias("extracted_at")).agg(F.count(F.lit(1)).alias("newly_flagged"))
 
 
-def hourly_watermarks(hour_max: list[tuple], carried, delay) -> list[tuple]:
-    """Watermark before each extract hour of a batch, as if every hour were its own micro-batch:
-    the largest event time of all earlier hours minus ``delay`` (None before the first event)."""
-    out = []
-    running = carried
-    for hour, mx in sorted(hour_max, key=lambda r: r[0]):
-        out.append((hour, None if running is None else running - delay))
-        if mx is not None and (running is None or mx > running):
-            running = mx
-    return out
+def count_by_extract_hour(events: DataFrame) -> DataFrame:
+    """Events per extract hour, one-hour window and type, with the latest event time of each group."""
+    return events.where(F.col("timestamp").isNotNull()).groupBy(
+        "_extracted_at", F.date_trunc("hour", "timestamp").alias("window_start"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.max("timestamp").alias("latest"))
+
+
+def drop_late_windows(counts: DataFrame, watermark_hours: int) -> DataFrame:
+    """(window_start, event_type, events) from counts per extract hour, without the events that came
+    after the watermark had passed their window.
+
+    The watermark of an extract hour is the largest event time of all earlier ones minus
+    ``watermark_hours``. It is a running maximum over one row for each extract hour.
+    """
+    earlier = Window.orderBy("_extracted_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = counts.groupBy("_extracted_at").agg(F.max("latest").alias("latest")).select(
+        "_extracted_at", (F.max("latest").over(earlier) - F.make_interval(hours=F.lit(watermark_hours))).alias("mark"))
+    in_time = F.col("mark").isNull() | (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.col("mark"))
+    return counts.join(marks, "_extracted_at").where(in_time).groupBy("window_start", "event_type").agg(
+        F.sum("events").alias("events"))
 
 
 def streaming_hourly_event_counts(spark: SparkSession, landing_dir: str, root: str | None = None,
                                   watermark_hours: int = 2, files_per_batch: int = 1) -> DataFrame:
     """Event counts per one-hour window and event type, dropping events later than a watermark.
 
-    The watermark is kept per extract hour: before an hour it is the largest event time of all
-    earlier hours minus ``watermark_hours``; an event whose window ends at or before it is dropped.
-    Micro-batches may hold several whole hours; each hour still gets its own watermark, from the
-    carried maximum and the per-hour maxima of the batch (one row per hour, broadcast), so the
-    result does not depend on how many hours a batch holds. Copies of
-    a delivery land in the same hour and are removed within the batch.
-
-    Each batch publishes the updated window counts, the carried maximum and its batch id in one
-    warehouse commit; a replayed batch id is skipped, so counts are exactly once.
+    Each batch publishes the counts of its new deliveries by extract hour, together with the
+    deliveries themselves, so every delivery counts once through restarts and replays. The
+    watermarks apply on reading: the result doesn't depend on how hours are split into files or
+    files into batches.
     """
-    root = _streaming_root(spark, root, "event-counts")
-    wh = open_warehouse(spark, f"{root}/warehouse")
-    delay = dt.timedelta(hours=watermark_hours)
-    progress_schema = "batch_id long, max_event_time timestamp"
-    counts_schema = "window_start timestamp, event_type string, events long"
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        progress = wh.read("event_count_progress")
-        last = progress.first() if progress is not None else None
-        if last is not None and batch_id <= last["batch_id"]:
-            return
-        carried = last["max_event_time"] if last is not None else None
-        rows = batch.where(F.col("timestamp").isNotNull()).dropDuplicates(["_seq"]).persist()
-        hour_max = [tuple(r) for r in rows.groupBy("_extracted_at").agg(F.max("timestamp")).collect()]
-        marks = hourly_watermarks(hour_max, carried, delay)
-        new_max = max([m for _, m in hour_max if m is not None] + ([carried] if carried else []), default=None)
-        marks_df = spark.createDataFrame(marks, "_extracted_at timestamp, _watermark timestamp")
-        window_start = F.date_trunc("hour", "timestamp")
-        window_end = window_start + F.expr("INTERVAL 1 HOUR")
-        kept = rows.join(F.broadcast(marks_df), "_extracted_at").where(
-            F.col("_watermark").isNull() | (window_end > F.col("_watermark")))
-        counts = kept.groupBy(window_start.alias("window_start"), "event_type").agg(F.count(F.lit(1)).alias("events"))
-        stored = wh.read("event_window_counts", T.StructType.fromDDL(counts_schema))
-        merged = stored.unionByName(counts).groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))
-        staged = wh.stage({
-            "event_window_counts": merged,
-            "event_count_progress": spark.createDataFrame([(batch_id, new_max)], progress_schema),
-        })
-        wh.commit(staged)
-        rows.unpersist()
-
-    run_until_caught_up(read_extract_stream(spark, landing_dir, "event_docs", files_per_batch),
-                        f"{root}/checkpoints/window_counts", count_batch)
-    return wh.read("event_window_counts", T.StructType.fromDDL(counts_schema))
+    wh = pass_events_once(spark, landing_dir, _streaming_root(spark, root, "event-counts"), files_per_batch,
+                          count_by_extract_hour)
+    schema = T.StructType.fromDDL(
+        "_extracted_at timestamp, window_start timestamp, event_type string, events long, latest timestamp")
+    return drop_late_windows(_read_all(wh, "derived_", schema), watermark_hours)

@@ -15,7 +15,9 @@ from docmart.plans.load import load_warehouse, open_warehouse
 from docmart.plans.pipeline import clean_warehouse, warehouse_marts
 from docmart.schemas import DOC_SCHEMAS
 from docmart.session import new_run_dir
-from docmart.streaming.jobs import incremental_load, streaming_event_dedup, streaming_open_tickets, streaming_session_merge
+from docmart.streaming.jobs import (
+    incremental_load, streaming_event_dedup, streaming_hourly_event_counts, streaming_open_tickets, streaming_session_merge,
+)
 
 
 def stored(spark, root, table="user_sessions"):
@@ -71,23 +73,38 @@ def test_graphs_without_edges_or_time_to_finish(spark):
         connected_components(path, max_rounds=1)
 
 
-def test_late_and_split_landings_pass_once(spark):
-    landing, root = new_run_dir(spark, "landing"), new_run_dir(spark, "test")
+HOUR = dt.datetime(2024, 1, 2)
+
+
+def land_events(spark, landing, *events):
+    """One more file of events given as (position, extract hour, hour of the event)."""
     schema = DOC_SCHEMAS["event_docs"]
-    hour = dt.datetime(2024, 1, 2)
+    at = lambda h: HOUR + dt.timedelta(hours=h)
+    rows = [{f.name: None for f in schema.fields} | {
+        "_id": str(s), "_seq": s, "_extracted_at": at(h), "event_id": f"e{s}", "timestamp": at(t)} for s, h, t in events]
+    spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema).coalesce(1).write.mode(
+        "append").parquet(landing)
 
-    def land(*events):
-        rows = [{f.name: None for f in schema.fields} | {"_id": str(s), "_seq": s, "_extracted_at": hour + dt.timedelta(
-            hours=h), "event_id": f"e{s}"} for s, h in events]
-        spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema).coalesce(1).write.mode(
-            "append").parquet(landing)
 
-    land((10, 9), (10, 9))
+def test_late_and_split_landings_pass_once(spark):
+    landing, root = new_run_dir(spark, "landing"), new_run_dir(spark, "test")
+    land_events(spark, landing, (10, 9, 8), (10, 9, 8))
     assert streaming_event_dedup(spark, landing, root).count() == 1
-    land((1, 0), (10, 9), (11, 9))
+    land_events(spark, landing, (1, 0, 0), (10, 9, 8), (11, 9, 8))
     assert sorted(r["_seq"] for r in streaming_event_dedup(spark, landing, root).collect()) == [1, 10, 11]
 
 
+def test_hourly_counts_do_not_depend_on_files(spark):
+    # By hour 5 events up to hour 4 are known, so the watermark is 2: window 1 is over, window 2 isn't.
+    landing, root = new_run_dir(spark, "landing"), new_run_dir(spark, "test")
+    land_events(spark, landing, (1, 4, 4), (2, 4, 1))
+    assert streaming_hourly_event_counts(spark, landing, root).count() == 2
+    land_events(spark, landing, (4, 5, 2), (3, 5, 1))
+    land_events(spark, landing, (1, 4, 4), (5, 4, 1), (4, 5, 2))
+    got = streaming_hourly_event_counts(spark, landing, root).collect()
+    assert {((r["window_start"] - HOUR).seconds // 3600, r["events"]) for r in got} == {(4, 1), (1, 2), (2, 1)}
+
+
 def test_streams_over_empty_folders_give_empty_tables(spark):
     empty = {}
     for name in ("session_docs", "ticket_docs", "event_docs"):
@@ -96,4 +113,5 @@ def test_streams_over_empty_folders_give_empty_tables(spark):
     assert streaming_session_merge(spark, empty["session_docs"]).count() == 0
     assert streaming_open_tickets(spark, empty["ticket_docs"]).count() == 0
     assert streaming_event_dedup(spark, empty["event_docs"]).count() == 0
+    assert streaming_hourly_event_counts(spark, empty["event_docs"]).count() == 0
     assert [r["row_count"] for r in incremental_load(spark, empty).collect()] == [0] * 5
