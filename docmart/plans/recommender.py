@@ -4,19 +4,16 @@ Affinities: every (user, product) pair a delivered list contains counts once per
 review adds its rating (1 to 5; other ratings add 1). Implicit-feedback ALS (Spark ML) learns user
 and product factors from those strengths.
 
-Scoring avoids an all-pairs join: the product factors are bounded by the catalogue (their size,
-items x rank x 8 bytes, is checked against ``MAX_BROADCAST_BYTES``) and broadcast once, and each
-task scores its batch of users with one matrix product. Each user gets as many candidates as it has known products plus ``k``, known
-pairs are removed with an anti-join, and the best ``k`` remain: exactly the top ``k`` unseen
-products. Above the size bound the model's own blocked scoring is used instead.
+Scoring uses the model's own blocked top-k search. A user needs as many candidates as it has known
+products plus ``k``, so that ``k`` unseen ones remain once the known are removed. Users are grouped
+by that number, rounded up to a power of two, and each group is searched once: a user with a very
+long history costs the others nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +22,6 @@ from docmart.plans.tables import merged_reviews
 from docmart.session import materialize, new_run_dir
 from docmart.sources.documents import distinct_deliveries, read_documents
 
-# Largest product-factor matrix shipped to every task (each Python worker holds one copy).
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-
 
 def affinities(spark: SparkSession, source_dir: str) -> DataFrame:
     """(user_id, product_id, strength) from list occurrences and reviews."""
@@ -46,30 +40,17 @@ def affinities(spark: SparkSession, source_dir: str) -> DataFrame:
 def dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
     """Consecutive integer ids for the distinct values of one column, in value order.
 
-    The distinct values are range-partitioned and sorted, then numbered with ``zipWithIndex`` (one
-    pass to size the partitions, one to number them), so the ids depend only on the values.
+    The distinct values are range-partitioned and sorted; an id is a value's place in its partition
+    plus the rows of all partitions before it, so the ids depend only on the values.
     """
-    distinct = values.select(column).distinct().orderBy(column)
-    indexed = distinct.rdd.map(lambda r: r[0]).zipWithIndex()
-    return indexed.toDF([column, id_column]).withColumn(id_column, F.col(id_column).cast("int"))
-
-
-def _score_batches(item_ids: np.ndarray, item_matrix: np.ndarray):
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for start in range(0, len(pdf), 128):
-                part = pdf.iloc[start:start + 128]
-                users = np.stack(part["features"].to_numpy()).astype(np.float64)
-                scores = users @ item_matrix.T
-                rows = []
-                for u, want, s in zip(part["uid"].to_numpy(), part["want"].to_numpy(), scores):
-                    want = int(min(want, len(item_ids)))
-                    top = np.argpartition(-s, want - 1)[:want] if want < len(s) else np.arange(len(s))
-                    for i in top:
-                        rows.append((int(u), int(item_ids[i]), float(s[i])))
-                if rows:
-                    yield pd.DataFrame(rows, columns=["uid", "pid", "score"])
-    return score
+    placed = materialize(materialize(values.select(column).distinct().orderBy(column)).select(
+        column, F.monotonically_increasing_id().alias("_at")))
+    part = F.shiftright("_at", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    # One row for each partition, so a single window over them all is small.
+    before = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"))
+    return placed.withColumn("_part", part).join(F.broadcast(before), "_part").select(
+        column, (F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))).cast("int").alias(id_column))
 
 
 def product_recommender(spark: SparkSession, source_dir: str, k: int = 10, rank: int = 16,
@@ -79,25 +60,21 @@ def product_recommender(spark: SparkSession, source_dir: str, k: int = 10, rank:
     users = materialize(dense_ids(strengths, "user_id", "uid"))
     products = materialize(dense_ids(strengths, "product_id", "pid"))
     ratings = materialize(strengths.join(users, "user_id").join(products, "product_id").select("uid", "pid", "strength"))
+    if ratings.isEmpty():
+        return spark.createDataFrame([], "user_id string, rank int, product_id string, score double")
     als = ALS(userCol="uid", itemCol="pid", ratingCol="strength", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, alpha=5.0, seed=7, coldStartStrategy="drop", nonnegative=False)
     model = als.fit(ratings)
     model.save(f"{model_dir or new_run_dir(spark, 'models')}/product_recommender")
 
-    known = ratings.groupBy("uid").agg(F.count(F.lit(1)).alias("known"))
-    want = model.userFactors.withColumnRenamed("id", "uid").join(known, "uid").select(
-        "uid", "features", (F.col("known") + F.lit(k)).alias("want"))
-    n_items = model.itemFactors.count()
-    if n_items * rank * 8 <= MAX_BROADCAST_BYTES:
-        items = model.itemFactors.orderBy("id").collect()
-        item_ids = np.array([r["id"] for r in items], dtype=np.int64)
-        item_matrix = np.array([r["features"] for r in items], dtype=np.float64)
-        candidates = want.mapInPandas(_score_batches(item_ids, item_matrix), "uid int, pid int, score double")
-    else:
-        max_want = int(want.agg(F.max("want")).first()[0])
-        recs = model.recommendForAllUsers(max_want)
-        candidates = recs.select("uid", F.explode("recommendations").alias("r")).select(
-            "uid", F.col("r.pid").alias("pid"), F.col("r.rating").cast("double").alias("score"))
+    # The binary digits of n - 1 are as many as the power of two that reaches n.
+    power = F.length(F.bin(F.count(F.lit(1)) + (k - 1)))
+    users_by_want = materialize(ratings.groupBy("uid").agg(power.alias("power")))
+    powers = [r["power"] for r in users_by_want.select("power").distinct().orderBy("power").collect()]
+    candidates = reduce(DataFrame.unionByName, (
+        model.recommendForUserSubset(users_by_want.where(F.col("power") == p), 1 << p) for p in powers)).select(
+        "uid", F.explode("recommendations").alias("r")).select(
+        "uid", "r.pid", F.col("r.rating").cast("double").alias("score"))
     fresh = candidates.join(ratings.select("uid", "pid"), ["uid", "pid"], "left_anti")
     ranked = fresh.withColumn("rank", F.row_number().over(
         Window.partitionBy("uid").orderBy(F.desc("score"), F.asc("pid"))))
