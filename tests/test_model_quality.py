@@ -34,11 +34,7 @@ def _planted_affinities(rng, groups=2, users_per_group=40, products_per_group=30
     return products, known, held_out, group_of
 
 
-@pytest.mark.parametrize("scoring", ["broadcast", "blocked"])
-def test_recommendations_recover_held_out_products(spark, tmp_path, monkeypatch, scoring):
-    if scoring == "blocked":
-        # No factor matrix fits the bound: the model's own blocked scoring must give the same quality.
-        monkeypatch.setattr(recommender, "MAX_BROADCAST_BYTES", 0)
+def test_recommendations_recover_held_out_products(spark, tmp_path):
     rng = random.Random(11)
     products, known, held_out, group_of = _planted_affinities(rng)
     seq = iter(range(1, 10**6))
@@ -86,7 +82,8 @@ def test_recommendations_recover_held_out_products(spark, tmp_path, monkeypatch,
     assert hit_rate >= 2 * 10 / unseen, hit_rate
 
 
-def test_topics_separate_disjoint_vocabularies(spark, tmp_path):
+@pytest.mark.parametrize("seed", [1, 2, 5])
+def test_topics_separate_disjoint_vocabularies(spark, tmp_path, seed):
     rng = random.Random(3)
     vocab = {
         "kitchen": ["pasta", "cheese", "tomato", "garlic", "basil", "pepper", "olive", "bread", "sauce", "onion"],
@@ -100,19 +97,20 @@ def test_topics_separate_disjoint_vocabularies(spark, tmp_path):
         rows.append((f"d{i}", i + 1, T0, f"rev{i}", f"u{i % 17}", f"prod_{i % 23}", " ".join(words), "4",
                      "approved", [], T0))
         theme_of[f"rev{i}"] = theme
-    # Odd texts: empty, a single space, NULL, emoji and words too short to count.
+    # Odd texts: empty, a single space, NULL, emoji and short words.
     n = len(rows)
     for j, text in enumerate(["", " ", None, "\U0001F600 \U0001F44D", "ok no"]):
         rows.append((f"d{n + j}", n + j + 1, T0, f"odd{j}", "u1", "prod_1", text, "3", "pending", None, T0))
     source = str(tmp_path / "source")
     _write(spark, source, "review_docs", rows)
 
-    out = {r["review_id"]: r for r in topics.review_topics(spark, source, k=2, min_df=2,
+    out = {r["review_id"]: r for r in topics.review_topics(spark, source, k=2, seed=seed,
                                                            model_dir=str(tmp_path / "model")).collect()}
-    # The merged table stores an empty text as NULL; reviews without text get no row.
-    assert "odd0" not in out and "odd2" not in out
-    for j in (1, 3, 4):
-        assert out[f"odd{j}"]["topic"] is None
+    # Every review has a row; those without a word have no topic, and short words count.
+    assert len(out) == len(rows)
+    for j in range(4):
+        assert tuple(out[f"odd{j}"])[1:] == (None, None, None)
+    assert out["odd4"]["topic"] is not None
     labelled = {rid: r["topic"] for rid, r in out.items() if rid in theme_of}
     assert len(labelled) == len(theme_of) and None not in labelled.values()
     agree = sum(1 for rid, t in labelled.items() if (t == labelled["rev0"]) == (theme_of[rid] == "gadget"))

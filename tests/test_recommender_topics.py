@@ -1,11 +1,10 @@
 """Fresh recommendations are exactly the best unseen products under the saved model; topics label
-every review with text."""
+every review."""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import functions as F
 
 from docmart.plans import recommender, topics
 
@@ -44,10 +43,9 @@ def test_recommendations_are_the_best_unseen_products(spark, sf_small, tmp_path)
         assert np.allclose(got, unseen, rtol=0, atol=1e-6)
 
 
-def test_review_topics_label_every_text(spark, sf_medium, tmp_path):
+def test_review_topics_label_every_review(spark, sf_medium, tmp_path):
     rows = topics.review_topics(spark, sf_medium, k=6, model_dir=str(tmp_path)).collect()
-    with_text = topics.merged_reviews(spark, sf_medium).where(F.col("review_text").isNotNull()).count()
-    assert len(rows) == with_text
+    assert len(rows) == topics.merged_reviews(spark, sf_medium).count()
     labelled = [r for r in rows if r["topic"] is not None]
     assert len(labelled) >= 0.9 * len(rows)
     assert {r["topic"] for r in labelled} <= set(range(6))
