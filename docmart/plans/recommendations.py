@@ -156,13 +156,20 @@ def similar_users_minhash(spark: SparkSession, source_dir: str, threshold: float
     sets, so no pair is returned below the threshold and no all-pairs comparison is made.
     """
     r = merged_recommendations(spark, source_dir)
-    sets = materialize(r.select("user_id", product_set(F.col("recommended_products")).alias("items")).where(
+    sets = materialize(r.select("user_id", F.sort_array(product_set(F.col("recommended_products"))).alias("items")).where(
         F.size("items") >= min_items))
-    pairs = candidate_pairs(sets, "user_id", "items", bands, rows)
-    a = sets.select(F.col("user_id").alias("a"), F.col("items").alias("items_a"))
-    b = sets.select(F.col("user_id").alias("b"), F.col("items").alias("items_b"))
-    scored = pairs.join(a, "a").join(b, "b").select(
-        F.col("a").alias("user_a"), F.col("b").alias("user_b"),
-        set_jaccard(F.col("items_a"), F.col("items_b")).alias("est_jaccard"),
-    )
-    return scored.where(F.col("est_jaccard") >= threshold)
+    # Users with equal sets are compared once, through the smallest of them, and paired up at the end.
+    distinct = materialize(sets.groupBy("items").agg(F.min("user_id").alias("set_id")))
+    members = materialize(sets.join(distinct, "items").select("user_id", "set_id"))
+    a = distinct.select(F.col("set_id").alias("a"), F.col("items").alias("items_a"))
+    b = distinct.select(F.col("set_id").alias("b"), F.col("items").alias("items_b"))
+    similar = candidate_pairs(distinct, "set_id", "items", bands, rows).join(a, "a").join(b, "b").select(
+        "a", "b", set_jaccard(F.col("items_a"), F.col("items_b")).alias("est_jaccard")).where(
+        F.col("est_jaccard") >= threshold)
+    left = members.select(F.col("set_id").alias("a"), F.col("user_id").alias("u"))
+    right = members.select(F.col("set_id").alias("b"), F.col("user_id").alias("v"))
+    across = similar.join(left, "a").join(right, "b").select(
+        F.least("u", "v").alias("user_a"), F.greatest("u", "v").alias("user_b"), "est_jaccard")
+    within = left.join(right, F.col("a") == F.col("b")).where(F.col("u") < F.col("v")).select(
+        F.col("u").alias("user_a"), F.col("v").alias("user_b"), F.lit(1.0).alias("est_jaccard"))
+    return across.unionByName(within)

@@ -246,9 +246,13 @@ def heavy_users(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
 
 def clustered_write(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Publish the merged sessions in folders by UTC start date, rows ordered by user within each
-    file, and read the table back from that layout (start_date included)."""
+    file, and read the table back from that layout (start_date included).
+
+    Rows are ranged by date and user before the write, so a date gets a few files, each with its own
+    stretch of users, instead of one from every task."""
     wh = open_warehouse(spark, warehouse_root)
-    table = merged_sessions(spark, source_dir).withColumn("start_date", F.to_date("start_time"))
+    table = merged_sessions(spark, source_dir).withColumn("start_date", F.to_date("start_time")).repartitionByRange(
+        "start_date", "user_id")
     wh.publish({"user_sessions_by_date": table},
                sort_within={"user_sessions_by_date": ["start_date", "user_id"]},
                partition_by={"user_sessions_by_date": ["start_date"]})
@@ -256,7 +260,6 @@ def clustered_write(spark: SparkSession, source_dir: str, warehouse_root: str |
     return wh.read("user_sessions_by_date", schema)
 
 
-
 def session_start_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions by UTC weekday of start (1 = Monday ... 7 = Sunday) and hour of day: sessions,
     distinct users, sessions with a duration and their mean minutes.

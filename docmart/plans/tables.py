@@ -18,7 +18,9 @@ from docmart.schemas import (
     ENTITY_BY_DOCS, EVENTS, MESSAGES, RECOMMENDATIONS, REVIEWS, SESSIONS, STR_ARRAY, TABLE_SCHEMAS,
     TICKETS, Entity,
 )
+from docmart.session import prepare_session
 from docmart.sources.documents import read_documents
+from docmart.sources.warehouse import Warehouse
 
 
 def session_rows(docs: DataFrame) -> DataFrame:
@@ -96,11 +98,16 @@ def merge_deliveries(entity: Entity, docs: DataFrame, stored_native: DataFrame |
 def merged(spark: SparkSession, source_dir: str, entity: Entity, keep_positions: bool = False) -> DataFrame:
     """The table the upsert builds from the whole export, with native lists.
 
-    Rows without a key cannot be stored in a keyed table; the load refuses them, and analytics
+    ``source_dir`` may also be a warehouse folder: its published table is then read as it is, and
+    nothing is merged again. Rows without a key cannot be stored in a keyed table; the load refuses them, and analytics
     over the merged table leave them out.
     """
-    docs = read_documents(spark, source_dir, entity.docs_table).where(F.col(entity.key).isNotNull())
-    out = merge_deliveries(entity, docs)
+    stored = Warehouse(prepare_session(spark), source_dir).read(entity.table)
+    if stored is not None:
+        out = from_storage(entity, stored)
+    else:
+        docs = read_documents(spark, source_dir, entity.docs_table).where(F.col(entity.key).isNotNull())
+        out = merge_deliveries(entity, docs)
     return out if keep_positions else out.drop(FIRST_SEQ, LAST_SEQ)
 
 
