@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.llm.ngram_trie import Level, level_parts, map_levels, quantise, write_levels
-from docmart.session import materialize
 
 #: The end of a text as a token; no word is empty.
 END = b""
@@ -163,7 +162,8 @@ def fit_model(docs: DataFrame, counts: DataFrame, order: int = ORDER, word_share
         return model
     least = ngram_share * total
     frequent = int((model.counts >= least).sum())
-    folder = tempfile.mkdtemp(prefix="ngram-trie-")
+    # Spark's own scratch folder: files there are sent to the executors and go with the session.
+    folder = tempfile.mkdtemp(prefix="ngram-trie-", dir=SparkFiles.getRootDirectory())
     levels: list[dict[str, np.ndarray]] = [{}]
     lower, context_counts = 10 ** model.unigrams(), model.counts
     suffix = np.zeros(0, np.int64)
