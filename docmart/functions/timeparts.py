@@ -14,6 +14,9 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
+TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
 
 def micros_between(start: Column, end: Column) -> Column:
     """Signed microseconds from ``start`` to ``end``; NULL if either is NULL."""
@@ -61,6 +64,12 @@ def whole_days_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("DAY", start, end)
 
 
+def parse_text_time(text: Column) -> Column:
+    """Text 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to six digits, read as UTC; NULL for
+    anything else."""
+    return F.when(text.rlike(TEXT_TIME_PATTERN), F.try_to_timestamp(text, F.lit(TEXT_TIME_FORMAT)))
+
+
 def utc_timestamp(value) -> Column:
     """A timestamp literal read as UTC wall time, whatever the Python process's zone.
 

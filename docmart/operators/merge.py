@@ -7,6 +7,10 @@ key, take the first-arrival columns from the row with the smallest arrival posit
 last-arrival columns from the row with the largest. Where a stored row and a delivery have the
 same position, the delivery was merged before and the stored row stands, repairs included.
 
+The merge is associative, so a load need not touch what is stored: it appends the merged rows of
+its own batch as a further part of the table, and reading merges the parts by the same rule, the
+older part standing where positions are equal.
+
 Each stored row remembers the positions of the deliveries its values came from (``_first_seq``
 and ``_last_seq``). That makes the merge order-insensitive: replaying a delivery already merged,
 or merging a batch that was split in two, gives the same table.
@@ -19,13 +23,15 @@ task holding all its rows. An incoming NULL overwrites: nothing is coalesced.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FIRST_SEQ = "_first_seq"
 LAST_SEQ = "_last_seq"
-STORED = "_stored"
+#: Orders the parts of a table by age, oldest first.
+PART = "_part"
 
 
 def as_merge_rows(deliveries: DataFrame, key: str, first_wins: Sequence[str], last_wins: Sequence[str],
@@ -44,8 +50,8 @@ def keyed_merge(rows: DataFrame, key: str, first_wins: Sequence[str], last_wins:
     # a job that needs only some columns lets the optimizer drop the others from the scan and the
     # shuffle (a struct's unused fields would travel along).
     first, last = F.col(FIRST_SEQ), F.col(LAST_SEQ)
-    if STORED in rows.columns:
-        first, last = F.struct(first, ~F.col(STORED)), F.struct(last, F.col(STORED))
+    if PART in rows.columns:
+        first, last = F.struct(first, F.col(PART)), F.struct(last, -F.col(PART))
     aggs = [F.min_by(c, first).alias(c) for c in first_wins]
     aggs += [F.max_by(c, last).alias(c) for c in last_wins]
     aggs += [F.min(FIRST_SEQ).alias(FIRST_SEQ), F.max(LAST_SEQ).alias(LAST_SEQ)]
@@ -61,10 +67,18 @@ def upsert(stored: DataFrame | None, deliveries: DataFrame, key: str, first_wins
     first-wins, last-wins) followed by the two merge positions.
     """
     incoming = as_merge_rows(deliveries, key, first_wins, last_wins)
-    rows = incoming
     if stored is not None:
-        rows = stored.select(key, *first_wins, *last_wins, FIRST_SEQ, LAST_SEQ, F.lit(True).alias(STORED)).unionByName(
-            incoming.withColumn(STORED, F.lit(False)))
+        return merge_parts([stored, incoming], key, first_wins, last_wins, columns)
+    return merge_parts([incoming], key, first_wins, last_wins, columns)
+
+
+def merge_parts(parts: Sequence[DataFrame], key: str, first_wins: Sequence[str], last_wins: Sequence[str],
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key from parts with merge positions, oldest part first."""
+    needed = [key, *first_wins, *last_wins, FIRST_SEQ, LAST_SEQ]
+    rows = parts[0].select(*needed)
+    if len(parts) > 1:
+        rows = reduce(DataFrame.unionByName, (p.select(*needed, F.lit(i).alias(PART)) for i, p in enumerate(parts)))
     merged = keyed_merge(rows, key, first_wins, last_wins)
     ordered = list(columns) if columns else [key, *first_wins, *last_wins]
     return merged.select(*ordered, FIRST_SEQ, LAST_SEQ)

@@ -1,8 +1,8 @@
 """The hourly load: normalize every collection export and merge it into its keyed table.
 
 Flow per run: read the five exports -> validate keys for all of them in one job (a NULL or
-over-long key refuses the whole load before anything is written) -> merge each export into the
-currently published table -> publish the five new tables at once. A rerun over deliveries already
+over-long key refuses the whole load before anything is written) -> merge each export's deliveries
+-> append them to the five tables at once. Stored rows are neither read nor rewritten. A rerun over deliveries already
 merged produces the same tables; an empty export leaves its table as it was.
 """
 
@@ -18,13 +18,14 @@ from pyspark.sql import types as T
 from docmart.functions.timeparts import utc_timestamp
 from docmart.operators.merge import FIRST_SEQ, LAST_SEQ
 from docmart.operators.validate import assert_valid_keys
-from docmart.plans.tables import from_storage, merge_deliveries, storage_columns, to_storage
+from docmart.plans.tables import merge_deliveries, storage_columns, to_storage
 from docmart.schemas import (
-    ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, SUPPORT_EFFICIENCY_MART_SCHEMA, TABLE_SCHEMAS, TICKETS,
+    ENTITIES, ENTITY_BY_TABLE, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, SHORT_TEXT_LIMIT, SUPPORT_EFFICIENCY_MART_SCHEMA, TABLE_SCHEMAS, TICKETS,
     TRANSFORM_LOG_SCHEMA, USER_ACTIVITY_MART_SCHEMA, Entity,
 )
-from docmart.session import new_run_dir
-from docmart.sources.documents import read_present_documents
+from docmart.session import materialize, new_run_dir
+from docmart.sources.documents import read_export_lines, read_present_documents
+from docmart.sources.staged import classify_lines, document_fields
 from docmart.sources.warehouse import Warehouse
 
 
@@ -39,27 +40,16 @@ def open_warehouse(spark: SparkSession, warehouse_root: str | None) -> Warehouse
     return Warehouse(spark, warehouse_root or new_run_dir(spark, "warehouse"))
 
 
-def merge_into_warehouse(wh: Warehouse, batches: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Merge raw deliveries per table into the published tables; returns the new stored frames.
-
-    ``batches`` maps table name -> raw document rows. Nothing is written here.
-    """
-    frames = {}
-    for entity in ENTITIES:
-        if entity.table not in batches:
-            continue
-        stored = wh.read(entity.table, stored_schema(entity.table))
-        merged = merge_deliveries(entity, batches[entity.table], from_storage(entity, stored))
-        frames[entity.table] = to_storage(entity, merged)
-    return frames
+def merged_batches(batches: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """One stored row for each key of each batch; ``batches`` maps table name -> raw document rows."""
+    return {t: to_storage(ENTITY_BY_TABLE[t], merge_deliveries(ENTITY_BY_TABLE[t], rows)) for t, rows in batches.items()}
 
 
 def load_batches(wh: Warehouse, batches: dict[str, DataFrame], validated: bool = False) -> None:
-    """Validate (unless the caller just did), merge and publish one batch per table, all or nothing."""
+    """Validate (unless the caller just did), merge and append one batch per table, all or nothing."""
     if not validated:
-        by_table = {e.table: e for e in ENTITIES}
-        assert_valid_keys({t: (df, by_table[t].key) for t, df in batches.items()})
-    wh.publish(merge_into_warehouse(wh, batches))
+        assert_valid_keys({t: (df, ENTITY_BY_TABLE[t].key) for t, df in batches.items()})
+    wh.publish(merged_batches(batches), append=True)
 
 
 def read_exports(spark: SparkSession, source_dir: str, entities: Sequence[Entity] = ENTITIES) -> dict[str, DataFrame]:
@@ -100,7 +90,6 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | N
     wh = open_warehouse(spark, warehouse_root)
     exports = read_exports(spark, source_dir)
     assert_valid_keys({e.table: (exports[e.table], e.key) for e in ENTITIES})
-    create_tables_if_absent(wh, [e.table for e in ENTITIES])
     load_batches(wh, exports, validated=True)
     return row_counts(wh, [e.table for e in ENTITIES])
 
@@ -136,3 +125,34 @@ def upsert_recommendations(spark: SparkSession, source_dir: str, warehouse_root:
 def upsert_moderation(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Reviews by review_id: content and integer rating from the first arrival, status and flags from the last."""
     return upsert_collection(spark, source_dir, REVIEWS, warehouse_root)
+
+
+def stored_records(wh: Warehouse, entity: Entity) -> DataFrame:
+    """(table_name, key_value, record): each stored row as one JSON object of all columns, with JSON
+    columns as JSON values and times as UTC text to the microsecond."""
+    def member(field: T.StructField):
+        if field.name in entity.json_columns:
+            return F.parse_json(field.name).alias(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            return F.date_format(field.name, "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(field.name)
+        return F.col(field.name)
+
+    record = F.to_json(F.struct(*map(member, TABLE_SCHEMAS[entity.table].fields)), {"ignoreNullFields": "false"})
+    return wh.read(entity.table).select(F.lit(entity.table).alias("table_name"), F.col(entity.key).alias("key_value"),
+                                        record.alias("record"))
+
+
+def load_staged_lines(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load the warehouse from staged JSON lines: valid documents are merged in line order, the others
+    go to the table ``quarantine`` with a reason. All tables are published together. Returns every
+    stored row as a JSON record."""
+    wh = open_warehouse(spark, warehouse_root)
+    too_long = F.when(F.char_length("doc_key") > SHORT_TEXT_LIMIT, "long_key")
+    lines = materialize(classify_lines(read_export_lines(spark, source_dir)).withColumn(
+        "reason", F.coalesce("reason", too_long)))
+    accepted = lines.where("reason is null")
+    frames = merged_batches({e.table: document_fields(accepted.where(F.col("collection") == e.collection), e.collection)
+                             for e in ENTITIES})
+    rejected = lines.where("reason is not null").select("line_no", "collection", "reason", "body")
+    wh.commit(wh.stage({**frames, "quarantine": rejected}), append=list(frames))
+    return reduce(DataFrame.unionByName, (stored_records(wh, e) for e in ENTITIES))

@@ -8,21 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.functions.columns import is_open_status
-from docmart.functions.timeparts import hours_between, minutes_between
+from docmart.functions.timeparts import hours_between, minutes_between, parse_text_time
+from docmart.operators.scans import prefix_max
 from docmart.operators.versions import with_previous
-from docmart.plans.tables import merged_tickets
+from docmart.plans.tables import merged_sessions, merged_tickets
+from docmart.session import materialize
 from docmart.sources.documents import distinct_deliveries, read_documents
 
-# Message send times: 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to six digits, UTC.
-MESSAGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-
-
-def parse_message_time(text: Column) -> Column:
-    """A message timestamp read as UTC; NULL when the text is NULL or not in the expected shape."""
-    return F.when(text.rlike(MESSAGE_TIME_PATTERN), F.try_to_timestamp(text, F.lit(MESSAGE_TIME_FORMAT)))
-
-
 def ticket_messages_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per message of every merged ticket, with its 1-based position and parsed send time."""
     t = merged_tickets(spark, source_dir)
@@ -31,7 +23,7 @@ def ticket_messages_flat(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("m.sender").alias("sender"),
         F.col("m.message").alias("message"),
-        parse_message_time(F.col("m.timestamp")).alias("sent_at"),
+        parse_text_time(F.col("m.timestamp")).alias("sent_at"),
     )
 
 
@@ -49,8 +41,8 @@ def ticket_first_response(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     out = t.select(
         "ticket_id", "issue_type",
-        parse_message_time(first_user["ts"]).alias("first_user_at"),
-        parse_message_time(first_support["ts"]).alias("first_support_at"),
+        parse_text_time(first_user["ts"]).alias("first_user_at"),
+        parse_text_time(first_support["ts"]).alias("first_support_at"),
     )
     return out.withColumn("response_minutes", minutes_between(F.col("first_user_at"), F.col("first_support_at")))
 
@@ -156,3 +148,28 @@ def message_volume_daily(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("ticket_id").alias("tickets"),
         F.avg(F.char_length("message")).alias("avg_chars"),
     )
+
+
+def session_before_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per merged ticket: the user's last session that started at or before it, the page that session
+    ended on and the minutes between; NULL where there is none. It shows what leads to support contacts.
+
+    Sessions and tickets go on one timeline per user, cut into hours, and a running maximum over it
+    carries each session to the tickets after it, so a user with very many sessions uses many tasks.
+    """
+    page = F.try_element_at("pages_visited", F.lit(-1))
+    sessions = merged_sessions(spark, source_dir).where("user_id is not null and start_time is not null").select(
+        "user_id", F.col("start_time").alias("at"), F.lit(0).alias("kind"),
+        F.struct("start_time", "session_id", page.alias("last_page")).alias("session"))
+    tickets = merged_tickets(spark, source_dir).select(
+        "user_id", F.col("created_at").alias("at"), F.lit(1).alias("kind"), "ticket_id", "issue_type")
+    # Tickets without a user or a time find no session; they need no place on a timeline.
+    placed = F.col("user_id").isNotNull() & F.col("at").isNotNull()
+    tickets = materialize(tickets)
+    timeline = sessions.unionByName(tickets.where(placed), allowMissingColumns=True)
+    found = prefix_max(timeline, ["user_id"], ["at", "kind"], F.col("session"), F.date_trunc("hour", "at"), "last")
+    answered = found.where("kind = 1").select("ticket_id", "issue_type", "at", "last")
+    rest = tickets.where(~placed).select("ticket_id", "issue_type", "at")
+    return answered.unionByName(rest, allowMissingColumns=True).select(
+        "ticket_id", "issue_type", F.col("last.session_id").alias("session_id"), F.col("last.last_page").alias("last_page"),
+        minutes_between(F.col("last.start_time"), F.col("at")).alias("minutes_before"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.operators.merge import FIRST_SEQ, LAST_SEQ
-from docmart.plans.load import merge_into_warehouse, open_warehouse, read_exports
+from docmart.plans.load import load_batches, open_warehouse, read_exports
 from docmart.schemas import ENTITIES, ENTITY_BY_TABLE
 from docmart.session import prepare_session
 
@@ -63,8 +63,7 @@ def export_tables(spark: SparkSession, frames: Mapping[str, DataFrame], url: str
 
 def jdbc_export(spark: SparkSession, source_dir: str, url: str, properties: Mapping[str, str] | None = None,
                 warehouse_root: str | None = None) -> DataFrame:
-    """Merge the five exports as the hourly load does, then copy the tables into the database."""
+    """Load the five exports as the hourly load does, then copy the tables into the database."""
     wh = open_warehouse(spark, warehouse_root)
-    frames = merge_into_warehouse(wh, read_exports(spark, source_dir))
-    ordered = {e.table: frames[e.table].select([F.col(c) for c in frames[e.table].columns]) for e in ENTITIES}
-    return export_tables(spark, ordered, url, properties)
+    load_batches(wh, read_exports(spark, source_dir))
+    return export_tables(spark, {e.table: wh.read(e.table) for e in ENTITIES}, url, properties)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from docmart.functions.columns import is_open_status
 from docmart.operators.merge import FIRST_SEQ, LAST_SEQ, upsert
 from docmart.operators.validate import assert_valid_keys
-from docmart.plans.load import create_tables_if_absent, load_batches, merge_into_warehouse, open_warehouse, row_counts
+from docmart.plans.load import create_tables_if_absent, load_batches, merged_batches, open_warehouse, row_counts
 from docmart.schemas import DOC_SCHEMAS, ENTITIES, ENTITY_BY_DOCS, SESSIONS, TICKETS
 from docmart.session import materialize, new_run_dir, prepare_session
 from docmart.sources.warehouse import Warehouse
@@ -92,11 +92,11 @@ def incremental_load(spark: SparkSession, landing: Mapping[str, str], root: str
     """
     root = _streaming_root(spark, root, "incremental")
     wh = open_warehouse(spark, f"{root}/warehouse")
-    create_tables_if_absent(wh, [e.table for e in ENTITIES])
     for e in ENTITIES:
         if e.docs_table in landing:
             merge_stream(spark, landing[e.docs_table], e.docs_table, wh, f"{root}/checkpoints/{e.table}",
                          files_per_batch)
+    create_tables_if_absent(wh, [e.table for e in ENTITIES])
     return row_counts(wh, [e.table for e in ENTITIES])
 
 
@@ -105,8 +105,8 @@ def streaming_session_merge(spark: SparkSession, landing_dir: str, root: str | N
     """Merge landed session batches into user_sessions; returns the table after the last batch."""
     root = _streaming_root(spark, root, "session-stream")
     wh = open_warehouse(spark, f"{root}/warehouse")
-    create_tables_if_absent(wh, [SESSIONS.table])
     merge_stream(spark, landing_dir, SESSIONS.docs_table, wh, f"{root}/checkpoints/user_sessions", files_per_batch)
+    create_tables_if_absent(wh, [SESSIONS.table])
     return wh.read(SESSIONS.table).drop(FIRST_SEQ, LAST_SEQ)
 
 
@@ -125,10 +125,10 @@ def streaming_open_tickets(spark: SparkSession, landing_dir: str, root: str | No
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         assert_valid_keys({TICKETS.table: (batch, TICKETS.key)})
-        frames = merge_into_warehouse(wh, {TICKETS.table: batch})
-        staged = wh.stage(frames)
-        staged.update(wh.stage({"open_tickets_by_issue": open_ticket_counts(spark.read.parquet(staged[TICKETS.table]))}))
-        wh.commit(staged)
+        staged = wh.stage(merged_batches({TICKETS.table: batch}))
+        tickets = wh.read_parts(TICKETS.table, [*wh.tables().get(TICKETS.table, ()), staged[TICKETS.table]])
+        staged.update(wh.stage({"open_tickets_by_issue": open_ticket_counts(tickets)}))
+        wh.commit(staged, append=[TICKETS.table])
 
     run_until_caught_up(read_extract_stream(spark, landing_dir, TICKETS.docs_table, files_per_batch),
                         f"{root}/checkpoints/support_tickets", merge_batch)
@@ -163,7 +163,7 @@ def pass_events_once(spark: SparkSession, landing_dir: str, root: str, files_per
 
 
 def _paths(wh: Warehouse, prefix: str, skip: str = "") -> list[str]:
-    return [path for table, path in wh.tables().items() if table.startswith(prefix) and table != skip]
+    return [p for table, parts in wh.tables().items() if table.startswith(prefix) and table != skip for p in parts]
 
 
 def _read_all(wh: Warehouse, prefix: str, schema: T.StructType) -> DataFrame:
