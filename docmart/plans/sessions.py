@@ -209,7 +209,9 @@ def peak_concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
         .select(F.col("d").cast("timestamp").alias("t"), F.lit(0).alias("ds"), F.lit(0).alias("de"),
                 F.lit(True).alias("probe"))
     )
-    events = starts.unionByName(ends).unionByName(midnights)
+    # One row per instant, summed before the shuffle: a busy minute doesn't bring all its sessions to one task.
+    events = starts.unionByName(ends).unionByName(midnights).groupBy("t").agg(
+        F.sum("ds").alias("ds"), F.sum("de").alias("de"), F.bool_or("probe").alias("probe"))
     sums = prefix_sums_by_time(events, "t", ["ds", "de"], F.date_trunc("minute", "t"))
     open_now = F.col("ds_upto") - F.col("de_upto")
     return (
