@@ -1,40 +1,41 @@
 """Scoring texts with an n-gram language model counted over the whole corpus.
 
-Every word and n-gram is counted on Spark. The model keeps the words and n-grams that make up at
-least a given share of all tokens, so its size has a bound that doesn't depend on the corpus; the
-rest of the probability goes to shorter contexts by absolute discounting. The kept n-grams form a
-trie (``ngram_trie``) that is shipped to the executors as one file. Words too rare for it are
-scored exactly as well, by a join with the counts of all words.
+Every word and n-gram counts, however rare. The model is a table of trie shards (``ngram_trie``),
+dealt by a hash of the n-grams' contexts and built on the executors; their number grows with the
+corpus, so neither the driver nor any worker holds the whole model. Texts are scored a few
+megabytes at a time: each such chunk asks every shard once for the n-grams it has there, and puts
+the answers together. Probabilities follow by interpolated absolute discounting.
+
+Words and contexts go by 64-bit hashes. A word alone is kept under a context of its own, the
+complement of its hash, which deals single words evenly as well.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import functools
-import os
-import tempfile
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.ngram_trie import Level, level_parts, map_levels, quantise, write_levels
+from docmart.llm.ngram_trie import Level, level_parts, pack_parts, unpack_parts
+from docmart.session import materialize
 
 #: The end of a text as a token; no word is empty.
 END = b""
-WORD_SHARE = 3e-7
-NGRAM_SHARE = 1e-6
 ORDER = 3
 SMOOTHING = 0.1
 DISCOUNT = 0.5
+SHARD_TOKENS = 1_000_000
+CHUNK_BYTES = 4_000_000
 _HELD = 400_000
-_HELD_KEYS = 4_000_000
+_HELD_NGRAMS = 3_000_000
+_PIECE = "shard int, context binary, word binary, count binary"
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -68,124 +69,120 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclasses.dataclass(frozen=True)
 class Model:
-    """A fitted model. ``file`` is the name under which executors find the trie."""
+    """A fitted model. ``tries`` has one row (shard, trie) for each shard that holds anything."""
 
     total: int
     distinct: int
-    words: dict[bytes, int]
-    counts: np.ndarray
-    file: str | None = None
+    order: int
+    shards: int
+    tries: DataFrame
 
     @property
     def norm(self) -> float:
         return self.total + SMOOTHING * (self.distinct + 1)
 
-    def unigrams(self) -> np.ndarray:
-        """log10 probability of each held word by its count alone."""
-        return np.log10((self.counts + SMOOTHING) / self.norm)
-
-    def word_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-        """Ids of all tokens of the texts in one array (-1: not held), where each text begins, and
-        the tokens themselves."""
-        split = [tokens(t.as_py()) for t in texts]
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        get = self.words.get
-        ids = np.fromiter((get(w, -1) for words in split for w in words), np.int64, int(sizes.sum()))
-        return ids, np.concatenate([[0], np.cumsum(sizes)]), split
-
-    def levels(self) -> list[Level]:
-        """The trie's levels on the machine that asks; the first has the words themselves."""
-        return _levels(SparkFiles.get(self.file), len(self.words)) if self.file else [Level({}, len(self.words))]
-
-
-@functools.lru_cache(maxsize=2)
-def _levels(path: str, words: int) -> list[Level]:
-    return [Level(parts, words) for parts in map_levels(path)]
-
-
-def _entries(levels: list[Level], ids: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
-    """For each length, the trie entry of the n-gram that ends at each token (-1: none), within texts."""
-    out = [ids]
-    for level in levels[1:]:
-        context = np.concatenate([[-1], out[-1][:-1]])
-        context[begins[:-1]] = -1
-        out.append(level.find(context, ids))
-    return out
-
-
-def _count_ngrams(docs: DataFrame, model: Model, frequent: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context entry, last word and count of the n-grams one longer than the model's longest that
-    occur ``least`` times or more. Only those whose parts do, too, are counted: among words, the
-    ``frequent`` first."""
-    words = len(model.words)
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def flush() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            held.clear()
-            return pa.record_batch({"key": pa.array(keys), "count": pa.array(counts)})
-
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                ids, begins, _ = model.word_ids(batch["text"][at:at + 1000])
-                ids[ids >= frequent] = -1
-                ends = _entries(model.levels(), ids, begins)[-1]
-                context = np.concatenate([[-1], ends[:-1]])
-                context[begins[:-1]] = -1
-                held.append((context * words + ids)[(context >= 0) & (ends >= 0)])
-                if sum(map(len, held)) > _HELD_KEYS:
-                    yield flush()
-        yield flush()
-
-    found = (docs.select("text").mapInArrow(partial, "key long, count long").groupBy("key")
-             .agg(F.sum("count").alias("count")).where(F.col("count") >= least).toPandas().sort_values("key"))
-    keys = found["key"].to_numpy(np.int64)
-    return keys // words, keys % words, found["count"].to_numpy(np.int64)
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about CHUNK_BYTES of text, or one text if that is longer."""
+    for batch in batches:
+        sizes = np.cumsum([len(t.as_py() or "") for t in batch["text"]])
+        begin = 0
+        while begin < len(batch):
+            before = sizes[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(sizes, before + CHUNK_BYTES, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
 
-def fit_model(docs: DataFrame, counts: DataFrame, order: int = ORDER, word_share: float = WORD_SHARE,
-              ngram_share: float = NGRAM_SHARE) -> Model:
-    """Fit on the texts of ``docs``, whose words ``counts`` has.
 
-    At most 1 / share words or n-grams of each length can reach the share, which bounds what the
-    driver gathers and the executors hold.
-    """
-    spark = docs.sparkSession
+def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of each text; then for each length (rows) and token (columns) the context and last word
+    of the n-gram that ends there, and whether the text has that many words before it."""
+    split = [tokens(t.as_py()) for t in texts]
+    sizes = np.fromiter(map(len, split), np.int64, len(split))
+    digest = xxhash.xxh64_intdigest
+    words = np.fromiter((digest(w, 42) for text in split for w in text), np.uint64, int(sizes.sum()))
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    contexts, context = [~words], np.zeros(len(words), np.uint64)
+    for _ in range(1, order):
+        context = np.roll(context * _MIX + words, 1)
+        contexts.append(context)
+    return sizes, np.stack(contexts), np.tile(words, (order, 1)), place >= np.arange(order)[:, None]
+
+
+def _runs(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts n-grams by context and last word, and where each distinct one begins in it."""
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (context[1:] != context[:-1]) | (word[1:] != word[:-1])
+    return order, np.flatnonzero(new)
+
+
+def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams (context, word, count) of several such lists, sorted."""
+    context, word, count = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order, begins = _runs(context, word)
+    first = order[begins]
+    return context[first], word[first], np.add.reduceat(count[order], begins) if len(begins) else count
+
+
+def _dealt(context: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Each shard that has some of the sorted contexts, and where these lie."""
+    shard = ((context >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    cuts = np.flatnonzero(np.diff(shard)) + 1
+    for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(shard)], strict=True):
+        if end > begin:
+            yield int(shard[begin]), slice(begin, end)
+
+
+def _pieces(ngrams: tuple[np.ndarray, np.ndarray, np.ndarray], shards: int) -> pa.RecordBatch:
+    """Sorted n-grams as one row for each shard."""
+    rows = [(shard, *(x[at].tobytes() for x in ngrams)) for shard, at in _dealt(ngrams[0], shards)]
+    kinds = {"shard": pa.int32(), "context": pa.binary(), "word": pa.binary(), "count": pa.binary()}
+    return pa.record_batch({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def fit_model(docs: DataFrame, counts: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> Model:
+    """Fit on the texts of ``docs``, whose words ``counts`` has. Only two sums reach the driver."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    held = counts.where(F.col("count") >= word_share * total).toPandas().sort_values(
-        ["count", "word"], ascending=[False, True])
-    words = {bytes(w): i for i, w in enumerate(held["word"])}
-    model = Model(total, distinct, words, held["count"].to_numpy(np.float64))
-    if not words:
-        return model
-    least = ngram_share * total
-    frequent = int((model.counts >= least).sum())
-    # Spark's own scratch folder: files there are sent to the executors and go with the session.
-    folder = tempfile.mkdtemp(prefix="ngram-trie-", dir=SparkFiles.getRootDirectory())
-    levels: list[dict[str, np.ndarray]] = [{}]
-    lower, context_counts = 10 ** model.unigrams(), model.counts
-    suffix = np.zeros(0, np.int64)
-    built = Level({}, len(words))
-    for n in range(2, order + 1):
-        context, last, count = _count_ngrams(docs, model, frequent, least)
-        parts = level_parts(len(context_counts), context, last)
-        p = (count - DISCOUNT) / context_counts[context]
-        # The n-gram without its first word: a word, or an entry of the level above.
-        shorter = last if n == 2 else built.find(suffix[context], last)
-        given = np.bincount(context, p, len(context_counts))
-        left = np.bincount(context, lower[shorter], len(context_counts))
-        backoff = np.log10(np.clip(1 - given, 1e-6, 1) / np.clip(1 - left, 1e-6, 1))
-        levels[-1] |= {f"backoff.{k}": v for k, v in quantise(backoff).items()}
-        levels.append(parts | {f"probability.{k}": v for k, v in quantise(np.log10(p)).items()})
-        built = Level(levels[-1], len(words))
-        lower, context_counts, suffix = p, count.astype(np.float64), shorter if n > 2 else last
-        path = os.path.join(folder, f"{uuid.uuid4().hex}.trie")
-        write_levels(path, levels)
-        spark.sparkContext.addFile(path)
-        model = dataclasses.replace(model, file=os.path.basename(path))
-    return model
+    shards = 1 + total // shard_tokens
+
+    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        for chunk in _chunks(batches):
+            _, context, word, whole = _ngrams(chunk["text"], order)
+            whole[0] = False
+            held.append((context[whole], word[whole], np.ones(int(whole.sum()), np.int64)))
+            if sum(len(h[0]) for h in held) > _HELD_NGRAMS:
+                yield _pieces(_summed(held), shards)
+                held.clear()
+        if held:
+            yield _pieces(_summed(held), shards)
+
+    def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            word = batch["word"].to_numpy().view(np.uint64)
+            held.append((~word, word, batch["count"].to_numpy()))
+            if sum(len(h[0]) for h in held) > _HELD_NGRAMS:
+                yield _pieces(_summed(held), shards)
+                held.clear()
+        if held:
+            yield _pieces(_summed(held), shards)
+
+    def build(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in pieces:
+            held += [tuple(np.frombuffer(x.as_py(), kind) for x, kind in zip(row, (np.uint64, np.uint64, np.int64), strict=True))
+                     for row in zip(batch["context"], batch["word"], batch["count"], strict=True)]
+            held = [_summed(held)]
+        yield pa.record_batch({"shard": pa.array([key[0].as_py()], pa.int32()),
+                               "trie": pa.array([pack_parts(level_parts(*held[0]))], pa.binary())})
+
+    pieces = docs.select("text").mapInArrow(count_ngrams, _PIECE).union(
+        counts.select(F.xxhash64("word").alias("word"), "count").mapInArrow(deal_words, _PIECE))
+    tries = materialize(pieces.groupBy("shard").applyInArrow(build, "shard int, trie binary"))
+    return Model(total, distinct, order, shards, tries)
 
 
 def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
@@ -194,71 +191,77 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
 
     A missing text is an empty one, which is an end alone.
     """
-    unigrams = model.unigrams()
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each text with the part of its score that the trie knows, and one for each
-        of its rarer words."""
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
-                ids, begins, split = model.word_ids(rows["text"])
-                base = np.where(ids >= 0, np.append(unigrams, 0.0)[ids], 0.0)
-                full = _model_scores(model, ids, begins, base)
-                known = np.add.reduceat(ids >= 0, begins[:-1], dtype=np.int64)
-                row, hashes, uses = [], [], []
-                rare = np.flatnonzero(ids < 0)
-                owner = np.searchsorted(begins, rare, side="right") - 1
-                for i, uncommon in _grouped(owner.tolist(), (rare - begins[owner]).tolist(), split):
-                    row += [i] * len(uncommon)
-                    hashes += [xxhash.xxh64_intdigest(w, 42) for w in uncommon]
-                    uses += uncommon.values()
-                keys = rows["row"].to_numpy()
-                n, m = len(keys), len(row)
-                row_ids = pa.concat_arrays([rows["doc_id"], pa.nulls(m, pa.int64())])
-                none = np.zeros(m)
-                yield pa.record_batch({
-                    "row": np.concatenate([keys, keys[np.array(row, np.int64)]]), "doc_id": row_ids,
-                    "word": np.concatenate([keys, np.array(hashes, np.uint64).view(np.int64)]),
-                    "uses": np.concatenate([np.zeros(n, np.int64), np.array(uses, np.int64)]),
-                    "n_tokens": np.concatenate([np.diff(begins), none.astype(np.int64)]),
-                    "known": np.concatenate([known, none.astype(np.int64)]),
-                    "base": np.concatenate([np.add.reduceat(base, begins[:-1]), none]),
-                    "model": np.concatenate([np.add.reduceat(full, begins[:-1]), none])})
-
+    order, shards, norm = model.order, model.shards, model.norm
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each chunk one row with its texts, and one for each shard with the n-grams asked of it."""
+        for chunk in _chunks(batches):
+            sizes, context, word, whole = _ngrams(chunk["text"], order)
+            context, word = context[whole], word[whole]
+            by, begins = _runs(context, word)
+            entry = np.empty(len(by), np.uint32)
+            entry[by] = np.repeat(np.arange(len(begins), dtype=np.uint32), np.diff([*begins, len(by)]))
+            # One past the last n-gram stands for those that a text is too short for.
+            places = np.full(whole.shape, len(begins), np.uint32)
+            places[whole] = entry
+            context, word = context[by[begins]], word[by[begins]]
+            name = chunk["row"][0].as_py()
+            asked = [(shard, context[at].tobytes(), word[at].tobytes()) for shard, at in _dealt(context, shards)]
+            n = len(asked)
+            yield pa.record_batch({
+                "chunk": pa.array([name] * (n + 1), pa.int64()),
+                "shard": pa.array([name % shards, *(a[0] for a in asked)], pa.int32()),
+                "ids": pa.array([chunk["doc_id"].to_pylist()] + [None] * n, pa.list_(pa.int64())),
+                "first": pa.array([sizes.tobytes(), *(a[1] for a in asked)], pa.binary()),
+                "second": pa.array([places.tobytes(), *(a[2] for a in asked)], pa.binary())})
+
+    def answer(tries: pa.Table, asked: pa.Table) -> pa.Table:
+        """Puts share and rest in place of contexts and words; rows with texts pass unchanged."""
+        level = Level(unpack_parts(tries["trie"][0].as_py())) if len(tries) else None
+        first, second = [], []
+        for ids, a, b in zip(asked["ids"], asked["first"], asked["second"], strict=True):
+            a, b = a.as_py(), b.as_py()
+            if not ids.is_valid:
+                context, word = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+                share, rest = _shares(level, context, word)
+                a, b = share.tobytes(), rest.tobytes()
+            first.append(a)
+            second.append(b)
+        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], "ids": asked["ids"],
+                         "first": pa.array(first, pa.binary()), "second": pa.array(second, pa.binary())})
+
+    def put_together(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("shard").to_pylist()
+        texts = next(r for r in rows if r["ids"] is not None)
+        answers = [r for r in rows if r["ids"] is None]
+        share = np.append(np.frombuffer(b"".join(r["first"] for r in answers)), 0.0)
+        rest = np.append(np.frombuffer(b"".join(r["second"] for r in answers)), 1.0)
+        sizes = np.frombuffer(texts["first"], np.int64)
+        places = np.frombuffer(texts["second"], np.uint32).reshape(order, -1)
+        seen = share[places[0]]
+        p = (seen + SMOOTHING) / norm
+        base = np.log10(p)
+        for at in places[1:]:
+            p = share[at] + rest[at] * p
+        total = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+        return pa.table({"doc_id": pa.array(texts["ids"], pa.int64()), "n_tokens": sizes,
+                         "n_known": total((seen > 0).astype(np.int64)), "base_score": total(base),
+                         "score": total(np.log10(p))})
+
+    flow = "chunk long, shard int, ids array<long>, first binary, second binary"
     numbered = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
-    parts = numbered.mapInArrow(
-        local, "row long, doc_id long, word long, uses long, n_tokens long, known long, base double, model double")
-    held = float(model.counts.min()) if len(model.counts) else float("inf")
-    rare = counts.where(F.col("count") < held).select(F.xxhash64("word").alias("word"), "count")
-    seen = F.when(F.col("uses") > 0, F.coalesce("count", F.lit(0)))
-    rarely = F.coalesce(F.col("uses") * F.log10((seen + SMOOTHING) / F.lit(model.norm)), F.lit(0.0))
-    return parts.join(rare, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(seen > 0, F.col("uses")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + rarely).alias("base_score"), F.sum(F.col("model") + rarely).alias("score")).drop("row")
-
-
-def _grouped(owner: list[int], place: list[int], split: list[list[bytes]]) -> Iterator[tuple[int, Counter]]:
-    """The tokens at ``place`` in their texts, counted for each text."""
-    begin = 0
-    for end in range(1, len(owner) + 1):
-        if end == len(owner) or owner[end] != owner[begin]:
-            words = split[owner[begin]]
-            yield owner[begin], Counter(words[p] for p in place[begin:end])
-            begin = end
-
-
-def _model_scores(model: Model, ids: np.ndarray, begins: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """log10 probability of each token given those before it; for a word that isn't held, only its
-    contexts' back-off weights."""
-    levels = model.levels()
-    entries = _entries(levels, ids, begins)
-    out = base
-    for shorter, longer, before, found in zip(levels, levels[1:], entries, entries[1:], strict=False):
-        context = np.concatenate([[-1], before[:-1]])
-        context[begins[:-1]] = -1
-        out = out + np.where(context >= 0, shorter.value("backoff", context), 0.0)
-        out[found >= 0] = longer.value("probability", found[found >= 0])
-    return out
+    answers = model.tries.groupBy("shard").cogroup(numbered.mapInArrow(ask, flow).groupBy("shard")).applyInArrow(
+        answer, flow)
+    return answers.groupBy("chunk").applyInArrow(
+        put_together, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+
+
+def _shares(level: Level | None, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each n-gram its discounted share of its context's uses, and the part of these that is left
+    for shorter contexts (all, if the context is new). For a word alone, the share is its count."""
+    if level is None:
+        return np.zeros(len(word)), np.ones(len(word))
+    count, total, successors = level.find(context, word)
+    used = np.maximum(total, 1)
+    share = np.where(context == ~word, count, np.maximum(count - DISCOUNT, 0) / used)
+    return share, np.where(total > 0, DISCOUNT * successors / used, 1.0)

@@ -1,9 +1,9 @@
-"""A compact n-gram trie in one memory-mapped file.
+"""A compact n-gram trie as one block of bytes, read where it lies.
 
-Level n holds the model's n-grams, grouped by their first n-1 words (their context, an entry of
-the level above) and sorted by last word within a group. Where each context's successors begin is
-a monotone sequence, stored in Elias-Fano form (about two bits for each entry); probabilities and
-back-off weights are 8-bit codes of a small table.
+It holds n-grams grouped by context (the words before the last, as one hash) and sorted by last
+word within a group. Where each context's successors begin is a monotone sequence, stored in
+Elias-Fano form (about two bits for each entry); counts are short codes of a table of the counts
+that occur, so they stay exact.
 """
 
 from __future__ import annotations
@@ -33,67 +33,65 @@ def decode_monotone(parts: dict[str, np.ndarray]) -> np.ndarray:
     return (high << low_bits) + low.astype(np.int64)
 
 
-def quantise(values: np.ndarray) -> dict[str, np.ndarray]:
-    """8-bit codes of ``values`` and the table they index: means of 256 equally filled bins."""
-    order = np.argsort(values, kind="stable")
-    bins = np.empty(len(values), dtype=np.int64)
-    bins[order] = np.arange(len(values)) * 256 // max(1, len(values))
-    size = np.bincount(bins, minlength=256)
-    return {"codes": bins.astype(np.uint8), "table": np.bincount(bins, values, 256) / np.maximum(size, 1)}
+def encode_counts(values: np.ndarray) -> dict[str, np.ndarray]:
+    """Codes of ``values``, as short as their variety allows, and the table they index."""
+    table, codes = np.unique(values, return_inverse=True)
+    return {"codes": codes.astype(np.min_scalar_type(max(0, len(table) - 1))), "table": table}
 
 
 class Level:
-    """The n-grams of one length, looked up by context entry and last word."""
-
-    def __init__(self, parts: dict[str, np.ndarray], words: int):
-        self.parts, self.words = parts, words
-        self.successors = np.zeros(0, np.int64)
-        if "last" not in parts:
-            return
-        begins = decode_monotone({k: parts[f"begins.{k}"] for k in ("shape", "low", "upper")})
-        #: Successor lists lie one after another, each shifted by its context, so one sorted array
-        #: answers searches relative to any context.
-        self.successors = np.repeat(np.arange(len(begins) - 1), np.diff(begins)) * words + parts["last"]
-
-    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The entries of (context, word); -1 where either is -1 or the n-gram isn't held."""
-        if not len(self.successors):
-            return np.full(len(word), -1)
-        key = context * self.words + word
-        at = np.minimum(np.searchsorted(self.successors, key), len(self.successors) - 1)
-        return np.where((self.successors[at] == key) & (context >= 0) & (word >= 0), at, -1)
-
-    def value(self, kind: str, entry: np.ndarray) -> np.ndarray:
-        """``probability`` or ``backoff`` (log10) of entries."""
+    """N-grams looked up by context and last word."""
+
+    def __init__(self, parts: dict[str, np.ndarray]):
+        self.parts = parts
+        self.begins = decode_monotone({k: parts[f"begins.{k}"] for k in ("shape", "low", "upper")})
+
+    def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The count of each n-gram, the count of all n-grams of its context, and how many distinct
+        ones these are; 0 for what isn't held."""
+        contexts, last = self.parts["contexts"], self.parts["last"]
+        at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+        held = contexts[at] == context
+        begin, end = self.begins[at], self.begins[at + 1]
+        low, high = begin.copy(), np.where(held, end, begin)
+        # Binary search among the successors of each context, all n-grams at once.
+        while len(going := np.flatnonzero(low < high)):
+            middle = (low[going] + high[going]) // 2
+            less = last[middle] < word[going]
+            low[going[less]] = middle[less] + 1
+            high[going[~less]] = middle[~less]
+        entry = np.minimum(low, len(last) - 1)
+        found = held & (low < end) & (last[entry] == word)
+        return (np.where(found, self._value("count", entry), 0), np.where(held, self._value("total", at), 0),
+                np.where(held, end - begin, 0))
+
+    def _value(self, kind: str, entry: np.ndarray) -> np.ndarray:
         return self.parts[f"{kind}.table"][self.parts[f"{kind}.codes"][entry]]
 
 
-def level_parts(contexts: int, context: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
-    """The structure of a level from its n-grams, sorted by context and last word."""
-    begins = np.searchsorted(context, np.arange(contexts + 1))
-    return {f"begins.{k}": v for k, v in encode_monotone(begins).items()} | {"last": last.astype(np.uint32)}
-
-
-def write_levels(path: str, levels: list[dict[str, np.ndarray]]) -> None:
-    """Store levels in one file: a line that describes the arrays, then the arrays, each aligned."""
-    index, at, blobs = [], 0, []
-    for parts in levels:
-        entry = {}
-        for name, array in parts.items():
-            blob = np.ascontiguousarray(array).tobytes()
-            entry[name] = [at, len(array), array.dtype.str]
-            blobs.append(blob + bytes(-len(blob) % 8))
-            at += len(blobs[-1])
-        index.append(entry)
+def level_parts(context: np.ndarray, last: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
+    """The parts of a trie from distinct n-grams, sorted by context and last word; one at least."""
+    begins = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+    parts = {"contexts": context[begins], "last": last}
+    for name, coded in (("begins", encode_monotone(np.append(begins, len(context)))), ("count", encode_counts(count)),
+                        ("total", encode_counts(np.add.reduceat(count, begins)))):
+        parts |= {f"{name}.{k}": v for k, v in coded.items()}
+    return parts
+
+
+def pack_parts(parts: dict[str, np.ndarray]) -> bytes:
+    """A line that describes the arrays, then the arrays, each aligned."""
+    index, at, blobs = {}, 0, []
+    for name, array in parts.items():
+        blob = np.ascontiguousarray(array).tobytes()
+        index[name] = [at, len(array), array.dtype.str]
+        blobs.append(blob + bytes(-len(blob) % 8))
+        at += len(blobs[-1])
     head = json.dumps(index).encode()
-    with open(path, "wb") as f:
-        f.write(head + b" " * (-(len(head) + 1) % 8) + b"\n" + b"".join(blobs))
+    return head + b" " * (-(len(head) + 1) % 8) + b"\n" + b"".join(blobs)
 
 
-def map_levels(path: str) -> list[dict[str, np.ndarray]]:
-    """The levels of a file as memory-mapped arrays, whose pages all processes of a machine share."""
-    with open(path, "rb") as f:
-        head = f.readline()
-    data = np.memmap(path, dtype=np.uint8, mode="r", offset=0)
-    return [{name: data[len(head) + at:len(head) + at + n * np.dtype(kind).itemsize].view(kind)
-             for name, (at, n, kind) in entry.items()} for entry in json.loads(head)]
+def unpack_parts(data: bytes) -> dict[str, np.ndarray]:
+    """The arrays of ``pack_parts`` as views of its bytes."""
+    head = data.index(b"\n") + 1
+    return {name: np.frombuffer(data, kind, n, head + at) for name, (at, n, kind) in json.loads(data[:head]).items()}

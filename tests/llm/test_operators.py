@@ -155,6 +155,23 @@ def test_language_model_scores(spark, odd, none):
     assert language_model.score(none, counts, model).count() == 0
 
 
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    # Three million tokens, in which "blue cat sings" occurs twice.
+    filler = spark.range(3000).select(F.expr("repeat(concat('w', id, ' x', id % 7, ' '), 500)").alias("text"))
+    train = filler.union(spark.createDataFrame([("blue cat sings",), ("blue cat sings",), ("sings blue cat",)], "text string"))
+    counts = language_model.count_words(train)
+    model = language_model.fit_model(train, counts)
+    asked = spark.createDataFrame([(1, "blue cat sings"), (2, "cat blue sings")], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score(asked, counts, model).collect()}
+    assert got[1].base_score == pytest.approx(got[2].base_score) and got[1].score > got[2].score + 3
+    norm = 3_003_012 + 0.1 * (3000 + 7 + 3 + 1 + 1)
+    single = lambda n: (n + 0.1) / norm
+    cat = 2.5 / 3 + 0.5 / 3 * single(3)
+    sings = 1.5 / 3 + 1 / 3 * (1.5 / 3 + 1 / 3 * single(3))
+    end = 1.5 / 2 + 0.5 / 2 * (1.5 / 3 + 1 / 3 * single(3003))
+    assert model.shards == 4 and got[1].score == pytest.approx(np.log10([single(3), cat, sings, end]).sum())
+
+
 def test_trees_learn_held_out_rows():
     draw = np.random.default_rng(4)
     x = draw.normal(size=(2000, 5))
