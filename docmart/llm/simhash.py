@@ -143,6 +143,18 @@ def close_prints(prints: DataFrame, radius: int = 4) -> DataFrame:
     return pairs.mapInArrow(compare, "src long, dst long").distinct()
 
 
+def _grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """``near_duplicates`` with ``_group``, the smallest fingerprint of the group, which tells groups
+    apart whatever the ids are."""
+    prints = materialize(prints)
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_least")))
+    nodes = connected_components(close_prints(distinct.select("fingerprint"), radius))
+    named = (distinct.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+             .select("fingerprint", "_least", F.coalesce("component", "fingerprint").alias("_group")))
+    least = named.groupBy("_group").agg(F.min("_least").alias("component_id"))
+    return prints.join(named.join(least, "_group").select("fingerprint", "component_id", "_group"), "fingerprint")
+
+
 def near_duplicates(prints: DataFrame, radius: int = 4) -> DataFrame:
     """Adds ``component_id`` to rows (doc_id, fingerprint, ...): the smallest doc_id that can be
     reached over fingerprints at most ``radius`` bits apart, the row's own included.
@@ -150,13 +162,7 @@ def near_duplicates(prints: DataFrame, radius: int = 4) -> DataFrame:
     Rows without words share fingerprint 0 and link like any other. Rows without an id belong to
     groups but never name one; a group of such rows alone has a null id.
     """
-    prints = materialize(prints)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_least")))
-    nodes = connected_components(close_prints(distinct.select("fingerprint"), radius))
-    named = (distinct.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-             .select("fingerprint", "_least", F.coalesce("component", "fingerprint").alias("_group")))
-    least = named.groupBy("_group").agg(F.min("_least").alias("component_id"))
-    return prints.join(named.join(least, "_group").select("fingerprint", "component_id"), "fingerprint")
+    return _grouped(prints, radius).drop("_group")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
@@ -164,12 +170,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     an id last, equal ids by a hash of their texts). Rows equal in id and text count as one."""
     row = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
                       F.xxhash64("text").alias("text_hash"))
-    grouped = near_duplicates(row.select(F.col("id").alias("doc_id"), "text_hash",
-                                         simhash(F.col("row.text"), shingle).alias("fingerprint")), radius)
+    grouped = _grouped(row.select(F.col("id").alias("doc_id"), "text_hash",
+                                  simhash(F.col("row.text"), shingle).alias("fingerprint")), radius)
     order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), "text_hash")
-    group = F.coalesce(F.col("component_id"), F.col("fingerprint"))
-    kept = (grouped.groupBy(F.col("component_id").isNull().alias("unnamed"), group.alias("group"))
-            .agg(F.min(order).alias("k")).select("k.id", "k.text_hash"))
+    kept = grouped.groupBy("_group").agg(F.min(order).alias("k")).select("k.id", "k.text_hash")
     once, kept = row.dropDuplicates(["id", "text_hash"]).alias("a"), kept.alias("b")
     same = F.col("a.id").eqNullSafe(F.col("b.id")) & (F.col("a.text_hash") == F.col("b.text_hash"))
     return once.join(kept, same, "left_semi").select("row.*")

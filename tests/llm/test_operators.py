@@ -90,6 +90,15 @@ def test_one_near_duplicate_stays(spark, odd, none):
     assert simhash.drop_near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_with_shared_or_missing_ids(spark):
+    near = prose(11, 3000)
+    assert 0 < (simhash.fingerprint(near) ^ simhash.fingerprint(near + " end")).bit_count() <= 4
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    shared = simhash.drop_near_duplicates(frame([(1, prose(12)), (1, prose(13)), (2, prose(13))]))
+    assert sorted((r.doc_id, r.text) for r in shared.collect()) == sorted([(1, prose(12)), (1, prose(13))])
+    assert simhash.drop_near_duplicates(frame([(None, near), (None, near + " end")])).count() == 1
+
+
 def test_pseudonyms_keep_format_and_links():
     names = pseudonyms.Pseudonyms("test key")
     text = ("Pay 4111 1111 1111 1111 or 4111111111111111, call +1 (212) 555-0143, mail jo.doe@mail.example.com, "
