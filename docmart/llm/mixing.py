@@ -94,7 +94,6 @@ class Rates:
 
     steps: tuple[tuple[float, ...], ...]
     least: float
-    most: float
 
     def of(self, percents: Column) -> Column:
         """The rate of documents with these membership percents."""
@@ -102,15 +101,15 @@ class Rates:
         fall = lambda step: F.aggregate(F.zip_with(percents, step, lambda p, g: p * g / PERCENT), F.lit(0.0),
                                         lambda a, b: a + b)
         return F.aggregate(history, F.lit(1.0), lambda r, step: F.greatest(
-            F.lit(self.least), F.least(F.lit(self.most), r - fall(step))))
+            F.lit(self.least), r - fall(step)))
 
 
-def fit_rates(members: DataFrame, targets: Mapping[str, float], least: float = 1.0, most: float = 4.0,
-              rounds: int = 60, close: float = 1e-3) -> Rates:
+def fit_rates(members: DataFrame, targets: Mapping[str, float], least: float = 1.0, rounds: int = 60,
+              close: float = 1e-3) -> Rates:
     """Projected-gradient least squares over ``members`` (tokens, percents).
 
     Minimizes the squared relative gaps between each domain's expected tokens and its target, with
-    rates kept in [least, most]. The targets are scaled to the smallest total that takes nothing
+    rates of ``least`` or more. The targets are scaled to the smallest total that takes nothing
     away from any domain. Each round is one aggregation; a sum per domain is all that returns.
     """
     aims = np.array([targets[d] for d in targets], dtype=float) / sum(targets.values())
@@ -122,7 +121,7 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float], least: float = 1
         return np.array([x or 0.0 for x in row])
 
     start = totals(F.lit(1.0))
-    fit = Rates((), least, most)
+    fit = Rates((), least)
     if not start.sum():
         return fit
     present = start > 0

@@ -223,6 +223,16 @@ def test_rates_meet_targets(spark, none):
     assert none.select(mixing.membership(model, F.col("text"))).count() == 0
 
 
+def test_rare_domains_reach_their_target(spark):
+    # The last domain needs six uses of each document.
+    targets = {"en": 0.5, "de": 0.2, "es": 0.15, "fr": 0.15}
+    members = spark.createDataFrame([(8000, [100, 0, 0, 0]), (800, [0, 100, 0, 0]), (800, [0, 0, 0, 100]),
+                                     (400, [0, 0, 100, 0])], "tokens long, percents array<int>")
+    rate = mixing.fit_rates(members, targets).of(F.col("percents"))
+    used = [r[0] for r in members.select(F.col("tokens") * rate, "percents").orderBy(F.col("percents").desc()).collect()]
+    assert np.array(used) / sum(used) == pytest.approx(list(targets.values()), rel=0.01)
+
+
 def test_rule_counts(spark, odd, none):
     text = "a b c x a b c\n\n a b c x a b c\nq # |\nq # |\n"
     row = quality_rules.with_text_counts(spark.createDataFrame([(1, text, "en", "s")], DOCS.split(", row")[0])).first()
