@@ -65,26 +65,41 @@ def thresholds(counts: DataFrame, group_rows: int = GROUP_ROWS, fence: float = F
     """(lang, source, one limit per measure). A limit is the median plus ``fence`` times the distance
     from the median to the upper quartile, or the measure's least distance if that is more.
 
-    A group of fewer than ``group_rows`` documents takes the limits of its language, and a language
-    with fewer those of the corpus, from merged sketches.
+    A group that is largely junk must not set its own limit by it. So its distance is at most that
+    of its language, and its median counts up to the language's limit; languages are held to the
+    corpus in the same way. A group of fewer than ``group_rows`` documents takes the limits of its
+    language, and a language with fewer those of the corpus, from merged sketches.
     """
     sketches = materialize(counts.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)))
     merged = lambda *by: sketches.groupBy(*by).agg(
         F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
 
-    def limits(level: DataFrame, name: str, *by: str) -> DataFrame:
+    def quartiles(level: DataFrame, name: str, *by: str) -> DataFrame:
         at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
         return level.select(*by, F.struct("n", *(
-            (at(m, 0.5) + F.greatest(F.lit(least), fence * (at(m, 0.75) - at(m, 0.5)))).alias(m)
-            for m, least in MEASURES.items())).alias(name))
-
-    own, lang, corpus = limits(sketches, "own", "lang", "source"), merged("lang"), merged()
-    lang = limits(lang, "wide", F.col("lang").alias("of"))
-    joined = own.join(lang, own["lang"].eqNullSafe(lang["of"]), "left").join(limits(corpus, "all"), how="left")
-    best = F.when(F.col("own.n") >= group_rows, F.col("own")).when(
-        F.col("wide.n") >= group_rows, F.col("wide")).otherwise(F.col("all"))
-    return joined.select("lang", "source", best.alias("limit"))
+            F.struct(at(m, 0.5).alias("middle"), (at(m, 0.75) - at(m, 0.5)).alias("spread")).alias(m)
+            for m in MEASURES)).alias(name))
+
+    def limits(level: str, wider: str | None = None) -> Column:
+        """Spread and limit of each measure, held to those of the wider level; F.least skips nulls."""
+        out = []
+        for m, least in MEASURES.items():
+            middle, spread = F.col(f"{level}.{m}.middle"), F.col(f"{level}.{m}.spread")
+            if wider:
+                middle = F.least(middle, F.col(f"{wider}.{m}.limit"))
+                spread = F.least(spread, F.col(f"{wider}.{m}.spread"))
+            out.append(F.struct(spread.alias("spread"), (middle + F.greatest(F.lit(least), fence * spread))
+                                .alias("limit")).alias(m))
+        return F.struct(*out)
+
+    own = quartiles(sketches, "own", "lang", "source")
+    lang = quartiles(merged("lang"), "wide", F.col("lang").alias("of"))
+    corpus = quartiles(merged(), "all").select(limits("all").alias("all"))
+    joined = own.join(lang, own["lang"].eqNullSafe(lang["of"]), "left").join(corpus, how="left")
+    held = joined.withColumn("held", F.when(F.col("wide.n") >= group_rows, limits("wide", "all")).otherwise(F.col("all")))
+    best = held.withColumn("best", F.when(F.col("own.n") >= group_rows, limits("own", "held")).otherwise(F.col("held")))
+    return best.select("lang", "source", F.struct(*(F.col(f"best.{m}.limit").alias(m) for m in MEASURES)).alias("limit"))
 
 
 def judge(docs: DataFrame, group_rows: int = GROUP_ROWS, fence: float = FENCE) -> DataFrame:

@@ -243,6 +243,20 @@ def test_rule_counts(spark, odd, none):
     assert quality_rules.judge(odd).count() == odd.count() and quality_rules.judge(none).count() == 0
 
 
+@pytest.mark.parametrize("junk", [40, 60])
+def test_a_large_source_of_junk_does_not_lift_its_limit(spark, junk):
+    # Made-up measures: a third of all rows come from "spam", and "forum" uses a few more symbols than "news".
+    rows = spark.range(3000).select(
+        F.lit("en").alias("lang"), F.element_at(F.array(*map(F.lit, ("spam", "news", "forum"))), (F.col("id") % 3 + 1)
+                                                .cast("int")).alias("source"), F.floor(F.col("id") / 3).alias("i"))
+    symbols = F.when(F.col("source") == "forum", 0.02).when(
+        (F.col("source") == "spam") & (F.col("i") % 100 < junk), 0.75).otherwise(0.0)
+    measured = rows.select("lang", "source", symbols.alias("symbol_share"), F.lit(0.0).alias("repeat_share"),
+                           F.lit(0.0).alias("dup_line_share"))
+    limit = {r.source: r.limit.symbol_share for r in quality_rules.thresholds(measured).collect()}
+    assert limit["news"] == pytest.approx(0.03) and limit["forum"] == pytest.approx(0.05) and limit["spam"] < 0.3
+
+
 def test_blocks_reach_aliases_but_not_explicit_allows(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [(1, "http://Bad.net/x?q=1", ""), (2, "https://a.org/1#top", link.format("http://bad.net/x")),
