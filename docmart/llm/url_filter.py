@@ -59,14 +59,27 @@ def with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
             .select(*addresses.columns, F.col("best.rule").alias("rule"), F.col("best.verdict").alias("ruled")))
 
 
+def _in_folder(path: Column, target: Column) -> Column:
+    """The path of a relative ``target`` on the page at ``path``, with ``.`` and ``..`` resolved; null for
+    targets of other kinds, such as ``mailto:``, or without a path."""
+    plain = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.when(path.contains("/"), F.regexp_extract(path, r"(?s)^.*/", 0)).otherwise(F.lit("/"))
+    steps = F.split(F.regexp_replace(F.concat(folder, plain), r"/(\.\.?)$", "/$1/"), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(
+        step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.when((plain != "") & ~plain.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.array_join(walked, "/"))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links (src, dst) from each page's address (host and path) to the one it redirects to or names
-    as canonical. A target without a host is one of the page's own host."""
+    as canonical. A target without a host is one of the page's own host, and of its folder if relative."""
     targets = F.array(F.regexp_extract("html", _LINK, 1), F.regexp_extract("html", _REFRESH, 1))
     found = pages.where("host != ''").select("host", "path", F.explode(targets).alias("url")).where("url != ''")
     other = F.when(F.startswith("url", F.lit("//")), F.concat(F.lit("http:"), "url")).otherwise(F.col("url"))
     target = F.when(host_of(other) != "", F.concat(host_of(other), path_of(other))).when(
-        F.startswith("url", F.lit("/")), F.concat("host", F.regexp_extract("url", r"(?s)^[^?#]*", 0)))
+        F.startswith("url", F.lit("/")), F.concat("host", F.regexp_extract("url", r"(?s)^[^?#]*", 0))).otherwise(
+        F.concat("host", _in_folder(F.col("path"), F.col("url"))))
     links = found.select(F.concat("host", "path").alias("src"), target.alias("dst"))
     return links.where("dst is not null and src != dst").distinct()
 
