@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from docmart.llm import (
     bit_sliced_search, byte_bpe, language_model, mixing, pseudonyms, quality_classifier, quality_rules, simhash,
-    toxicity, url_filter,
+    token_files, toxicity, url_filter,
 )
 from docmart.llm.corpus import fold, read_table
-from docmart.session import materialize
+from docmart.session import materialize, new_run_dir
 
 ACCEPTED_AT = 0.3
 #: Shares of training tokens by language.
@@ -114,3 +114,11 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether every page may be used, by URL_RULES and the pages' aliases."""
     return url_filter.judge(read_table(spark, source_dir, "pages"), url_filter.rules_table(spark, URL_RULES))
+
+
+def token_file_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document lies in the binary token files of the corpus, with a checksum of its ids."""
+    folder = new_run_dir(spark, "tokens")
+    token_files.write_tokens(read_table(spark, source_dir, "documents"), folder, token_files.read_tokenizer())
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
