@@ -12,10 +12,12 @@ input; every row is kept. A missing or empty text has the end token alone. Other
 
 from __future__ import annotations
 
+import array
 import functools
 import json
 import os
 import re
+import string
 import uuid
 from collections.abc import Iterator
 
@@ -30,10 +32,12 @@ from tokenizers import Tokenizer
 KNOWN_WORDS = 400_000
 #: Bytes of token ids that a reading task hands on at a time.
 BATCH_BYTES = 8 << 20
-#: A space before a character that isn't white space always begins a new piece of the text.
-_CUT = re.compile(r" (?=\S)")
-_WIDE = re.compile(r" (?:\s|$)")
-_MARKS = ".,;:!?"
+#: A space or line break before a character that isn't white space always begins a new piece of the text.
+#: Chunks keep the line break before them, but not the space.
+_CUT = re.compile(r" (?=\S)|(?=\n\S)")
+_WIDE = re.compile(r"[ \n](?:\s|$)")
+#: Marks that are a piece of their own after a word, however many there are; an apostrophe may not be.
+_MARKS = string.punctuation.replace("'", "")
 _PART = "part int, name string, width int, documents long, unnamed long, tokens long"
 
 
@@ -43,54 +47,59 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """A byte-level tokenizer that asks the library once for each word it meets.
 
     Such a tokenizer encodes the pieces of a text independently and begins a new piece at every space
-    before a word, so the ids of a text are those of its words joined.
+    before a word, so the ids of a text are those of its words joined. As a dictionary it holds the packed
+    ids of known words with the marks that follow them.
     """
 
     def __init__(self, tokenizer: str):
+        super().__init__()
         steps = json.loads(tokenizer)
         if steps["normalizer"] or steps["pre_tokenizer"] != {**steps["pre_tokenizer"], "type": "ByteLevel",
                                                              "add_prefix_space": False, "use_regex": True}:
             raise ValueError("only byte-level tokenizers encode the words of a text independently")
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(tokenizer)
         self.library.encode_special_tokens = True
-        vocabulary = self.library.get_vocab(with_added_tokens=True)
-        self.type = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
-        self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.begins_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes] = {}
+        self.merge = self.library.model.tokenize
+        self.type = np.dtype("<u2" if max(self.library.get_vocab().values()) < 1 << 16 else "<u4")
+        self.code = "H" if self.type.itemsize == 2 else "I"
+        #: Byte-level vocabularies write bytes without a visible character as those from 256 on.
+        hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+        self.visible = {b: 256 + i for i, b in enumerate(hidden)}
         self.piece = functools.lru_cache(maxsize=10_000)(self._piece)
 
     def _piece(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, self.type).tobytes()
 
-    def _learn(self, chunks: set[str]) -> None:
-        stems = {c: c.rstrip(_MARKS) for c in chunks}
-        words = [w for w in {w for w in stems.values() if w.isalpha()} if w not in self.known]
-        if words:
-            ids = np.array(self.library.encode(" " + " ".join(words), add_special_tokens=False).ids, self.type)
-            begins = [*(np.flatnonzero(self.begins_word[ids]) * self.type.itemsize).tolist(), ids.nbytes]
-            packed = ids.tobytes()
-            self.known.update((w, packed[a:b]) for w, a, b in zip(words, begins[:-1], begins[1:], strict=True))
-        for chunk, word in stems.items():
-            if not word.isalpha():
-                self.known[chunk] = self._piece(" " + chunk)
-            elif word != chunk:
-                self.known[chunk] = self.known[word] + self.piece(chunk[len(word):])
+    def __missing__(self, chunk: str) -> bytes:
+        word = chunk.rstrip(_MARKS)
+        if word.isalpha():
+            packed = self[word] + self.piece(chunk[len(word):]) if word != chunk else self._merged("Ġ", word)
+        elif chunk[0] != "\n":
+            packed = self._piece(" " + chunk)
+        elif word[1:].isalpha():
+            packed = self.piece("\n") + self._merged("", word[1:]) + (self.piece(chunk[len(word):]) if word != chunk else b"")
+        else:
+            packed = self._piece(chunk)
+        self[chunk] = packed
+        return packed
+
+    def _merged(self, space: str, word: str) -> bytes:
+        """The ids of a word of letters, which is one piece, without looking for pieces in it."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.visible)
+        return array.array(self.code, [t.id for t in self.merge(space + word)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of a whole text; none for a missing or empty one."""
         text = text or ""
-        first, *chunks = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        if new := set(chunks).difference(self.known):
-            self._learn(new)
-        return (self._piece(first) if first else b"") + b"".join(map(self.known.__getitem__, chunks))
+        first, *chunks = _CUT.split(text) if _WIDE.search(text) else text.replace("\n", " \n").split(" ")
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return (self._piece(first) if first else b"") + b"".join(map(self.__getitem__, chunks))
 
 
 @functools.lru_cache(maxsize=1)
