@@ -79,6 +79,12 @@ def merge_parts(parts: Sequence[DataFrame], key: str, first_wins: Sequence[str],
     rows = parts[0].select(*needed)
     if len(parts) > 1:
         rows = reduce(DataFrame.unionByName, (p.select(*needed, F.lit(i).alias(PART)) for i, p in enumerate(parts)))
+    return merge_rows(rows, key, first_wins, last_wins, columns)
+
+
+def merge_rows(rows: DataFrame, key: str, first_wins: Sequence[str], last_wins: Sequence[str],
+               columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key from rows with merge positions; where ``rows`` has ``PART``, the smaller is older."""
     merged = keyed_merge(rows, key, first_wins, last_wins)
     ordered = list(columns) if columns else [key, *first_wins, *last_wins]
     return merged.select(*ordered, FIRST_SEQ, LAST_SEQ)

@@ -9,11 +9,11 @@ midway appends nothing, so the previous tables stay readable and current.
 Layout under ``root``::
 
     _manifest/            append-only Parquet: version, table_name, path, committed_at, part
-    data/<table>/<run>/   one folder per published part of a table
+    data/<table>/load=<version>-<run>/   one partition per published part of a table
 
-A load appends a part with its own merged rows, so it costs what its batch costs; reading a table of
-several parts merges them by key. Compaction makes them one part again, and folders that no table
-needs any longer can then be removed.
+A load appends a part with its own merged rows, so it costs what its batch costs. The parts are
+partitions of one table, so reading takes one scan however many loads there were, and merges them by
+key. Compaction makes them one part again, and folders that no table needs any longer can then be removed.
 
 One writer at a time is assumed (a scheduled job), as with any single-writer table format.
 """
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmart.operators.merge import merge_parts
+from docmart.operators.merge import PART, merge_rows
 from docmart.schemas import ENTITY_BY_TABLE
 
 WRITERS = 8
@@ -104,20 +104,21 @@ class Warehouse:
     def read_parts(self, table: str, paths: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
         """``table`` as made up of these folders, oldest first: one row for each key."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        parts = [reader.parquet(p) for p in paths]
-        if len(parts) == 1:
-            return parts[0]
+        if len(paths) == 1:
+            return reader.parquet(*paths)
         entity = ENTITY_BY_TABLE[table]
-        return merge_parts(parts, entity.key, entity.first_wins, entity.last_wins, entity.columns)
+        parts = reader.option("basePath", f"{self.root}/data/{table}").parquet(*paths)
+        rows = parts.withColumn(PART, F.split_part("load", F.lit("-"), F.lit(1)).cast("long"))
+        return merge_rows(rows, entity.key, entity.first_wins, entity.last_wins, entity.columns)
 
     def stage(self, frames: Mapping[str, DataFrame], sort_within: Mapping[str, list[str]] | None = None,
               partition_by: Mapping[str, list[str]] | None = None, as_text: bool = False) -> dict[str, str]:
         """Write every frame to a new folder without publishing it; returns name -> folder. With
         ``as_text`` the frames have one text column, and its values become the lines of text files."""
-        run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        run = f"{self.version() + 1:010d}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
         def write(name: str) -> str:
-            path = f"{self.root}/data/{name}/{run}"
+            path = f"{self.root}/data/{name}/load={run}"
             out = frames[name]
             if sort_within and name in sort_within:
                 out = out.sortWithinPartitions(*sort_within[name])

@@ -50,3 +50,14 @@ def test_failed_write_keeps_the_previous_version(spark, tmp_path):
 
 def test_scratch_root_is_read_from_the_session(spark):
     assert scratch_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_many_loads_are_read_in_one_scan(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    row = "select '{}' user_id, '[]' recommended_products, timestamp'2024-01-01' last_updated, {}L _first_seq, {}L _last_seq"
+    for load in range(12):
+        wh.publish({"user_recommendations": spark.sql(row.format(f"u{load % 5}", load, load))}, append=True)
+    table = Warehouse(spark, wh.root).read("user_recommendations")
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert sorted((r.user_id, r._first_seq, r._last_seq) for r in table.collect()) == [
+        ("u0", 0, 10), ("u1", 1, 11), ("u2", 2, 7), ("u3", 3, 8), ("u4", 4, 9)]
