@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions.columns import DEVICE_FLAGS, device_label_of_row, is_open_status, list_length
@@ -31,17 +31,20 @@ from docmart.session import materialize
 DEFAULT_AS_OF = dt.datetime(2024, 2, 1, 0, 0, 0)
 
 
-def most_visited_page(sessions: DataFrame) -> DataFrame:
-    """Per non-NULL user: the most frequent page element, repeats counting, NULL elements included;
-    ties go to the smallest text, NULL last. Users without pages get no row."""
-    counts = (
-        sessions.where(F.col("user_id").isNotNull())
-        .select("user_id", F.explode("pages_visited").alias("page"))
-        .groupBy("user_id", "page").count()
-    )
-    best = counts.groupBy("user_id").agg(
+def page_visits(sessions: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """(user_id, page, visits) of all non-NULL users; repeats count, NULL elements included. ``sign`` says
+    how often each row counts, -1 taking it back."""
+    return (sessions.where(F.col("user_id").isNotNull())
+            .select("user_id", F.lit(sign).alias("_sign"), F.explode("pages_visited").alias("page"))
+            .groupBy("user_id", "page").agg(F.sum("_sign").alias("visits")))
+
+
+def most_visited_page(visits: DataFrame) -> DataFrame:
+    """Per user the most frequent page; ties go to the smallest text, NULL last. Users without pages get
+    no row."""
+    best = visits.groupBy("user_id").agg(
         F.min(F.struct(
-            (-F.col("count")).alias("neg_count"),
+            (-F.col("visits")).alias("neg_count"),
             F.col("page").isNull().alias("page_is_null"),
             F.col("page").alias("page"),
         )).alias("best")
@@ -49,34 +52,44 @@ def most_visited_page(sessions: DataFrame) -> DataFrame:
     return best.select("user_id", F.col("best.page").alias("most_visited_page"))
 
 
-def user_activity(sessions: DataFrame) -> DataFrame:
-    """The activity mart over a merged session table."""
+def activity_sums(sessions: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """What the activity mart adds up per user and device flags; every sum can be added to or taken back."""
+    sign = F.lit(sign)
     micros = micros_between(F.col("start_time"), F.col("end_time")).cast("decimal(20,0)")
     pages = list_length(F.col("pages_visited"))
     actions = list_length(F.col("actions"))
-    groups = sessions.groupBy("user_id", *DEVICE_FLAGS).agg(
-        F.count(F.lit(1)).alias("session_count"),
-        F.sum(micros).alias("_micros"),
-        F.sum(pages.cast("decimal(20,0)")).alias("_pages"),
-        F.count(pages).alias("_paged"),
-        F.sum(actions.cast("long")).alias("_actions"),
+    return sessions.groupBy("user_id", *DEVICE_FLAGS).agg(
+        F.sum(sign).alias("_sessions"),
+        F.sum(sign * micros).alias("_micros"), F.sum(F.when(micros.isNotNull(), sign)).alias("_timed"),
+        F.sum(sign * pages.cast("decimal(20,0)")).alias("_pages"), F.sum(F.when(pages.isNotNull(), sign)).alias("_paged"),
+        F.sum(sign * actions.cast("long")).alias("_actions"), F.sum(F.when(actions.isNotNull(), sign)).alias("_acted"),
     )
-    joined = groups.join(most_visited_page(sessions), on="user_id", how="left")
+
+
+def mart_rows(sums: DataFrame, visits: DataFrame) -> DataFrame:
+    """The activity mart from its sums and page visits, device flags included."""
+    joined = sums.join(most_visited_page(visits), on="user_id", how="left")
     avg_pages = F.when(
         F.col("_paged") > 0,
         (div_round_half_away(F.col("_pages") * 100, F.col("_paged")) / 100).cast("decimal(10,2)"),
     )
     return joined.select(
         "user_id",
-        F.col("session_count").cast("int").alias("session_count"),
-        round_micros(F.col("_micros"), MICROS_PER_MINUTE).cast("int").alias("total_session_time"),
+        F.col("_sessions").cast("int").alias("session_count"),
+        round_micros(F.when(F.col("_timed") > 0, F.col("_micros")), MICROS_PER_MINUTE).cast("int").alias("total_session_time"),
         avg_pages.alias("avg_pages_visited"),
-        F.col("_actions").cast("int").alias("total_actions"),
+        F.when(F.col("_acted") > 0, F.col("_actions")).cast("int").alias("total_actions"),
         "most_visited_page",
         device_label_of_row().alias("primary_device"),
+        *DEVICE_FLAGS,
     )
 
 
+def user_activity(sessions: DataFrame) -> DataFrame:
+    """The activity mart over a merged session table."""
+    return mart_rows(activity_sums(sessions), page_visits(sessions)).drop(*DEVICE_FLAGS)
+
+
 def support_efficiency(tickets: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The support mart over a merged ticket table; a pure projection, no shuffle."""
     micros = micros_between(F.col("created_at"), F.col("updated_at"))
