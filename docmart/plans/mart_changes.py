@@ -42,13 +42,14 @@ def apply_load(wh: Warehouse, deliveries: DataFrame, day: dt.date) -> None:
     """Merge one load of session deliveries into the stored sessions and bring the activity mart up to date.
     Sessions, mart and the rows of ``activity_mart_changes`` for ``day`` are published together."""
     assert_valid_keys({SESSIONS.table: (deliveries, SESSIONS.key)})
-    batch = materialize(merged_batches({SESSIONS.table: deliveries})[SESSIONS.table])
+    staged = wh.stage(merged_batches({SESSIONS.table: deliveries}))
+    batch = wh.spark.read.parquet(staged[SESSIONS.table])
     before = wh.read(SESSIONS.table, stored_schema(SESSIONS.table)).join(batch.select(SESSIONS.key), SESSIONS.key, "left_semi")
     before = materialize(before.select(*batch.columns))
     after = merge_parts([before, batch], SESSIONS.key, SESSIONS.first_wins, SESSIONS.last_wins, SESSIONS.columns)
     moved = materialize(before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1))))
-    sums = materialize(activity_sums(moved, F.col("_sign")))
-    visits = materialize(page_visits(moved, F.col("_sign")).where("visits != 0"))
+    staged |= wh.stage({SUMS: activity_sums(moved, F.col("_sign")), VISITS: page_visits(moved, F.col("_sign")).where("visits != 0")})
+    sums, visits = (wh.spark.read.parquet(staged[t]) for t in (SUMS, VISITS))
 
     users = sums.select("user_id").distinct()
     of_users = lambda rows, how: rows.join(users.withColumnRenamed("user_id", "_user"), F.col("user_id").eqNullSafe(F.col("_user")), how)
@@ -63,8 +64,7 @@ def apply_load(wh: Warehouse, deliveries: DataFrame, day: dt.date) -> None:
         *(F.max(F.when(F.col("_new") == side, F.struct(*VALUES))).alias(n) for n, side in (("was", False), ("now", True)))
     ).withColumn("change", change).where("change is not null").select(
         F.lit(day).alias("day"), *GRAIN, "change", *(now[v].alias(v) for v in VALUES))
-    staged = wh.stage({SESSIONS.table: batch, SUMS: sums, VISITS: visits, CHANGES: changes,
-                       MART: of_users(mart, "left_anti").unionByName(new)})
+    staged |= wh.stage({CHANGES: changes, MART: of_users(mart, "left_anti").unionByName(new)})
     wh.commit(staged, append=[SESSIONS.table, SUMS, VISITS, CHANGES])
 
 
