@@ -41,6 +41,19 @@ def prefix_max(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Co
     return joined.withColumn(out, F.greatest("_local", "_before")).drop("_chunk", "_value", "_local", "_before")
 
 
+def prefix_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], values: Sequence[str], chunk: Column) -> DataFrame:
+    """Add ``<v>_upto`` for each value column: the sum of ``v`` over the rows of the same ``by`` group up to
+    and including this one in ``order``. ``chunk`` must not decrease along ``order`` within a group."""
+    rows = materialize(df.withColumn("_chunk", chunk))
+    w_before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*by, "_chunk").agg(*[F.sum(v).alias(v) for v in values]).select(
+        *by, "_chunk", *[F.coalesce(F.sum(v).over(w_before), F.lit(0)).alias(f"_{v}_before") for v in values])
+    w_local = Window.partitionBy(*by, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.select("*", *[F.sum(v).over(w_local).alias(f"_{v}_local") for v in values])
+    return local.join(before, [*by, "_chunk"]).select(
+        *df.columns, *[(F.col(f"_{v}_before") + F.col(f"_{v}_local")).alias(f"{v}_upto") for v in values])
+
+
 def prefix_sums_by_time(events: DataFrame, time_col: str, value_cols: Sequence[str], chunk: Column) -> DataFrame:
     """Add ``<v>_upto`` for each value column: the sum of ``v`` over all events with time <= this
     event's time (ties included), across the whole frame.
