@@ -8,6 +8,7 @@ merged produces the same tables; an empty export leaves its table as it was.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -25,10 +26,16 @@ from docmart.schemas import (
 )
 from docmart.session import materialize, new_run_dir
 from docmart.sources.documents import read_export_lines, read_present_documents
-from docmart.sources.staged import classify_lines, document_fields
+from docmart.sources.staged import classify_lines, document_fields, read_snapshot, write_snapshot
 from docmart.sources.warehouse import Warehouse
 
 
+#: Snapshots merged so far, and the position after the last document of each.
+SNAPSHOTS = "loaded_snapshots"
+SNAPSHOTS_SCHEMA = "snapshot string, end_position long"
+POSITIONS_SCHEMA = T.StructType([T.StructField(LAST_SEQ, T.LongType())])
+
+
 def stored_schema(table: str) -> T.StructType:
     """A warehouse table as stored: its columns plus the two merge positions."""
     return T.StructType(TABLE_SCHEMAS[table].fields + [
@@ -142,17 +149,73 @@ def stored_records(wh: Warehouse, entity: Entity) -> DataFrame:
                                         record.alias("record"))
 
 
-def load_staged_lines(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Load the warehouse from staged JSON lines: valid documents are merged in line order, the others
-    go to the table ``quarantine`` with a reason. All tables are published together. Returns every
-    stored row as a JSON record."""
+def snapshot_position(wh: Warehouse, snapshot: str) -> int | None:
+    """Where the documents of a new snapshot begin, after those of all earlier ones; None if it was
+    loaded before."""
+    known = wh.read(SNAPSHOTS, SNAPSHOTS_SCHEMA).agg(
+        F.coalesce(F.max("end_position"), F.lit(0)), F.count_if(F.col("snapshot") == snapshot)).first()
+    return None if known[1] else known[0]
+
+
+def load_snapshot(wh: Warehouse, snapshot: str, documents: dict[str, DataFrame], others: dict[str, DataFrame] | None = None) -> None:
+    """Merge a whole snapshot, given as documents by table with their order in ``_seq`` (0 or more), unless
+    one of this name was loaded before. All its documents arrive after those of earlier snapshots.
+
+    Tables, the list of loaded snapshots and the frames in ``others`` are published together.
+    """
+    begin = snapshot_position(wh, snapshot)
+    if begin is None:
+        return
+    merged = merged_batches({t: rows.withColumn("_seq", F.col("_seq") + begin) for t, rows in documents.items()})
+    staged = wh.stage({**merged, **(others or {})})
+    ends = wh.spark.read.schema(POSITIONS_SCHEMA).parquet(*(staged[t] for t in merged)).agg(
+        (F.coalesce(F.max(LAST_SEQ), F.lit(begin)) + 1).alias("end_position"))
+    end = ends.select(F.lit(snapshot).alias("snapshot"), "end_position")
+    staged |= wh.stage({SNAPSHOTS: wh.read(SNAPSHOTS, SNAPSHOTS_SCHEMA).unionByName(end)})
+    wh.commit(staged, append=list(merged))
+
+
+def load_staged_lines(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                      snapshot: str | None = None) -> DataFrame:
+    """Load the warehouse from a staged snapshot of JSON lines: valid documents are merged in line order,
+    after those of earlier snapshots; the others go to the table ``quarantine`` with a reason. All tables
+    are published together. Returns every stored row as a JSON record.
+
+    A snapshot is loaded once. It is known by its name or, without one, by a digest of its lines.
+    """
     wh = open_warehouse(spark, warehouse_root)
     too_long = F.when(F.char_length("doc_key") > SHORT_TEXT_LIMIT, "long_key")
     lines = materialize(classify_lines(read_export_lines(spark, source_dir)).withColumn(
         "reason", F.coalesce("reason", too_long)))
+    if snapshot is None:
+        line = F.xxhash64("line_no", "collection", "body").cast("decimal(20,0)")
+        snapshot = "lines {} {}".format(*lines.agg(F.count("*"), F.sum(line)).first())
     accepted = lines.where("reason is null")
-    frames = merged_batches({e.table: document_fields(accepted.where(F.col("collection") == e.collection), e.collection)
-                             for e in ENTITIES})
-    rejected = lines.where("reason is not null").select("line_no", "collection", "reason", "body")
-    wh.commit(wh.stage({**frames, "quarantine": rejected}), append=list(frames))
+    load_snapshot(wh, snapshot, {
+        e.table: document_fields(accepted.where(F.col("collection") == e.collection), e.collection) for e in ENTITIES
+    }, {"quarantine": lines.where("reason is not null").select("line_no", "collection", "reason", "body")})
     return reduce(DataFrame.unionByName, (stored_records(wh, e) for e in ENTITIES))
+
+
+def snapshot_loads(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                   first: dt.datetime = dt.datetime(2024, 1, 2), days: int = 31) -> DataFrame:
+    """Stage and merge a fresh snapshot of all collections every midnight (UTC), as the source stood then:
+    of each document the version that arrived last. Returns the sessions after the last snapshot.
+
+    Versions replaced between two snapshots leave no trace, and a key keeps its first-arrival values from
+    the first snapshot that held it.
+    """
+    wh, staged = open_warehouse(spark, warehouse_root), Warehouse(spark, new_run_dir(spark, "snapshot"))
+    exports = read_exports(spark, source_dir)
+    for n in range(days):
+        midnight = first + dt.timedelta(days=n)
+        frames = {}
+        for e in ENTITIES:
+            seen = exports[e.table].where(F.col("_extracted_at") <= utc_timestamp(midnight))
+            current = seen.groupBy("_id").agg(F.max_by(F.struct(*seen.columns), "_seq").alias("document"))
+            frames[e.collection] = current.select("document.*")
+        write_snapshot(staged, frames)
+        documents = {e.table: read_snapshot(spark, staged.root, e.collection) for e in ENTITIES}
+        assert_valid_keys({e.table: (documents[e.table], e.key) for e in ENTITIES})
+        load_snapshot(wh, f"{midnight:%Y-%m-%d %H:%M}", documents)
+    return wh.read(SESSIONS.table).select(*storage_columns(SESSIONS.table))
