@@ -59,6 +59,11 @@ def with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
             .select(*addresses.columns, F.col("best.rule").alias("rule"), F.col("best.verdict").alias("ruled")))
 
 
+def query_of(url: Column) -> Column:
+    """The query string of an address with its question mark; empty if there is none."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
 def _in_folder(path: Column, target: Column) -> Column:
     """The path of a relative ``target`` on the page at ``path``, with ``.`` and ``..`` resolved; null for
     targets of other kinds, such as ``mailto:``, or without a path."""
@@ -72,25 +77,26 @@ def _in_folder(path: Column, target: Column) -> Column:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Links (src, dst) from each page's address (host and path) to the one it redirects to or names
+    """Links (src, dst) from each page's address (host, path and query) to the one it redirects to or names
     as canonical. A target without a host is one of the page's own host, and of its folder if relative."""
     targets = F.array(F.regexp_extract("html", _LINK, 1), F.regexp_extract("html", _REFRESH, 1))
-    found = pages.where("host != ''").select("host", "path", F.explode(targets).alias("url")).where("url != ''")
+    found = pages.where("host != ''").select("host", "path", "query", F.explode(targets).alias("url")).where("url != ''")
     other = F.when(F.startswith("url", F.lit("//")), F.concat(F.lit("http:"), "url")).otherwise(F.col("url"))
     target = F.when(host_of(other) != "", F.concat(host_of(other), path_of(other))).when(
-        F.startswith("url", F.lit("/")), F.concat("host", F.regexp_extract("url", r"(?s)^[^?#]*", 0))).otherwise(
+        F.startswith("url", F.lit("/")), F.concat("host", F.regexp_extract("url", r"(?s)^[^?#]*", 0))).when(
+        F.startswith("url", F.lit("?")), F.concat("host", "path")).otherwise(
         F.concat("host", _in_folder(F.col("path"), F.col("url"))))
-    links = found.select(F.concat("host", "path").alias("src"), target.alias("dst"))
+    links = found.select(F.concat("host", "path", "query").alias("src"), F.concat(target, query_of(F.col("url"))).alias("dst"))
     return links.where("dst is not null and src != dst").distinct()
 
 
 def blocked_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
     """The addresses whose component of linked addresses holds one that a rule blocks."""
     components = materialize(connected_components(links))
-    slash = F.instr("node", "/")
-    parts = components.select("component", F.when(slash > 0, F.substring_index("node", "/", 1)).otherwise(
-        F.col("node")).alias("host"), F.when(slash > 0, F.expr("substring(node, instr(node, '/'))")).otherwise(
-        F.lit("")).alias("path"))
+    # Rules judge host and path alone.
+    place = F.substring_index("node", "?", 1)
+    parts = components.select("component", F.substring_index(place, "/", 1).alias("host"),
+                              F.regexp_extract(place, r"(?s)/.*", 0).alias("path"))
     bad = with_rules(parts, rules).where("ruled = 'block'").select("component").distinct()
     return components.join(bad, "component", "left_semi").select(F.col("node").alias("address"))
 
@@ -98,9 +104,10 @@ def blocked_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """(page_id, host, path, rule, verdict) of each page. A page without a rule of its own is blocked
     if an alias is, and allowed otherwise; so is a page without an address."""
-    located = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
+    located = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                           query_of(F.col("url")).alias("query"), "html")
     blocked = blocked_aliases(materialize(alias_links(located)), rules).withColumn("blocked", F.lit(True))
-    ruled = with_rules(located.drop("html"), rules).withColumn("address", F.concat("host", "path"))
+    ruled = with_rules(located.drop("html"), rules).withColumn("address", F.concat("host", "path", "query"))
     return ruled.join(blocked, "address", "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict"))

@@ -264,16 +264,20 @@ def test_blocks_reach_aliases_but_not_explicit_allows(spark):
              (4, "https://ok.org/", link.format("http://bad.net/x")), (5, "https://c.org/", None), (6, None, "x"),
              (7, "no address", link.format("http://bad.net/x")), (7, "no address", ""),
              (8, "https://d.org/in/8.html", link.format("9.html?q=1")),
-             (9, "https://d.org/in/9.html", link.format("http://bad.net/x")),
-             (10, "https://d.org/up/10", link.format("../in/./9.html")),
-             (11, "https://d.org/11", link.format("mailto:in/9.html"))]
+             (9, "https://d.org/in/9.html?q=1", link.format("http://bad.net/x")),
+             (10, "https://d.org/up/10", link.format("../in/./9.html?q=1")),
+             (11, "https://d.org/11", link.format("mailto:in/9.html")),
+             (12, "https://e.org/p?id=1", link.format("http://bad.net/x")), (13, "https://e.org/p?id=2", ""),
+             (14, "https://e.org/p", ""), (15, "https://e.org/p?id=1&from=mail", link.format("?id=1#top"))]
     rules = url_filter.rules_table(spark, [("block", "bad.net/"), ("allow", "ok.org/"), ("block", "org/zzz/")])
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r.page_id: (r.host, r.rule, r.verdict) for r in url_filter.judge(frame, rules).collect()}
     assert got == {1: ("bad.net", "bad.net/", "block"), 2: ("a.org", None, "block"), 3: ("b.org", None, "block"),
                    4: ("ok.org", "ok.org/", "allow"), 5: ("c.org", None, "allow"), 6: ("", None, "allow"),
                    7: ("", None, "allow"), 8: ("d.org", None, "block"), 9: ("d.org", None, "block"),
-                   10: ("d.org", None, "block"), 11: ("d.org", None, "allow")}
+                   10: ("d.org", None, "block"), 11: ("d.org", None, "allow"),
+                   12: ("e.org", None, "block"), 13: ("e.org", None, "allow"), 14: ("e.org", None, "allow"),
+                   15: ("e.org", None, "block")}
     assert url_filter.judge(frame.limit(0), rules).count() == 0
 
 
