@@ -33,6 +33,9 @@ _NUMBERS = re.compile(r"""
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})
     | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5})
     )(?!\w|[.-]\d)""", re.VERBOSE)
+#: International calling codes of one and two digits; all others have three.
+_COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+_DAY_FIRST, _MONTH_FIRST = (2, 1, 0), (2, 0, 1)
 _LOCAL = re.compile(r"[\w.+%-]{1,64}\Z")
 _DOMAIN = re.compile(r"((?:[\w-]{1,63}\.)+)[A-Za-z]{2,24}")
 
@@ -117,15 +120,16 @@ class Pseudonyms:
 
     def phone(self, text: str) -> str:
         """The country code stays; separators don't matter to the pseudonym."""
-        code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-        rest = text[len(code):]
-        return code + _laid_out(rest, self.characters(re.sub(r"\D", "", rest), "phone"))
+        digits = re.sub(r"\D", "", text)
+        code = _COUNTRY_CODE.match(digits)[0] if text[0] == "+" else ""
+        return _laid_out(text, code + self.characters(digits[len(code):], "phone"))
 
     def date(self, text: str) -> str | None:
-        """A calendar day from 1900 to 2099; day-first unless only month-first is a date."""
+        """A calendar day from 1900 to 2099; day-first unless only month-first is a date. The pseudonym is
+        written so that it reads as one day in the same way, hence no two days share one."""
         sep = re.search(r"\D", text)[0]
         parts = text.split(sep)
-        orders = ((0, 1, 2),) if sep == "-" else ((2, 1, 0), (2, 0, 1))
+        orders = ((0, 1, 2),) if sep == "-" else (_DAY_FIRST, _MONTH_FIRST)
         for order in orders:
             try:
                 day = dt.date(*(int(parts[i]) for i in order)).toordinal() - _FIRST_DAY
@@ -134,6 +138,8 @@ class Pseudonyms:
             if not 0 <= day < _DAYS:
                 return None
             moved = dt.date.fromordinal(_FIRST_DAY + self.permute(day, _DAYS, "date"))
+            if order == _MONTH_FIRST and moved.day <= 12:
+                order = _DAY_FIRST
             width = 2 if all(len(p) > 1 for p in parts) else 1
             values = dict(zip(order, (moved.year, moved.month, moved.day), strict=True))
             return sep.join(f"{values[i]:0{width}d}" for i in range(3))

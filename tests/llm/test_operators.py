@@ -5,6 +5,7 @@ All texts, numbers, addresses and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -113,6 +114,28 @@ def test_pseudonyms_keep_format_and_links():
     assert names.replace(None) == (None, [])
 
 
+def test_equal_phone_numbers_stay_equal_however_written():
+    names = pseudonyms.Pseudonyms("test key")
+    for code, forms in (("+1", ("+1 212 555 0143", "+12125550143", "+1 (212) 555-0143")),
+                        ("+49", ("+49 30 1234 5678", "+493012345678")), ("+351", ("+351 21 123 4567", "+351211234567"))):
+        new = {"".join(c for c in names.replace(f)[0] if c not in " ()-") for f in forms}
+        assert len(new) == 1 and new.pop().startswith(code)
+
+
+def test_no_two_days_share_a_pseudonym():
+    names = pseudonyms.Pseudonyms("test key")
+    days = [dt.date(1900, 1, 1) + dt.timedelta(days=5 * i) for i in range(14_000)]
+
+    def read(text: str) -> dt.date:
+        a, b, year = map(int, text.split("/"))
+        return dt.date(year, b, a) if b <= 12 else dt.date(year, a, b)
+
+    month_first = {d: read(names.replace(f"{d:%m/%d/%Y}")[0]) for d in days if d.day > 12}
+    day_first = {d: read(names.replace(f"{d:%d/%m/%Y}")[0]) for d in days}
+    assert len(set(day_first.values())) == len(days)
+    assert all(day_first[d] == new for d, new in month_first.items())
+
+
 def test_permutation_is_one_to_one():
     names = pseudonyms.Pseudonyms("test key")
     for size in (1, 2, 10, 997):
