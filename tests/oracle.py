@@ -15,7 +15,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("session_docs", "event_docs", "ticket_docs", "recommendation_docs", "review_docs", "export_lines")
+TABLES = ("session_docs", "event_docs", "ticket_docs", "recommendation_docs", "review_docs", "export_lines",
+          "market_recommendation_docs", "market_review_docs")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
