@@ -34,6 +34,11 @@ from docmart.sources.warehouse import Warehouse
 SNAPSHOTS = "loaded_snapshots"
 SNAPSHOTS_SCHEMA = "snapshot string, end_position long"
 POSITIONS_SCHEMA = T.StructType([T.StructField(LAST_SEQ, T.LongType())])
+#: Users erased on request, and the keys of the rows that this removed.
+ERASED_USERS = "erased_users"
+ERASED_USERS_SCHEMA = "user_id string"
+ERASED_KEYS = "erased_keys"
+ERASED_KEYS_SCHEMA = "table_name string, key_value string"
 
 
 def stored_schema(table: str) -> T.StructType:
@@ -52,11 +57,26 @@ def merged_batches(batches: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: to_storage(ENTITY_BY_TABLE[t], merge_deliveries(ENTITY_BY_TABLE[t], rows)) for t, rows in batches.items()}
 
 
+def without_erased(wh: Warehouse, batches: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``batches`` without the deliveries of erased users and those of rows removed with them."""
+    if ERASED_USERS not in wh.tables():
+        return batches
+    users, keys = wh.read(ERASED_USERS), wh.read(ERASED_KEYS)
+    kept = {}
+    for table, rows in batches.items():
+        if "user_id" in rows.columns:
+            key = ENTITY_BY_TABLE[table].key
+            removed = keys.where(F.col("table_name") == table).select(F.col("key_value").alias(key))
+            rows = rows.join(users, "user_id", "left_anti").join(removed, key, "left_anti")
+        kept[table] = rows
+    return kept
+
+
 def load_batches(wh: Warehouse, batches: dict[str, DataFrame], validated: bool = False) -> None:
     """Validate (unless the caller just did), merge and append one batch per table, all or nothing."""
     if not validated:
         assert_valid_keys({t: (df, ENTITY_BY_TABLE[t].key) for t, df in batches.items()})
-    wh.publish(merged_batches(batches), append=True)
+    wh.publish(merged_batches(without_erased(wh, batches)), append=True)
 
 
 def read_exports(spark: SparkSession, source_dir: str, entities: Sequence[Entity] = ENTITIES) -> dict[str, DataFrame]:
@@ -166,7 +186,8 @@ def load_snapshot(wh: Warehouse, snapshot: str, documents: dict[str, DataFrame],
     begin = snapshot_position(wh, snapshot)
     if begin is None:
         return
-    merged = merged_batches({t: rows.withColumn("_seq", F.col("_seq") + begin) for t, rows in documents.items()})
+    merged = merged_batches(without_erased(wh, {
+        t: rows.withColumn("_seq", F.col("_seq") + begin) for t, rows in documents.items()}))
     staged = wh.stage({**merged, **(others or {})})
     ends = wh.spark.read.schema(POSITIONS_SCHEMA).parquet(*(staged[t] for t in merged)).agg(
         (F.coalesce(F.max(LAST_SEQ), F.lit(begin)) + 1).alias("end_position"))

@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 from docmart.functions.columns import is_open_status
 from docmart.operators.merge import FIRST_SEQ, LAST_SEQ, upsert
 from docmart.operators.validate import assert_valid_keys
-from docmart.plans.load import create_tables_if_absent, load_batches, merged_batches, open_warehouse, row_counts
+from docmart.plans.load import (
+    create_tables_if_absent, load_batches, merged_batches, open_warehouse, row_counts, without_erased,
+)
 from docmart.schemas import DOC_SCHEMAS, ENTITIES, ENTITY_BY_DOCS, SESSIONS, TICKETS
 from docmart.session import materialize, new_run_dir, prepare_session
 from docmart.sources.warehouse import Warehouse
@@ -125,7 +127,7 @@ def streaming_open_tickets(spark: SparkSession, landing_dir: str, root: str | No
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         assert_valid_keys({TICKETS.table: (batch, TICKETS.key)})
-        staged = wh.stage(merged_batches({TICKETS.table: batch}))
+        staged = wh.stage(merged_batches(without_erased(wh, {TICKETS.table: batch})))
         tickets = wh.read_parts(TICKETS.table, [*wh.tables().get(TICKETS.table, ()), staged[TICKETS.table]])
         staged.update(wh.stage({"open_tickets_by_issue": open_ticket_counts(tickets)}))
         wh.commit(staged, append=[TICKETS.table])
