@@ -1,41 +1,48 @@
 """Scoring texts with an n-gram language model counted over the whole corpus.
 
-Every word and n-gram counts, however rare. The model is a table of trie shards (``ngram_trie``),
-dealt by a hash of the n-grams' contexts and built on the executors; their number grows with the
-corpus, so neither the driver nor any worker holds the whole model. Texts are scored a few
-megabytes at a time: each such chunk asks every shard once for the n-grams it has there, and puts
-the answers together. Probabilities follow by interpolated absolute discounting.
-
-Words and contexts go by 64-bit hashes. A word alone is kept under a context of its own, the
-complement of its hash, which deals single words evenly as well.
+Every word and n-gram counts, however rare, and no worker holds more than a shard of them. Texts are
+taken a few megabytes at a time. Each such chunk sends its distinct n-grams, with their counts, to
+their shards once. A shard adds up what all chunks sent, builds a trie of it (``ngram_trie``) and
+answers every chunk with the counts of its n-grams in the whole corpus. So one exchange both fits the
+model and asks it.
+
+An n-gram's shard depends on all its words, so the many successors of a common word are spread
+evenly. Probabilities are smoothed towards those of the shorter context (a Dirichlet prior): that takes the counts
+of an n-gram and of its context, and a text that has the one has the other.
+
+A word goes by a 64-bit hash, a longer n-gram by 32 bits each of its context and its last word.
 """
 
 from __future__ import annotations
 
-import dataclasses
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.ngram_trie import Level, level_parts, pack_parts, unpack_parts
-from docmart.session import materialize
+from docmart.llm.ngram_trie import Trie
 
 #: The end of a text as a token; no word is empty.
 END = b""
 ORDER = 3
 SMOOTHING = 0.1
-DISCOUNT = 0.5
+#: Uses of a context that its shorter context's opinion is worth.
+PRIOR = 3.0
 SHARD_TOKENS = 1_000_000
+#: Bytes of text that a token takes, at the least, on average.
+TOKEN_BYTES = 5
 CHUNK_BYTES = 4_000_000
 _HELD = 400_000
-_HELD_NGRAMS = 3_000_000
-_PIECE = "shard int, context binary, word binary, count binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
+_HALF = np.uint64(32)
+_CONTEXT = np.uint64(0xFFFFFFFF00000000)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -67,21 +74,6 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
-@dataclasses.dataclass(frozen=True)
-class Model:
-    """A fitted model. ``tries`` has one row (shard, trie) for each shard that holds anything."""
-
-    total: int
-    distinct: int
-    order: int
-    shards: int
-    tries: DataFrame
-
-    @property
-    def norm(self) -> float:
-        return self.total + SMOOTHING * (self.distinct + 1)
-
-
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about CHUNK_BYTES of text, or one text if that is longer."""
     for batch in batches:
@@ -94,174 +86,133 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = end
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of each text; then for each length (rows) and token (columns) the context and last word
-    of the n-gram that ends there, and whether the text has that many words before it."""
-    split = [tokens(t.as_py()) for t in texts]
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
-    digest = xxhash.xxh64_intdigest
-    words = np.fromiter((digest(w, 42) for text in split for w in text), np.uint64, int(sizes.sum()))
+def _ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some texts as sorted numbers; then for each length (rows) and token (columns)
+    which of them ends there. One past the last stands for those that a text is too short for."""
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    contexts, context = [~words], np.zeros(len(words), np.uint64)
+    whole = place >= np.arange(order)[:, None]
+    keys, context = [words], np.zeros(len(words), np.uint64)
     for _ in range(1, order):
         context = np.roll(context * _MIX + words, 1)
-        contexts.append(context)
-    return sizes, np.stack(contexts), np.tile(words, (order, 1)), place >= np.arange(order)[:, None]
-
-
-def _runs(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts n-grams by context and last word, and where each distinct one begins in it."""
-    order = np.lexsort((word, context))
-    context, word = context[order], word[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (context[1:] != context[:-1]) | (word[1:] != word[:-1])
-    return order, np.flatnonzero(new)
-
+        keys.append((context & _CONTEXT) | (words >> _HALF))
+    # Multiplied by an odd number, keys of one context lie far apart, and yet can be told from each other.
+    ngrams, at = np.unique(np.stack(keys)[whole] * _MIX, return_inverse=True)
+    places = np.full(whole.shape, len(ngrams), np.int64)
+    places[whole] = at
+    return ngrams, places
 
-def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams (context, word, count) of several such lists, sorted."""
-    context, word, count = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order, begins = _runs(context, word)
-    first = order[begins]
-    return context[first], word[first], np.add.reduceat(count[order], begins) if len(begins) else count
 
-
-def _dealt(context: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that has some of the sorted contexts, and where these lie."""
-    shard = ((context >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+def _dealt(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Each shard that has some of the sorted n-grams, and where these lie."""
+    shard = ((ngrams >> _HALF) * np.uint64(shards)) >> _HALF
     cuts = np.flatnonzero(np.diff(shard)) + 1
     for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(shard)], strict=True):
         if end > begin:
             yield int(shard[begin]), slice(begin, end)
 
 
-def _pieces(ngrams: tuple[np.ndarray, np.ndarray, np.ndarray], shards: int) -> pa.RecordBatch:
-    """Sorted n-grams as one row for each shard."""
-    rows = [(shard, *(x[at].tobytes() for x in ngrams)) for shard, at in _dealt(ngrams[0], shards)]
-    kinds = {"shard": pa.int32(), "context": pa.binary(), "word": pa.binary(), "count": pa.binary()}
-    return pa.record_batch({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+def _packed(values: np.ndarray) -> bytes:
+    """First all lowest bytes, then all second ones, and so on, which compresses well for small numbers."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def fit_model(docs: DataFrame, counts: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> Model:
-    """Fit on the texts of ``docs``, whose words ``counts`` has. Only two sums reach the driver."""
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    shards = 1 + total // shard_tokens
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for chunk in _chunks(batches):
-            _, context, word, whole = _ngrams(chunk["text"], order)
-            whole[0] = False
-            held.append((context[whole], word[whole], np.ones(int(whole.sum()), np.int64)))
-            if sum(len(h[0]) for h in held) > _HELD_NGRAMS:
-                yield _pieces(_summed(held), shards)
-                held.clear()
-        if held:
-            yield _pieces(_summed(held), shards)
-
-    def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in batches:
-            word = batch["word"].to_numpy().view(np.uint64)
-            held.append((~word, word, batch["count"].to_numpy()))
-            if sum(len(h[0]) for h in held) > _HELD_NGRAMS:
-                yield _pieces(_summed(held), shards)
-                held.clear()
-        if held:
-            yield _pieces(_summed(held), shards)
-
-    def build(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in pieces:
-            held += [tuple(np.frombuffer(x.as_py(), kind) for x, kind in zip(row, (np.uint64, np.uint64, np.int64), strict=True))
-                     for row in zip(batch["context"], batch["word"], batch["count"], strict=True)]
-            held = [_summed(held)]
-        yield pa.record_batch({"shard": pa.array([key[0].as_py()], pa.int32()),
-                               "trie": pa.array([pack_parts(level_parts(*held[0]))], pa.binary())})
-
-    pieces = docs.select("text").mapInArrow(count_ngrams, _PIECE).union(
-        counts.select(F.xxhash64("word").alias("word"), "count").mapInArrow(deal_words, _PIECE))
-    tries = materialize(pieces.groupBy("shard").applyInArrow(build, "shard int, trie binary"))
-    return Model(total, distinct, order, shards, tries)
-
-
-def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
-    """Scores every row of ``docs`` (doc_id, text, ...): n_tokens, n_known (tokens seen in training),
-    base_score (by word counts alone) and score (by the model), both in log10.
-
-    A missing text is an empty one, which is an end alone.
+
+def _summed(ngrams: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams, sorted, with the sums of their counts."""
+    distinct, at = np.unique(ngrams, return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, at, count)
+    return distinct, total
+
+
+def score(docs: DataFrame, training: Column, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+    """Scores every row of ``docs`` (doc_id, text, ...) by a model of the rows for which ``training`` is true:
+    n_tokens, n_known (tokens seen in training), train_tokens, base_score (by word counts alone) and score
+    (by the model), both in log10.
+
+    A missing text is an empty one, which is an end alone. Without training rows all words are equally
+    likely.
     """
-    order, shards, norm = model.order, model.shards, model.norm
+    learned = F.coalesce(training, F.lit(False))
+    total, distinct = count_words(docs.where(learned)).agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    norm = total + SMOOTHING * (distinct + 1)
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shards = 1 + size // (TOKEN_BYTES * shard_tokens)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each chunk one row with its texts, and one for each shard with the n-grams asked of it."""
+        """For each chunk one row with its tokens, and one for each shard with the n-grams sent there."""
         for chunk in _chunks(batches):
-            sizes, context, word, whole = _ngrams(chunk["text"], order)
-            context, word = context[whole], word[whole]
-            by, begins = _runs(context, word)
-            entry = np.empty(len(by), np.uint32)
-            entry[by] = np.repeat(np.arange(len(begins), dtype=np.uint32), np.diff([*begins, len(by)]))
-            # One past the last n-gram stands for those that a text is too short for.
-            places = np.full(whole.shape, len(begins), np.uint32)
-            places[whole] = entry
-            context, word = context[by[begins]], word[by[begins]]
+            split = [tokens(t.as_py()) for t in chunk["text"]]
+            sizes = np.fromiter(map(len, split), np.int64, len(split))
+            number = {w: i for i, w in enumerate(dict.fromkeys(itertools.chain.from_iterable(split)))}
+            word = np.fromiter(map(number.__getitem__, itertools.chain.from_iterable(split)), np.uint32, int(sizes.sum()))
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in number), np.uint64, len(number))
+            ngrams, places = _ngrams(hashes[word], sizes, order)
+            learn = np.repeat(chunk["training"].to_numpy(zero_copy_only=False), sizes)
+            count = np.bincount(places[:, learn].ravel(), minlength=len(ngrams) + 1)[:-1].astype(np.uint32)
             name = chunk["row"][0].as_py()
-            asked = [(shard, context[at].tobytes(), word[at].tobytes()) for shard, at in _dealt(context, shards)]
-            n = len(asked)
+            sent = [(shard, _packed(np.diff(ngrams[at], prepend=np.uint64(0))), _packed(count[at]))
+                    for shard, at in _dealt(ngrams, shards)]
             yield pa.record_batch({
-                "chunk": pa.array([name] * (n + 1), pa.int64()),
-                "shard": pa.array([name % shards, *(a[0] for a in asked)], pa.int32()),
-                "ids": pa.array([chunk["doc_id"].to_pylist()] + [None] * n, pa.list_(pa.int64())),
-                "first": pa.array([sizes.tobytes(), *(a[1] for a in asked)], pa.binary()),
-                "second": pa.array([places.tobytes(), *(a[2] for a in asked)], pa.binary())})
-
-    def answer(tries: pa.Table, asked: pa.Table) -> pa.Table:
-        """Puts share and rest in place of contexts and words; rows with texts pass unchanged."""
-        level = Level(unpack_parts(tries["trie"][0].as_py())) if len(tries) else None
-        first, second = [], []
-        for ids, a, b in zip(asked["ids"], asked["first"], asked["second"], strict=True):
-            a, b = a.as_py(), b.as_py()
-            if not ids.is_valid:
-                context, word = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                share, rest = _shares(level, context, word)
-                a, b = share.tobytes(), rest.tobytes()
-            first.append(a)
-            second.append(b)
-        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], "ids": asked["ids"],
-                         "first": pa.array(first, pa.binary()), "second": pa.array(second, pa.binary())})
+                "chunk": pa.array([name] * (len(sent) + 1), pa.int64()),
+                "shard": pa.array([name % shards, *(s[0] for s in sent)], pa.int32()),
+                "ids": pa.array([chunk["doc_id"].to_pylist()] + [None] * len(sent), pa.list_(pa.int64())),
+                "sizes": pa.array([_packed(sizes)] + [None] * len(sent), pa.binary()),
+                "first": pa.array([_packed(hashes), *(s[1] for s in sent)], pa.binary()),
+                "second": pa.array([_packed(word), *(s[2] for s in sent)], pa.binary())})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Puts counts in the whole corpus in place of a chunk's own; rows with tokens pass unchanged."""
+        pieces, ngrams, count = [], np.empty(0, np.uint64), np.empty(0, np.int64)
+        for batch in batches:
+            yield batch.filter(pc.is_valid(batch["ids"]))
+            new = batch.filter(pc.is_null(batch["ids"]))
+            if len(new):
+                pieces.append(new)
+                ngrams, count = _summed(
+                    np.concatenate([ngrams, *(np.cumsum(_unpacked(x.as_py(), np.uint64)) for x in new["first"])]),
+                    np.concatenate([count, *(_unpacked(x.as_py(), np.uint32) for x in new["second"])]))
+        keys = ngrams[count > 0] * _UNMIX
+        by = np.argsort(keys)
+        trie = Trie(*_halves(keys[by]), count[count > 0][by])
+        for piece in pieces:
+            answers = [_packed(trie.counts(*_halves(np.cumsum(_unpacked(x.as_py(), np.uint64)) * _UNMIX)))
+                       for x in piece["first"]]
+            empty = pa.array([b""] * len(piece), pa.binary())
+            yield pa.record_batch([piece["chunk"], piece["shard"], piece["ids"], piece["sizes"], empty,
+                                   pa.array(answers, pa.binary())], names=piece.schema.names)
 
     def put_together(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shard").to_pylist()
         texts = next(r for r in rows if r["ids"] is not None)
-        answers = [r for r in rows if r["ids"] is None]
-        share = np.append(np.frombuffer(b"".join(r["first"] for r in answers)), 0.0)
-        rest = np.append(np.frombuffer(b"".join(r["second"] for r in answers)), 1.0)
-        sizes = np.frombuffer(texts["first"], np.int64)
-        places = np.frombuffer(texts["second"], np.uint32).reshape(order, -1)
-        seen = share[places[0]]
-        p = (seen + SMOOTHING) / norm
+        counts = np.concatenate([_unpacked(r["second"], np.int64) for r in rows if r["ids"] is None] + [np.zeros(1, np.int64)])
+        sizes = _unpacked(texts["sizes"], np.int64)
+        _, places = _ngrams(_unpacked(texts["first"], np.uint64)[_unpacked(texts["second"], np.uint32)], sizes, order)
+        seen = counts[places]
+        p = (seen[0] + SMOOTHING) / norm
         base = np.log10(p)
-        for at in places[1:]:
-            p = share[at] + rest[at] * p
-        total = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+        for n in range(1, order):
+            context = np.where(places[n] < len(counts) - 1, np.roll(seen[n - 1], 1), 0)
+            p = (seen[n] + PRIOR * p) / (context + PRIOR)
+        sums = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
         return pa.table({"doc_id": pa.array(texts["ids"], pa.int64()), "n_tokens": sizes,
-                         "n_known": total((seen > 0).astype(np.int64)), "base_score": total(base),
-                         "score": total(np.log10(p))})
-
-    flow = "chunk long, shard int, ids array<long>, first binary, second binary"
-    numbered = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
-    answers = model.tries.groupBy("shard").cogroup(numbered.mapInArrow(ask, flow).groupBy("shard")).applyInArrow(
-        answer, flow)
-    return answers.groupBy("chunk").applyInArrow(
+                         "n_known": sums((seen[0] > 0).astype(np.int64)), "base_score": sums(base),
+                         "score": sums(np.log10(p))})
+
+    numbered = docs.select(F.col("doc_id").cast("long"), "text", learned.alias("training"),
+                           F.monotonically_increasing_id().alias("row"))
+    flow = "chunk long, shard int, ids array<long>, sizes binary, first binary, second binary"
+    answers = numbered.mapInArrow(ask, flow).groupBy("shard").applyInArrow(answer, flow)
+    scored = answers.groupBy("chunk").applyInArrow(
         put_together, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
-def _shares(level: Level | None, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram its discounted share of its context's uses, and the part of these that is left
-    for shorter contexts (all, if the context is new). For a word alone, the share is its count."""
-    if level is None:
-        return np.zeros(len(word)), np.ones(len(word))
-    count, total, successors = level.find(context, word)
-    used = np.maximum(total, 1)
-    share = np.where(context == ~word, count, np.maximum(count - DISCOUNT, 0) / used)
-    return share, np.where(total > 0, DISCOUNT * successors / used, 1.0)
+def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and last word of n-grams."""
+    return (keys >> _HALF).astype(np.uint32), keys.astype(np.uint32)

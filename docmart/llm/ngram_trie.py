@@ -1,97 +1,70 @@
-"""A compact n-gram trie as one block of bytes, read where it lies.
+"""A compact n-gram trie, searched where it lies.
 
 It holds n-grams grouped by context (the words before the last, as one hash) and sorted by last
 word within a group. Where each context's successors begin is a monotone sequence, stored in
-Elias-Fano form (about two bits for each entry); counts are short codes of a table of the counts
-that occur, so they stay exact.
+Elias-Fano form (about two bits for each entry) and read from those bits. Counts are short codes of
+a table of the counts that occur, so they stay exact.
 """
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 
-
-def encode_monotone(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Elias-Fano form of a non-decreasing sequence: the low bits as they are, the high parts as
-    gaps in unary."""
-    top = int(values[-1]) + 1 if len(values) else 1
-    low_bits = max(0, int(np.log2(max(1, top / max(1, len(values))))))
-    low = (values[:, None] >> np.arange(low_bits)) & 1
-    upper = np.zeros(len(values) + (top >> low_bits) + 1, dtype=np.uint8)
-    upper[(values >> low_bits) + np.arange(len(values))] = 1
-    return {"shape": np.array([len(values), low_bits]), "low": np.packbits(low.astype(np.uint8)),
-            "upper": np.packbits(upper)}
-
-
-def decode_monotone(parts: dict[str, np.ndarray]) -> np.ndarray:
-    """The sequence that ``encode_monotone`` took."""
-    n, low_bits = parts["shape"].tolist()
-    high = np.flatnonzero(np.unpackbits(parts["upper"]))[:n] - np.arange(n)
-    low = np.unpackbits(parts["low"])[:n * low_bits].reshape(n, low_bits) @ (1 << np.arange(low_bits))
-    return (high << low_bits) + low.astype(np.int64)
-
-
-def encode_counts(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Codes of ``values``, as short as their variety allows, and the table they index."""
-    table, codes = np.unique(values, return_inverse=True)
-    return {"codes": codes.astype(np.min_scalar_type(max(0, len(table) - 1))), "table": table}
-
-
-class Level:
-    """N-grams looked up by context and last word."""
-
-    def __init__(self, parts: dict[str, np.ndarray]):
-        self.parts = parts
-        self.begins = decode_monotone({k: parts[f"begins.{k}"] for k in ("shape", "low", "upper")})
-
-    def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The count of each n-gram, the count of all n-grams of its context, and how many distinct
-        ones these are; 0 for what isn't held."""
-        contexts, last = self.parts["contexts"], self.parts["last"]
-        at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        held = contexts[at] == context
-        begin, end = self.begins[at], self.begins[at + 1]
-        low, high = begin.copy(), np.where(held, end, begin)
+_BLOCK = 64
+
+
+class MonotoneSequence:
+    """Elias-Fano form of a non-decreasing sequence of whole numbers, with access to any entry: the low
+    bits as they are, the high parts as gaps in unary, and a count of ones before each block of these."""
+
+    def __init__(self, values: np.ndarray):
+        values = np.asarray(values, dtype=np.int64)
+        top = int(values[-1]) + 1 if len(values) else 1
+        self.low_bits = max(0, int(np.log2(max(1, top / max(1, len(values))))))
+        self.low = (values & ((1 << self.low_bits) - 1)).astype(np.min_scalar_type((1 << self.low_bits) - 1))
+        blocks = (len(values) + (top >> self.low_bits)) // _BLOCK + 1
+        upper = np.zeros(blocks * _BLOCK, dtype=np.uint8)
+        upper[(values >> self.low_bits) + np.arange(len(values))] = 1
+        ones = upper.reshape(-1, _BLOCK).sum(axis=1)
+        self.before = np.cumsum(ones) - ones
+        self.upper = np.packbits(upper).reshape(-1, _BLOCK // 8)
+
+    def __getitem__(self, index: np.ndarray) -> np.ndarray:
+        block = np.searchsorted(self.before, index, side="right") - 1
+        ones = np.cumsum(np.unpackbits(self.upper[block], axis=1), axis=1, dtype=np.uint8)
+        within = (ones <= (index - self.before[block])[:, None]).sum(axis=1)
+        return ((block * _BLOCK + within - index) << self.low_bits) + self.low[index]
+
+
+class Trie:
+    """Counts of n-grams, looked up by context and last word."""
+
+    def __init__(self, context: np.ndarray, last: np.ndarray, count: np.ndarray):
+        """Takes distinct n-grams sorted by context, then last word."""
+        new = np.ones(len(context), bool)
+        new[1:] = context[1:] != context[:-1]
+        begins = np.flatnonzero(new)
+        self.contexts, self.last = context[begins], last
+        self.begins = MonotoneSequence(np.append(begins, len(context)))
+        self.table, codes = np.unique(count, return_inverse=True)
+        self.codes = codes.astype(np.min_scalar_type(max(0, len(self.table) - 1)))
+
+    def counts(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The count of each n-gram; 0 for those it doesn't hold."""
+        found = np.zeros(len(word), np.int64)
+        if not len(self.last):
+            return found
+        at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+        asked = np.flatnonzero(self.contexts[at] == context)
+        word, low, end = word[asked], self.begins[at[asked]], self.begins[at[asked] + 1]
+        high = end.copy()
         # Binary search among the successors of each context, all n-grams at once.
         while len(going := np.flatnonzero(low < high)):
             middle = (low[going] + high[going]) // 2
-            less = last[middle] < word[going]
+            less = self.last[middle] < word[going]
             low[going[less]] = middle[less] + 1
             high[going[~less]] = middle[~less]
-        entry = np.minimum(low, len(last) - 1)
-        found = held & (low < end) & (last[entry] == word)
-        return (np.where(found, self._value("count", entry), 0), np.where(held, self._value("total", at), 0),
-                np.where(held, end - begin, 0))
-
-    def _value(self, kind: str, entry: np.ndarray) -> np.ndarray:
-        return self.parts[f"{kind}.table"][self.parts[f"{kind}.codes"][entry]]
-
-
-def level_parts(context: np.ndarray, last: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
-    """The parts of a trie from distinct n-grams, sorted by context and last word; one at least."""
-    begins = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
-    parts = {"contexts": context[begins], "last": last}
-    for name, coded in (("begins", encode_monotone(np.append(begins, len(context)))), ("count", encode_counts(count)),
-                        ("total", encode_counts(np.add.reduceat(count, begins)))):
-        parts |= {f"{name}.{k}": v for k, v in coded.items()}
-    return parts
-
-
-def pack_parts(parts: dict[str, np.ndarray]) -> bytes:
-    """A line that describes the arrays, then the arrays, each aligned."""
-    index, at, blobs = {}, 0, []
-    for name, array in parts.items():
-        blob = np.ascontiguousarray(array).tobytes()
-        index[name] = [at, len(array), array.dtype.str]
-        blobs.append(blob + bytes(-len(blob) % 8))
-        at += len(blobs[-1])
-    head = json.dumps(index).encode()
-    return head + b" " * (-(len(head) + 1) % 8) + b"\n" + b"".join(blobs)
-
-
-def unpack_parts(data: bytes) -> dict[str, np.ndarray]:
-    """The arrays of ``pack_parts`` as views of its bytes."""
-    head = data.index(b"\n") + 1
-    return {name: np.frombuffer(data, kind, n, head + at) for name, (at, n, kind) in json.loads(data[:head]).items()}
+        entry = np.minimum(low, len(self.last) - 1)
+        held = (low < end) & (self.last[entry] == word)
+        found[asked[held]] = self.table[self.codes[entry[held]]]
+        return found

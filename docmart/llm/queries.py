@@ -59,12 +59,8 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """log10 probability of every document by a model of the nine tenths outside the held-out fold."""
     docs = read_table(spark, source_dir, "documents")
     held_out = fold(F.col("doc_id"), 10) == 0
-    training = docs.where(~held_out)
-    counts = materialize(language_model.count_words(training))
-    model = language_model.fit_model(training, counts)
-    return language_model.score(docs, counts, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias(
-            "train_tokens"), "base_score", "score")
+    return language_model.score(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:

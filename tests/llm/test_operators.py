@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,43 +166,50 @@ def test_integer_vectors_refuse_missing_parts(spark):
         [128, -1], None, None, None]
 
 
-def test_monotone_sequences_round_trip():
-    for values in ([], [0], [0, 0, 5], sorted(np.random.default_rng(1).integers(0, 10**6, 500))):
-        values = np.array(values, dtype=np.int64)
-        assert np.array_equal(ngram_trie.decode_monotone(ngram_trie.encode_monotone(values)), values)
-
-
-def test_language_model_scores(spark, odd, none):
-    train = spark.createDataFrame([(i, "the cat sat on the mat") for i in range(20)], "doc_id long, text string")
-    counts = language_model.count_words(train)
-    model = language_model.fit_model(train, counts)
-    tests = spark.createDataFrame([(1, "The cat sat"), (2, "sat cat the"), (3, None), (4, "unseen")],
-                                  "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.score(tests, counts, model).collect()}
-    norm = 140 + 0.1 * 7
-    assert (got[3].n_tokens, got[3].n_known) == (1, 1) and (got[4].n_tokens, got[4].n_known) == (2, 1)
-    assert got[4].base_score == pytest.approx(np.log10(0.1 / norm) + np.log10(20.1 / norm))
-    assert got[1].base_score == pytest.approx(got[2].base_score) and got[1].score > got[2].score
-    empty = language_model.count_words(none)
-    assert language_model.score(odd, empty, language_model.fit_model(none, empty)).count() == odd.count()
-    assert language_model.score(none, counts, model).count() == 0
-
-
-def test_rare_ngrams_count_in_a_large_corpus(spark):
-    # Three million tokens, in which "blue cat sings" occurs twice.
-    filler = spark.range(3000).select(F.expr("repeat(concat('w', id, ' x', id % 7, ' '), 500)").alias("text"))
-    train = filler.union(spark.createDataFrame([("blue cat sings",), ("blue cat sings",), ("sings blue cat",)], "text string"))
-    counts = language_model.count_words(train)
-    model = language_model.fit_model(train, counts)
-    asked = spark.createDataFrame([(1, "blue cat sings"), (2, "cat blue sings")], "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.score(asked, counts, model).collect()}
-    assert got[1].base_score == pytest.approx(got[2].base_score) and got[1].score > got[2].score + 3
-    norm = 3_003_012 + 0.1 * (3000 + 7 + 3 + 1 + 1)
-    single = lambda n: (n + 0.1) / norm
-    cat = 2.5 / 3 + 0.5 / 3 * single(3)
-    sings = 1.5 / 3 + 1 / 3 * (1.5 / 3 + 1 / 3 * single(3))
-    end = 1.5 / 2 + 0.5 / 2 * (1.5 / 3 + 1 / 3 * single(3003))
-    assert model.shards == 4 and got[1].score == pytest.approx(np.log10([single(3), cat, sings, end]).sum())
+def test_monotone_sequences_give_any_entry():
+    draw = np.random.default_rng(1)
+    for values in ([0], [0, 0, 5], [7] * 200, np.arange(300), sorted(draw.integers(0, 10**6, 500)), [0] * 70 + [10**9]):
+        at = draw.permutation(len(values))
+        assert np.array_equal(ngram_trie.MonotoneSequence(values)[at], np.array(values)[at])
+
+
+def brute_force_scores(texts: list[str | None], learned: list[bool], order: int) -> list[tuple[int, float, float]]:
+    """(known tokens, score by word counts, score by the model) of each text, from counts of word tuples."""
+    split = [language_model.tokens(t) for t in texts]
+    counts = Counter(tuple(words[max(0, i - n):i + 1]) for words, use in zip(split, learned, strict=True) if use
+                     for i in range(len(words)) for n in range(min(order, i + 1)))
+    norm = sum(c for k, c in counts.items() if len(k) == 1) + language_model.SMOOTHING * (
+        sum(len(k) == 1 for k in counts) + 1)
+    out = []
+    for words in split:
+        base = model = known = 0
+        for i, word in enumerate(words):
+            p = (counts[word,] + language_model.SMOOTHING) / norm
+            base, known = base + np.log10(p), known + (counts[word,] > 0)
+            for n in range(1, min(order, i + 1)):
+                ngram = tuple(words[i - n:i + 1])
+                p = (counts[ngram] + language_model.PRIOR * p) / (counts[ngram[:-1]] + language_model.PRIOR)
+            model += np.log10(p)
+        out.append((known, base, model))
+    return out
+
+
+@pytest.mark.parametrize("order,shard_tokens", [(3, 50), (2, 1_000_000)])
+def test_language_model_equals_brute_force(spark, monkeypatch, order, shard_tokens):
+    texts = [None, "", " ", "The cat sat", *(prose(i, 40) for i in range(30)), *["the cat sat on the mat"] * 9, "é ü the"]
+    docs = spark.createDataFrame([(i, t, i % 4 != 0) for i, t in enumerate(texts)], "doc_id long, text string, use boolean")
+    got = {r.doc_id: r for r in language_model.score(docs.repartition(5), F.col("use"), order, shard_tokens).collect()}
+    want = brute_force_scores(texts, [i % 4 != 0 for i in range(len(texts))], order)
+    assert len(got) == len(texts)
+    for i, (known, base, model) in enumerate(want):
+        assert got[i].n_known == known and got[i].n_tokens == len(language_model.tokens(texts[i]))
+        assert (got[i].base_score, got[i].score) == pytest.approx((base, model))
+
+
+def test_language_model_of_odd_rows(spark, odd, none):
+    assert language_model.score(odd, F.col("doc_id") > 1).count() == odd.count()
+    assert language_model.score(odd, F.lit(False)).count() == odd.count()
+    assert language_model.score(none, F.lit(True)).count() == 0
 
 
 def test_trees_learn_held_out_rows():
