@@ -33,7 +33,7 @@ END = b""
 ORDER = 3
 SMOOTHING = 0.1
 #: Uses of a context that its shorter context's opinion is worth.
-PRIOR = 3.0
+PRIOR = 30.0
 SHARD_TOKENS = 1_000_000
 #: Bytes of text that a token takes, at the least, on average.
 TOKEN_BYTES = 5
