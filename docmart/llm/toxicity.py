@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.llm.corpus import labelled_sample
+from docmart.session import materialize
 
 TRAINING_ROWS = 20_000
-VOCABULARY = 2_000
 FOUND_AT = 0.5
 
 _ENDS = b".!?\n"
@@ -86,22 +86,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _telling_words(sample: DataFrame, size: int) -> list[bytes]:
-    """The words whose share among toxic documents exceeds that among clean ones most clearly."""
-    counts = (sample.mapInArrow(_count_words, "word binary, clean long, toxic long")
-              .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    toxic, clean = (F.lit(float(sample.where(F.col("label") == k).count() + 1)) for k in (1, 0))
-    share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    surplus = (F.col("toxic") - toxic * share) / F.sqrt(toxic * share)
-    return [bytes(r.word) for r in counts.where("toxic >= 3").orderBy(surplus.desc(), "word").limit(size).collect()]
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", training_rows: int = TRAINING_ROWS,
-                 vocabulary: int = VOCABULARY) -> SentenceModel:
-    """Learn from about ``training_rows`` labelled documents, by their ``vocabulary`` most telling
-    words. Only the indexes of those words reach the driver, sentence by sentence."""
+def _telling_words(sample: DataFrame) -> list[bytes]:
+    """All words that toxic documents hold more often than chance explains.
+
+    If a word had nothing to do with toxicity, its documents would be toxic as often as others are. The
+    chance of a surplus like the one seen is then at most exp(-evidence), so among all words less than one
+    is expected to get here by luck.
+    """
+    counts = materialize(sample.mapInArrow(_count_words, "word binary, clean long, toxic long")
+                         .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    toxic, clean = (sample.where(F.col("label") == k).count() for k in (1, 0))
+    if not toxic or not clean:
+        return []
+    share, both = toxic / (toxic + clean), F.col("toxic") + F.col("clean")
+    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / (both * expected))).otherwise(0.0)
+    evidence = part(F.col("toxic"), share) + part(F.col("clean"), 1 - share)
+    telling = counts.where((F.col("toxic") > both * share) & (evidence > F.log(F.lit(float(max(2, counts.count()))))))
+    return sorted(bytes(r.word) for r in telling.select("word").collect())
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
+                 training_rows: int = TRAINING_ROWS) -> SentenceModel:
+    """Learn from about ``training_rows`` labelled documents, by their telling words. Only the indexes of
+    those words reach the driver, sentence by sentence."""
     sample = labelled_sample(docs, labels, label, training_rows)
-    words = _telling_words(sample, vocabulary)
+    words = _telling_words(sample)
     index = {w: i for i, w in enumerate(words)}
 
     @F.pandas_udf("array<array<int>>")
