@@ -22,6 +22,8 @@ from docmart.session import materialize
 
 TRAINING_ROWS = 20_000
 FOUND_AT = 0.5
+#: Bytes of a word that make its stem.
+STEM = 6
 
 _ENDS = b".!?\n"
 _FOLD = bytes(ord("\n") if b in _ENDS else b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32
@@ -39,7 +41,7 @@ class SentenceModel:
         """(start byte, end byte, probability) of each sentence with a word that carries weight."""
         start = 0
         for part in folded(text).split(b"\n"):
-            words = self.weights.keys() & part.split()
+            words = self.weights.keys() & terms(part)
             if words:
                 z = self.bias + sum(self.weights[w] for w in words)
                 yield start, start + len(part), float(1 / (1 + np.exp(-np.clip(z, -40, 40))))
@@ -48,7 +50,7 @@ class SentenceModel:
     def score(self, text: str | None) -> float:
         """Noisy-or over the sentences; those without a weighted word add nothing, so a long clean
         text isn't suspect for its length."""
-        if self.weights.keys().isdisjoint(folded(text).split()):
+        if self.weights.keys().isdisjoint(terms(folded(text))):
             return 0.0
         return float(1 - np.prod([1 - p for _, _, p in self.sentences(text)]))
 
@@ -65,6 +67,13 @@ def folded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").translate(_FOLD)
 
 
+def terms(part: bytes) -> set[bytes]:
+    """The distinct words of folded text, and the stems of the longer ones, so that a word counts in all its
+    endings. A stem ends in a hyphen, which no word has."""
+    words = set(part.split())
+    return words | {w[:STEM] + b"-" for w in words if len(w) > STEM}
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of documents per word and label, handed on whenever the table grows large."""
     seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -80,7 +89,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"], strict=True):
-            seen[label.as_py()].update(set(folded(text.as_py()).split()))
+            seen[label.as_py()].update(terms(folded(text.as_py())))
             if len(seen[0]) + len(seen[1]) > 300_000:
                 yield flush()
     yield flush()
@@ -115,7 +124,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
 
     @F.pandas_udf("array<array<int>>")
     def bags(texts: pd.Series) -> pd.Series:
-        found = lambda part: sorted(index[w] for w in index.keys() & part.split())
+        found = lambda part: sorted(index[w] for w in index.keys() & terms(part))
         return texts.map(lambda t: [x for x in map(found, folded(t).split(b"\n")) if x])
 
     rows = (sample.select("doc_id", F.struct("label", bags("text").alias("bags")).alias("row"))
