@@ -8,6 +8,8 @@ import json
 from docmart.plans import load
 from docmart.schemas import DOC_SCHEMAS, EXPORT_LINES_SCHEMA, SESSIONS
 from docmart.sources.documents import read_documents
+from docmart.sources.staged import write_snapshot
+from docmart.sources.warehouse import Warehouse
 
 
 def ticket(key: str, status: str) -> str:
@@ -27,6 +29,19 @@ def test_later_snapshots_win_and_replays_change_nothing(spark, tmp_path):
     assert seen == [{"t0": ("open", "open"), "t1": ("open", "open")}] + [{"t0": ("open", "open"), "t1": ("closed", "open")}] * 3
 
 
+def test_a_snapshot_takes_the_room_of_what_is_new(spark, tmp_path):
+    for name, status in (("first", "open"), ("second", "closed")):
+        rows = [(1, "SupportTickets", ticket("t0", "open")), (2, "SupportTickets", ticket("t1", status))]
+        spark.createDataFrame(rows, EXPORT_LINES_SCHEMA).write.parquet(f"{tmp_path}/{name}/export_lines.parquet")
+        load.load_staged_lines(spark, f"{tmp_path}/{name}", f"{tmp_path}/wh")
+    parts = Warehouse(spark, f"{tmp_path}/wh").tables()["support_tickets"]
+    assert [{r.ticket_id for r in spark.read.parquet(p).collect()} for p in parts] == [{"t0", "t1"}, {"t1"}]
+    staged = Warehouse(spark, f"{tmp_path}/staged")
+    for _ in range(2):
+        write_snapshot(staged, {"SupportTickets": spark.range(1)})
+    assert len(staged.remove_expired()) == 1 == len(list((tmp_path / "staged/data/SupportTickets").iterdir()))
+
+
 def test_daily_snapshots_equal_a_replay_in_python(spark, sf_small):
     days = 3
     got = load.snapshot_loads(spark, sf_small, days=days).collect()
