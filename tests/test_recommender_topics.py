@@ -43,6 +43,21 @@ def test_recommendations_are_the_best_unseen_products(spark, sf_small, tmp_path)
         assert np.allclose(got, unseen, rtol=0, atol=1e-6)
 
 
+def test_best_unseen_products_across_blocks(spark):
+    random = np.random.default_rng(3)
+    users, products = random.normal(size=(11, 4)).astype("f4"), random.normal(size=(400, 4)).astype("f4")
+    # The first user knows all products but one, the second all of them, the others a few.
+    known = {(0, p) for p in range(400) if p != 149} | {(1, p) for p in range(400)} | {
+        (int(u), int(p)) for u, p in zip(random.integers(2, 11, 90), random.integers(0, 400, 90))}
+    rows = lambda factors: spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(factors)], "id int, features array<float>")
+    seen = spark.createDataFrame(sorted(known), "uid int, pid int")
+    found = recommender.best_unseen(rows(users), rows(products), seen, 2, users_per_block=4, products_per_block=150).collect()
+    for u in range(11):
+        best = sorted(((float(users[u] @ products[p]), p) for p in range(400) if (u, p) not in known), reverse=True)[:2]
+        got = sorted(((r["score"], r["pid"]) for r in found if r["uid"] == u), reverse=True)[:2]
+        assert [p for _, p in got] == [p for _, p in best] and np.allclose([s for s, _ in got], [s for s, _ in best], atol=1e-5)
+
+
 def test_review_topics_label_every_review(spark, sf_medium, tmp_path):
     rows = topics.review_topics(spark, sf_medium, k=6, model_dir=str(tmp_path)).collect()
     assert len(rows) == topics.merged_reviews(spark, sf_medium).count()
