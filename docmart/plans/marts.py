@@ -13,6 +13,7 @@ meet in one join on user_id, over already-aggregated rows; no window holds a who
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,34 +32,38 @@ from docmart.session import materialize
 DEFAULT_AS_OF = dt.datetime(2024, 2, 1, 0, 0, 0)
 
 
-def page_visits(sessions: DataFrame, sign: Column | int = 1) -> DataFrame:
+def page_visits(sessions: DataFrame, sign: Column | int = 1, by: Sequence[str] = ()) -> DataFrame:
     """(user_id, page, visits) of all non-NULL users; repeats count, NULL elements included. ``sign`` says
-    how often each row counts, -1 taking it back."""
+    how often each row counts, -1 taking it back. Rows that differ in a column of ``by`` are counted apart."""
     return (sessions.where(F.col("user_id").isNotNull())
-            .select("user_id", F.lit(sign).alias("_sign"), F.explode("pages_visited").alias("page"))
-            .groupBy("user_id", "page").agg(F.sum("_sign").alias("visits")))
+            .select(*by, "user_id", F.lit(sign).alias("_sign"), F.explode("pages_visited").alias("page"))
+            .groupBy(*by, "user_id", "page").agg(F.sum("_sign").alias("visits")))
+
+
+def visit_rank() -> Column:
+    """Orders a user's pages, most visited first; ties go to the smallest text, NULL last."""
+    return F.struct(
+        (-F.col("visits")).alias("neg_count"),
+        F.col("page").isNull().alias("page_is_null"),
+        F.col("page").alias("page"),
+    )
 
 
 def most_visited_page(visits: DataFrame) -> DataFrame:
     """Per user the most frequent page; ties go to the smallest text, NULL last. Users without pages get
     no row."""
-    best = visits.groupBy("user_id").agg(
-        F.min(F.struct(
-            (-F.col("visits")).alias("neg_count"),
-            F.col("page").isNull().alias("page_is_null"),
-            F.col("page").alias("page"),
-        )).alias("best")
-    )
+    best = visits.groupBy("user_id").agg(F.min(visit_rank()).alias("best"))
     return best.select("user_id", F.col("best.page").alias("most_visited_page"))
 
 
-def activity_sums(sessions: DataFrame, sign: Column | int = 1) -> DataFrame:
-    """What the activity mart adds up per user and device flags; every sum can be added to or taken back."""
+def activity_sums(sessions: DataFrame, sign: Column | int = 1, by: Sequence[str] = ()) -> DataFrame:
+    """What the activity mart adds up per user and device flags; every sum can be added to or taken back.
+    Rows that differ in a column of ``by`` are added up apart."""
     sign = F.lit(sign)
     micros = micros_between(F.col("start_time"), F.col("end_time")).cast("decimal(20,0)")
     pages = list_length(F.col("pages_visited"))
     actions = list_length(F.col("actions"))
-    return sessions.groupBy("user_id", *DEVICE_FLAGS).agg(
+    return sessions.groupBy(*by, "user_id", *DEVICE_FLAGS).agg(
         F.sum(sign).alias("_sessions"),
         F.sum(sign * micros).alias("_micros"), F.sum(F.when(micros.isNotNull(), sign)).alias("_timed"),
         F.sum(sign * pages.cast("decimal(20,0)")).alias("_pages"), F.sum(F.when(pages.isNotNull(), sign)).alias("_paged"),
@@ -68,13 +73,17 @@ def activity_sums(sessions: DataFrame, sign: Column | int = 1) -> DataFrame:
 
 def mart_rows(sums: DataFrame, visits: DataFrame) -> DataFrame:
     """The activity mart from its sums and page visits, device flags included."""
-    joined = sums.join(most_visited_page(visits), on="user_id", how="left")
+    return mart_values(sums.join(most_visited_page(visits), on="user_id", how="left"))
+
+
+def mart_values(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mart rows from sums that come with their user's most visited page; columns of ``by`` are kept."""
     avg_pages = F.when(
         F.col("_paged") > 0,
         (div_round_half_away(F.col("_pages") * 100, F.col("_paged")) / 100).cast("decimal(10,2)"),
     )
-    return joined.select(
-        "user_id",
+    return sums.select(
+        *by, "user_id",
         F.col("_sessions").cast("int").alias("session_count"),
         round_micros(F.when(F.col("_timed") > 0, F.col("_micros")), MICROS_PER_MINUTE).cast("int").alias("total_session_time"),
         avg_pages.alias("avg_pages_visited"),
