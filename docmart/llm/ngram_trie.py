@@ -56,7 +56,11 @@ class Trie:
             return found
         at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
         asked = np.flatnonzero(self.contexts[at] == context)
-        word, low, end = word[asked], self.begins[at[asked]], self.begins[at[asked] + 1]
+        # Many n-grams share a context, so each context's stretch is read once.
+        used = np.zeros(len(self.contexts), bool)
+        used[at[asked]] = True
+        groups, group = np.flatnonzero(used), (np.cumsum(used) - 1)[at[asked]]
+        word, low, end = word[asked], self.begins[groups][group], self.begins[groups + 1][group]
         high = end.copy()
         # Binary search among the successors of each context, all n-grams at once.
         while len(going := np.flatnonzero(low < high)):

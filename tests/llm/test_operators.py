@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -206,6 +207,34 @@ def test_language_model_equals_brute_force(spark, monkeypatch, order, shard_toke
         assert (got[i].base_score, got[i].score) == pytest.approx((base, model))
 
 
+def test_language_model_splits_many_texts_like_one():
+    texts = [None, "", " ", "a", "  A b\tc\n\n d ", "é x \x1c y\x85 z\xa0w", "a\x0b\x0cb\r\n", "\x1f a\x00b", "ÀB C"]
+    split = language_model._split(pa.array(texts, pa.string())).to_pylist()
+    assert [[w.encode() for w in words] for words in split] == [language_model.tokens(t) for t in texts]
+
+
+def test_language_model_takes_little_disk(spark):
+    """Files that a run leaves for its exchanges, against the texts; the words are made up for the test."""
+    draw = np.random.default_rng(5)
+    words = np.array(["".join(draw.choice(list("aeinorst"), 2 + i % 9)) for i in range(50_000)])
+    picked = words[(len(words) ** draw.random(600_000)).astype(int) - 1].reshape(-1, 400)
+    texts = [" ".join(row) for row in picked.tolist()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: set(filter(None, disk.getAllFiles().mkString("\n").split("\n")))
+    before = files()
+    assert language_model.score(docs, F.col("doc_id") % 10 > 0).count() == len(texts)
+    assert sum(os.path.getsize(f) for f in files() - before if os.path.exists(f)) < 2 * sum(map(len, texts))
+
+
+def test_language_model_joins_small_batches_into_chunks(monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 10)
+    batches = [pa.record_batch({"text": pa.array(t, pa.string())})
+               for t in (["abc", None], [], ["defg", "hij", "k"], ["l" * 25, ""])]
+    assert [c["text"].to_pylist() for c in language_model._chunks(iter(batches))] == [
+        ["abc", None, "defg", "hij"], ["k", "l" * 25], [""]]
+
+
 def test_language_model_of_odd_rows(spark, odd, none):
     assert language_model.score(odd, F.col("doc_id") > 1).count() == odd.count()
     assert language_model.score(odd, F.lit(False)).count() == odd.count()
